@@ -143,9 +143,10 @@ def _sides(new_app: DataFrame, old_app: DataFrame, segment: Segment, unit: str)
         F.lit(False).alias("new"),
         F.lit(True).alias("old"),
     )
+    # A bucket whose pings all lack an id keeps one row with a NULL id, so it still
+    # appears; callers count only non-NULL ids.
     return (
         new_side.unionByName(old_side)
-        .where(F.col("client_id").isNotNull())
         .groupBy("bucket", "client_id")
         .agg(F.bool_or("new").alias("new"), F.bool_or("old").alias("old"))
     )
@@ -153,10 +154,11 @@ def _sides(new_app: DataFrame, old_app: DataFrame, segment: Segment, unit: str)
 
 def clients_on_both_apps(new_app: DataFrame, old_app: DataFrame, segment: Segment) -> DataFrame:
     """Per hour: clients on the new app, on the old-app segment, on both, and distinct overall."""
+    known = F.col("client_id").isNotNull()
     counts = _sides(new_app, old_app, segment, "hour").groupBy(F.col("bucket").alias("hour")).agg(
-        F.count_if("new").alias("new_clients"),
-        F.count_if("old").alias("old_clients"),
-        F.count_if(F.col("new") & F.col("old")).alias("both_clients"),
+        F.count_if(F.col("new") & known).alias("new_clients"),
+        F.count_if(F.col("old") & known).alias("old_clients"),
+        F.count_if(F.col("new") & F.col("old") & known).alias("both_clients"),
     )
     return counts.select(
         utc_date("hour").alias("date"),
@@ -170,9 +172,10 @@ def clients_on_both_apps(new_app: DataFrame, old_app: DataFrame, segment: Segmen
 
 def daily_active_clients(new_app: DataFrame, old_app: DataFrame, segment: Segment) -> DataFrame:
     """Distinct clients per day on the new app and on the old-app segment, and their sum."""
+    known = F.col("client_id").isNotNull()
     counts = _sides(new_app, old_app, segment, "day").groupBy(utc_date("bucket").alias("date")).agg(
-        F.count_if("new").alias("migrated_client_count"),
-        F.count_if("old").alias("unmigrated_client_count"),
+        F.count_if(F.col("new") & known).alias("migrated_client_count"),
+        F.count_if(F.col("old") & known).alias("unmigrated_client_count"),
     )
     return counts.select(
         "date",

@@ -32,7 +32,8 @@ def approx_hourly_active_clients(
     """Hourly new-app and old-app segment clients, estimated in one aggregation.
 
     Both sides share one shuffle keyed by hour that carries sketches rather than
-    client ids. An hour with no client on a side estimates exactly 0.
+    client ids. An hour with no client on a side estimates exactly 0; an hour whose
+    pings all lack an id is kept with zeros, as in the exact report.
     """
     new_side = date_window(new_app, start, end).select(
         time_bucket("submission_timestamp", "hour").alias("hour"),
@@ -44,7 +45,7 @@ def approx_hourly_active_clients(
         F.lit(None).cast("string").alias("new_id"),
         F.col("client_id").alias("old_id"),
     )
-    rows = new_side.unionByName(old_side).where(F.col("new_id").isNotNull() | F.col("old_id").isNotNull())
+    rows = new_side.unionByName(old_side)
     counts = rows.groupBy("hour").agg(
         F.approx_count_distinct("new_id", rsd).alias("migrated_client_count"),
         F.approx_count_distinct("old_id", rsd).alias("unmigrated_client_count"),

@@ -261,10 +261,13 @@ def hourly_active_clients(
         F.lit(1).alias("side"),
         F.col("client_id"),
     )
-    triples = new_side.unionByName(old_side).where(F.col("client_id").isNotNull()).distinct()
+    # NULL ids are kept through the distinct step so that an hour whose pings all lack
+    # an id still appears, with zero clients; they are never counted.
+    triples = new_side.unionByName(old_side).distinct()
+    known = F.col("client_id").isNotNull()
     counts = triples.groupBy("hour").agg(
-        F.count_if(F.col("side") == 0).alias("migrated_client_count"),
-        F.count_if(F.col("side") == 1).alias("unmigrated_client_count"),
+        F.count_if((F.col("side") == 0) & known).alias("migrated_client_count"),
+        F.count_if((F.col("side") == 1) & known).alias("unmigrated_client_count"),
     )
     return counts.select(
         utc_date("hour").alias("date"),
