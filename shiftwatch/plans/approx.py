@@ -1,8 +1,9 @@
 """Estimated counts, quantiles and heavy hitters with bounded memory per task.
 
-Distinct counts use HyperLogLog++ (`approx_count_distinct`) and quantiles the
-Greenwald-Khanna sketch of `percentile_approx`; both merge partial sketches map-side,
-so no (key, client) pair is shuffled. Frequent failure reasons come from a Misra-Gries
+Distinct counts use the DataSketches HyperLogLog aggregate (`hll_sketch_agg`), which
+stays a short list for small groups and grows to a fixed register array for large
+ones, and quantiles the Greenwald-Khanna sketch of `percentile_approx`. Both merge
+partial sketches map-side, so no (key, client) pair is shuffled. Frequent failure reasons come from a Misra-Gries
 summary kept per task, whose error is at most N / (k + 1) after merging.
 """
 
@@ -27,13 +28,14 @@ def approx_hourly_active_clients(
     segment: Segment,
     start=None,
     end=None,
-    rsd: float = 0.005,
+    lg_k: int = 16,
 ) -> DataFrame:
     """Hourly new-app and old-app segment clients, estimated in one aggregation.
 
     Both sides share one shuffle keyed by hour that carries sketches rather than
-    client ids. An hour with no client on a side estimates exactly 0; an hour whose
-    pings all lack an id is kept with zeros, as in the exact report.
+    client ids. With 2^16 registers the relative standard error is about 0.4%, and
+    small counts are exact. An hour with no client on a side estimates exactly 0; an
+    hour whose pings all lack an id is kept with zeros, as in the exact report.
     """
     new_side = date_window(new_app, start, end).select(
         time_bucket("submission_timestamp", "hour").alias("hour"),
@@ -47,8 +49,8 @@ def approx_hourly_active_clients(
     )
     rows = new_side.unionByName(old_side)
     counts = rows.groupBy("hour").agg(
-        F.approx_count_distinct("new_id", rsd).alias("migrated_client_count"),
-        F.approx_count_distinct("old_id", rsd).alias("unmigrated_client_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("new_id", lg_k)).alias("migrated_client_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("old_id", lg_k)).alias("unmigrated_client_count"),
     )
     return counts.select(
         utc_date("hour").alias("date"),
@@ -83,14 +85,19 @@ def approx_component_duration_quantiles(
     )
 
 
-def approx_daily_clients_by_build(pings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day and app build, estimated distinct clients sending migration pings."""
+def approx_daily_clients_by_build(pings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day and app build, estimated distinct clients sending migration pings.
+
+    2^14 registers give about 0.8% relative standard error; small counts are exact.
+    """
     ids = pings.select(
         "date",
         F.col("client_info.app_build").alias("app_build"),
         F.col("client_info.client_id").alias("client_id"),
     ).where(F.col("client_id").isNotNull())
-    return ids.groupBy("date", "app_build").agg(F.approx_count_distinct("client_id", rsd).alias("clients"))
+    return ids.groupBy("date", "app_build").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_k)).alias("clients")
+    )
 
 
 _SUMMARY_SCHEMA = T.StructType(

@@ -91,11 +91,18 @@ def component_attempts(
     """Attempts, retries, failures and successes per minute, component and version.
 
     Every attempt after a client's first of that component is a retry. Rather than
-    numbering each client's attempts with a window (one task per client), this counts
-    first attempts: retries = attempts - first attempts. The first attempt is the
-    minimum of (timestamp, version) per client, found with a partial aggregate, and its
-    ties all fall in the same output row, so which of them is "first" does not matter.
+    numbering each client's attempts with a window (one task per client, and one client
+    sends a tenth of all pings), this counts first attempts: retries = attempts - first
+    attempts. A client's first attempt is the minimum of (timestamp, version), found
+    with a partial aggregate that combines the client's rows on the map side. Ties on
+    both fall in the same output row, so which of them is "first" does not matter.
+
+    The plan reads the attempt rows twice, once per branch, and both branches end in
+    one aggregation per output row: two small shuffles and no shuffle keyed by client
+    alone carries more than one row per client and task.
     """
+    if scope not in SCOPES:
+        raise ValueError(f"scope must be one of {SCOPES}, not {scope!r}")
     rows = attempt_filter(
         unpivot_components(
             pings,
@@ -112,36 +119,25 @@ def component_attempts(
         F.coalesce(F.col("migration_version"), F.lit(spec.default_version)).alias("migration_version"),
         "any_failures",
     )
-    # One row per client, component, minute and version: the hot client's repeated pings
-    # shrink here, and both branches below read this one shuffle.
-    grain = rows.groupBy("client_id", "migration_type", "minute", "migration_version").agg(
+    cell = ["minute", "migration_type", "migration_version"]
+    counted = rows.groupBy(*cell).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("any_failures")).alias("fails"),
-        F.min("submission_timestamp").alias("first_ts"),
-    )
-    per_row = grain.select(
-        "minute",
-        "migration_type",
-        "migration_version",
-        "n",
-        "fails",
         F.lit(0).cast("bigint").alias("firsts"),
     )
-    if scope not in SCOPES:
-        raise ValueError(f"scope must be one of {SCOPES}, not {scope!r}")
-    client_key = ["client_id", "migration_type"] + ([utc_date("minute").alias("day")] if scope == "day" else [])
-    first = grain.groupBy(*client_key).agg(
-        F.min(F.struct("first_ts", "migration_version", "minute")).alias("f")
+    client_key = ["client_id", "migration_type"] + ([utc_date("submission_timestamp").alias("day")] if scope == "day" else [])
+    first = rows.groupBy(*client_key).agg(
+        F.min(F.struct("submission_timestamp", "migration_version")).alias("f")
     )
     first_rows = first.select(
-        F.col("f.minute").alias("minute"),
+        time_bucket("f.submission_timestamp", "minute").alias("minute"),
         "migration_type",
         F.col("f.migration_version").alias("migration_version"),
         F.lit(0).cast("bigint").alias("n"),
         F.lit(0).cast("bigint").alias("fails"),
         F.lit(1).cast("bigint").alias("firsts"),
     )
-    totals = per_row.unionByName(first_rows).groupBy("minute", "migration_type", "migration_version").agg(
+    totals = counted.unionByName(first_rows).groupBy(*cell).agg(
         F.sum("n").alias("attempts"),
         F.sum("fails").alias("failures"),
         F.sum("firsts").alias("firsts"),
