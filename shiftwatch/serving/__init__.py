@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,16 +72,22 @@ def read_table(spark: SparkSession, root: str, report: str, tier: str, spec: Rol
     rdef = _report(report)
     schema = rdef.schema(spec)
     path = table_path(root, report, tier)
-    if not _exists(spark, path):
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
 
 
 def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -129,6 +136,7 @@ def refresh_live(
         for component in chosen:
             df = rdef.build(tables, today, today, today, LIVE, spec, [component], "window")
             _write_partition(df, path, {"migration_type": component}, [])
+    _refresh_views(tables.migration_stable.sparkSession, root, report)
     return _count(tables, root, report, LIVE, spec, components=chosen)
 
 
@@ -159,21 +167,16 @@ def backfill_stable(
     if chosen is None:
         _clustered(df, cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
     else:
+        # Replace the selected components' partitions present in the new result, then
+        # clear the ones that only the old table has. Partition lists hold one row per
+        # (date, component), so they are small enough to compare on the driver.
         spark = df.sparkSession
-        if _exists(spark, path):
-            # Clear the selected components' old partitions, then add the new ones.
-            old = (
-                spark.read.schema(rdef.schema(spec))
-                .parquet(path)
-                .where(F.col("migration_type").isin(list(chosen)))
-                .select("date", "migration_type")
-                .distinct()
-                .collect()
+        old = set()
+        if _exists(spark, path, rdef.schema(spec)):
+            old = _partitions(
+                spark.read.schema(rdef.schema(spec)).parquet(path).where(F.col("migration_type").isin(list(chosen)))
             )
-            for row in old:
-                _write_partition(
-                    _empty(spark, rdef, spec), path, {"date": row["date"], "migration_type": row["migration_type"]}, []
-                )
+        new = _partitions(df)
         (
             _clustered(df, cols)
             .write.mode("overwrite")
@@ -181,9 +184,16 @@ def backfill_stable(
             .partitionBy(*cols)
             .parquet(path)
         )
+        for day, component in sorted(old - new):
+            _write_partition(_empty(spark, rdef, spec), path, {"date": day, "migration_type": component}, [])
+    _refresh_views(tables.migration_stable.sparkSession, root, report)
     return _count(tables, root, report, STABLE, spec, components=chosen)
 
 
+def _partitions(df: DataFrame) -> set[tuple]:
+    return {(r["date"], r["migration_type"]) for r in df.select("date", "migration_type").distinct().collect()}
+
+
 def restate_days(
     report: str,
     tables: PingTables,
@@ -226,6 +236,7 @@ def restate_days(
         .partitionBy(*cols)
         .parquet(path)
     )
+    _refresh_views(spark, root, report)
     counts = {day: 0 for day in day_list}
     table = spark.read.schema(rdef.schema(spec)).parquet(path).where(F.col("date").isin(day_list))
     if chosen is not None:
@@ -263,6 +274,17 @@ def _count(
     return table.count()
 
 
+# Views registered by `serving_view` in this process, by name, so that a writer can
+# rebuild them after it overwrote their tables: a view caches its file listing.
+_VIEWS: dict[str, tuple] = {}
+
+
+def _refresh_views(spark: SparkSession, root: str, report: str) -> None:
+    for name, (v_root, v_report, as_of, spec, component) in list(_VIEWS.items()):
+        if v_root == root and v_report == report and spark.catalog.tableExists(name):
+            serving_view(spark, root, report, as_of, name, spec, component)
+
+
 def serving_view(
     spark: SparkSession,
     root: str,
@@ -287,7 +309,9 @@ def serving_view(
             raise ValueError(f"{report} is not a per-component report")
         spec.check_components((component,))
         served = served.where(F.col("migration_type") == F.lit(component))
-    served.createOrReplaceTempView(view_name or (report if component is None else f"{report}_{component}"))
+    name = view_name or (report if component is None else f"{report}_{component}")
+    served.createOrReplaceTempView(name)
+    _VIEWS[name] = (root, report, today, spec, component)
     return served
 
 

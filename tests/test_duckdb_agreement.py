@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duckdb_rows, same_rows
+from helpers import data_dir, duckdb_rows, same_rows
 from shiftwatch import jobs
 from shiftwatch.plans import duckdb_sql as q
 
