@@ -16,10 +16,11 @@ Writes are plain Parquet overwrites, which are not atomic: run one writer per re
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,17 +96,41 @@ def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.repartition(*partition_cols) if partition_cols else df
 
 
-def _write_partition(df: DataFrame, path: str, fixed: dict[str, object], rest: list[str]) -> None:
-    """Overwrite one partition directory with the rows of `df`, clearing it when empty."""
-    data = df.drop(*fixed.keys())
+def _counted(df: DataFrame, counts: dict[str, Column] | None = None) -> tuple[DataFrame, Observation]:
+    """Attach row counters that the write itself fills in, so no second job counts rows."""
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    metrics = counts or {"rows": F.count(F.lit(1))}
+    return df.observe(observation, *[c.alias(name) for name, c in metrics.items()]), observation
+
+
+def _write_partition(df: DataFrame, path: str, fixed: dict[str, object], rest: list[str]) -> int:
+    """Overwrite one partition folder with the rows of `df`, clearing it when empty."""
+    data, observation = _counted(df.drop(*fixed.keys()))
     writer = _clustered(data, rest).write.mode("overwrite")
     if rest:
         writer = writer.partitionBy(*rest)
     writer.parquet(_partition_path(path, fixed))
+    return observation.get["rows"]
+
 
+def _write_table(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> int:
+    data, observation = _counted(df)
+    writer = _clustered(data, cols).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if cols:
+        writer = writer.partitionBy(*cols)
+    writer.parquet(path)
+    return observation.get["rows"]
 
-def _empty(spark: SparkSession, rdef: ReportDef, spec: RolloutSpec) -> DataFrame:
-    return spark.createDataFrame([], rdef.schema(spec))
+
+def _clear_partition(spark: SparkSession, rdef: ReportDef, spec: RolloutSpec, path: str, fixed: dict, rest: list[str]) -> None:
+    """Empty one partition folder by overwriting it with no rows."""
+    empty = spark.createDataFrame([], rdef.schema(spec)).drop(*fixed.keys())
+    writer = empty.write.mode("overwrite")
+    if rest:
+        writer = writer.partitionBy(*rest)
+    writer.parquet(_partition_path(path, fixed))
 
 
 def refresh_live(
@@ -116,10 +141,10 @@ def refresh_live(
     spec: RolloutSpec = DEFAULT_SPEC,
     components: Iterable[str] | None = None,
 ) -> int:
-    """Replace the live table with the report for today alone; returns its row count.
+    """Replace the live table with the report for today alone; returns the rows written.
 
     Only today's live pings are read (and, for the hourly report, the stable new-app
-    tiers at today's date).
+    tiers at today's date). With a subset of components, only theirs are replaced.
     """
     rdef = _report(report)
     today = as_date(as_of)
@@ -127,17 +152,14 @@ def refresh_live(
     chosen = _selected(rdef, spec, components)
     if chosen is None:
         df = rdef.build(tables, today, today, today, LIVE, spec, None, "window")
-        cols = rdef.partition_columns(LIVE)
-        writer = _clustered(df, cols).write.mode("overwrite")
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(path)
+        written = _write_table(df, path, rdef.partition_columns(LIVE))
     else:
+        written = 0
         for component in chosen:
             df = rdef.build(tables, today, today, today, LIVE, spec, [component], "window")
-            _write_partition(df, path, {"migration_type": component}, [])
+            written += _write_partition(df, path, {"migration_type": component}, [])
     _refresh_views(tables.migration_stable.sparkSession, root, report)
-    return _count(tables, root, report, LIVE, spec, components=chosen)
+    return written
 
 
 def backfill_stable(
@@ -155,39 +177,38 @@ def backfill_stable(
 
     The window ends two days before `as_of` unless given; `scope` says whether the
     per-client steps see the window as one unit or each day on its own. With a subset of
-    components, only their partitions are replaced.
+    components, only their partitions are replaced. Returns the rows written.
     """
     rdef = _report(report)
     today = as_date(as_of)
     hi = as_date(end) if end is not None else relative_dates(today)["history_end"]
-    path = table_path(root, report, STABLE)
-    cols = rdef.partition_columns(STABLE)
     chosen = _selected(rdef, spec, components)
     df = rdef.build(tables, today, start, hi, STABLE, spec, chosen, scope)
+    return _replace_history(rdef, df, root, spec, chosen)
+
+
+def _replace_history(rdef: ReportDef, df: DataFrame, root: str, spec: RolloutSpec, chosen) -> int:
+    """Make `df` the stable table's contents (for a component subset: those components' rows)."""
+    path = table_path(root, rdef.name, STABLE)
+    cols = rdef.partition_columns(STABLE)
+    spark = df.sparkSession
     if chosen is None:
-        _clustered(df, cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+        written = _write_table(df, path, cols)
     else:
         # Replace the selected components' partitions present in the new result, then
         # clear the ones that only the old table has. Partition lists hold one row per
         # (date, component), so they are small enough to compare on the driver.
-        spark = df.sparkSession
         old = set()
         if _exists(spark, path, rdef.schema(spec)):
             old = _partitions(
                 spark.read.schema(rdef.schema(spec)).parquet(path).where(F.col("migration_type").isin(list(chosen)))
             )
         new = _partitions(df)
-        (
-            _clustered(df, cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*cols)
-            .parquet(path)
-        )
+        written = _write_table(df, path, cols, dynamic=True)
         for day, component in sorted(old - new):
-            _write_partition(_empty(spark, rdef, spec), path, {"date": day, "migration_type": component}, [])
-    _refresh_views(tables.migration_stable.sparkSession, root, report)
-    return _count(tables, root, report, STABLE, spec, components=chosen)
+            _clear_partition(spark, rdef, spec, path, {"date": day, "migration_type": component}, [])
+    _refresh_views(spark, root, rdef.name)
+    return written
 
 
 def _partitions(df: DataFrame) -> set[tuple]:
@@ -205,10 +226,11 @@ def restate_days(
 ) -> dict[dt.date, int]:
     """Replace the stable partitions of the given days, each computed as its own window.
 
-    All days are computed in one pass with per-day client units, which equals running
-    each single-day window separately. Every listed partition is cleared first, so a
-    day whose result is now empty ends up empty; other days are untouched. Returns the
-    row count of each day.
+    One day is written straight over its partition folder, which also clears it when
+    the result is empty. Several days are computed in one pass over their pings with
+    per-day client units (equal to separate single-day runs): their partitions are
+    cleared first, then refilled by one dynamic-overwrite write. Other days are never
+    touched. Returns the rows written per day.
     """
     rdef = _report(report)
     today = as_date(as_of)
@@ -219,30 +241,34 @@ def restate_days(
     cols = rdef.partition_columns(STABLE)
     chosen = _selected(rdef, spec, components)
     spark = tables.migration_stable.sparkSession
-    empty = _empty(spark, rdef, spec)
-    for day in day_list:
+    if len(day_list) == 1:
+        (day,) = day_list
         if chosen is None:
-            _write_partition(empty, path, {"date": day}, cols[1:])
+            df = rdef.build(tables, today, day, day, STABLE, spec, None, "window")
+            counts = {day: _write_partition(df, path, {"date": day}, cols[1:])}
         else:
+            total = 0
             for component in chosen:
-                _write_partition(empty, path, {"date": day, "migration_type": component}, [])
-    df = rdef.build(tables, today, day_list[0], day_list[-1], STABLE, spec, chosen, "day")
-    if len(day_list) > 1 and (day_list[-1] - day_list[0]).days + 1 != len(day_list):
-        df = df.where(F.col("date").isin(day_list))
-    (
-        _clustered(df, cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+                df = rdef.build(tables, today, day, day, STABLE, spec, [component], "window")
+                total += _write_partition(df, path, {"date": day, "migration_type": component}, [])
+            counts = {day: total}
+    else:
+        for day in day_list:
+            if chosen is None:
+                _clear_partition(spark, rdef, spec, path, {"date": day}, cols[1:])
+            else:
+                for component in chosen:
+                    _clear_partition(spark, rdef, spec, path, {"date": day, "migration_type": component}, [])
+        df = rdef.build(tables, today, day_list[0], day_list[-1], STABLE, spec, chosen, "day")
+        if (day_list[-1] - day_list[0]).days + 1 != len(day_list):
+            df = df.where(F.col("date").isin(day_list))
+        per_day = {f"d{i}": F.count_if(F.col("date") == F.lit(day)) for i, day in enumerate(day_list)}
+        data, observation = _counted(df, per_day)
+        writer = _clustered(data, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*cols).parquet(path)
+        got = observation.get
+        counts = {day: got[f"d{i}"] for i, day in enumerate(day_list)}
     _refresh_views(spark, root, report)
-    counts = {day: 0 for day in day_list}
-    table = spark.read.schema(rdef.schema(spec)).parquet(path).where(F.col("date").isin(day_list))
-    if chosen is not None:
-        table = table.where(F.col("migration_type").isin(list(chosen)))
-    for row in table.groupBy("date").count().collect():
-        counts[row["date"]] = row["count"]
     return counts
 
 
@@ -259,21 +285,6 @@ def append_day(
     return restate_days(report, tables, root, as_of, [day], spec, components)[as_date(day)]
 
 
-def _count(
-    tables: PingTables,
-    root: str,
-    report: str,
-    tier: str,
-    spec: RolloutSpec,
-    components: Iterable[str] | None = None,
-) -> int:
-    spark = tables.migration_stable.sparkSession
-    table = read_table(spark, root, report, tier, spec)
-    if components is not None:
-        table = table.where(F.col("migration_type").isin(list(components)))
-    return table.count()
-
-
 # Views registered by `serving_view` in this process, by name, so that a writer can
 # rebuild them after it overwrote their tables: a view caches its file listing.
 _VIEWS: dict[str, tuple] = {}
@@ -340,10 +351,12 @@ def materialize(
     comps = None if component is None else [component]
     rows = []
     for name in names:
-        backfill_stable(name, tables, root, today, spec=spec, components=comps)
-        append_day(name, tables, root, yesterday, today, spec, comps)
+        rdef = _report(name)
+        chosen = _selected(rdef, spec, comps)
+        history = rdef.build(tables, today, None, relative_dates(today)["history_end"], STABLE, spec, chosen)
+        closed_day = rdef.build(tables, today, yesterday, yesterday, STABLE, spec, chosen)
+        stable = _replace_history(rdef, history.unionByName(closed_day), root, spec, chosen)
         live = refresh_live(name, tables, root, today, spec, comps)
-        stable = _count(tables, root, name, STABLE, spec, components=_selected(_report(name), spec, comps))
         serving_view(spark, root, name, today, spec=spec)
         rows += [(name, STABLE, None, stable), (name, LIVE, today, live)]
     return _summary(spark, rows)
