@@ -40,7 +40,7 @@ def client_flags(
     key_list = list(keys)
     flags = {c: F.col("metrics.boolean").getField(spec.flag_field(c)) for c in spec.components}
     flat = pings.select(
-        *[_key_column(k) for k in key_list],
+        *[_key_column(k, pings) for k in key_list],
         F.col("submission_timestamp"),
         *[flag.alias(c) for c, flag in flags.items()],
     )
@@ -73,7 +73,7 @@ def client_status(
 def first_seen(pings: DataFrame, keys: Iterable[str], unit: str = "minute") -> DataFrame:
     """Earliest time bucket (minute, hour or day) per key."""
     key_list = list(keys)
-    return pings.select(*[_key_column(k) for k in key_list], "submission_timestamp").groupBy(*key_list).agg(
+    return pings.select(*[_key_column(k, pings) for k in key_list], "submission_timestamp").groupBy(*key_list).agg(
         time_bucket(F.min("submission_timestamp"), unit).alias(f"first_{unit}")
     )
 
@@ -94,7 +94,7 @@ def client_duration_sums(
         for c in spec.components
     ]
     per_ping = pings.select(
-        *[_key_column(k) for k in key_list],
+        *[_key_column(k, pings) for k in key_list],
         F.col("submission_timestamp"),
         row_sum(durations).cast("bigint").alias("ping_total"),
     )
@@ -127,10 +127,9 @@ def histogram(df: DataFrame, value: str, width: int, keys: Iterable[str], bucket
     )
 
 
-def _key_column(name: str) -> Column:
-    """Client keys may be nested ping fields or flat columns already present."""
-    nested = {
-        "client_id": F.col("client_info.client_id"),
-        "app_build": F.col("client_info.app_build"),
-    }
-    return nested[name].alias(name) if name in nested else F.col(name)
+def _key_column(name: str, df: DataFrame) -> Column:
+    """Client keys are nested ping fields on raw pings and flat columns elsewhere."""
+    nested = {"client_id": "client_info.client_id", "app_build": "client_info.app_build"}
+    if name in nested and name not in df.columns and "client_info" in df.columns:
+        return F.col(nested[name]).alias(name)
+    return F.col(name)

@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions import reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import (
+    align_series,
     attempt_filter,
     attempt_numbers,
     client_duration_sums,
     client_status,
     decode_reasons,
+    distinct_clients,
+    first_seen,
+    flatten_pings,
+    grouped_counts,
     segment_filter,
     unpivot_components,
 )
@@ -202,12 +207,10 @@ def migration_progress_by_day(
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date")
     )
-    first_new = (
-        new_app.where(F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(F.min(utc_date("submission_timestamp")).alias("first_new_date"))
+    first_new = first_seen(new_app.where(F.col("client_id").isNotNull()), ["client_id"], "day").select(
+        "client_id", utc_date("first_day").alias("first_new_date")
     )
-    newly = first_new.groupBy(F.col("first_new_date").alias("date")).agg(F.count(F.lit(1)).alias("new_today"))
+    newly = grouped_counts(first_new.withColumnRenamed("first_new_date", "date"), ["date"], "new_today")
     old_daily = (
         segment_filter(old_app, segment)
         .where(F.col("client_id").isNotNull())
@@ -224,7 +227,7 @@ def migration_progress_by_day(
     )
     # One row per day: a running sum over a table of that size needs no partitioning.
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = days.join(newly, "date", "left").join(old_counts, "date", "left")
+    joined = days.join(align_series(newly, old_counts, ["date"]), "date", "left")
     return joined.select(
         "date",
         F.sum(F.coalesce(F.col("new_today"), F.lit(0))).over(running).cast("bigint").alias("cumulative_migrated_clients"),
@@ -364,13 +367,10 @@ def failure_share_by_build(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -
 
 def build_adoption(pings: DataFrame) -> DataFrame:
     """Per day and build: distinct clients, and their share of that day's distinct clients."""
-    ids = pings.select(
-        "date",
-        F.col("client_info.app_build").alias("app_build"),
-        F.col("client_info.client_id").alias("client_id"),
-    ).where(F.col("client_id").isNotNull())
-    per_build = ids.groupBy("date", "app_build").agg(F.count_distinct("client_id").alias("clients"))
-    per_day = ids.groupBy("date").agg(F.count_distinct("client_id").alias("day_clients"))
+    ids = flatten_pings(pings, ["date", "app_build", "client_id"])
+    per_build = distinct_clients(ids, ["date", "app_build"])
+    per_day = distinct_clients(ids, ["date"], name="day_clients")
+    # One row per day on the right: small, and Spark broadcasts it at run time.
     joined = per_build.join(per_day, "date")
     return joined.select(
         "date",

@@ -16,12 +16,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwatch.functions import reason_catalog, time_bucket, utc_date
+from shiftwatch.functions import null_default, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import (
     attempt_filter,
     client_duration_sums,
     client_status,
+    conditional_counts,
     decode_reasons,
+    grouped_counts,
     histogram,
     metric_present,
     positive_totals,
@@ -43,11 +45,16 @@ def _client_keys(base: list[str], scope: str) -> list[str]:
 
 
 def _outcome_counts(status: DataFrame, keys: list[str]) -> DataFrame:
-    return status.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("outcome") == "success").alias("successes"),
-        F.count_if(F.col("outcome") == "partial").alias("partial_successes"),
-        F.count_if(F.col("outcome") == "failure").alias("failures"),
+    outcome = F.col("outcome")
+    return conditional_counts(
+        status,
+        keys,
+        {
+            "attempts": F.lit(True),
+            "successes": outcome == "success",
+            "partial_successes": outcome == "partial",
+            "failures": outcome == "failure",
+        },
     )
 
 
@@ -116,7 +123,7 @@ def component_attempts(
         "submission_timestamp",
         time_bucket("submission_timestamp", "minute").alias("minute"),
         "migration_type",
-        F.coalesce(F.col("migration_version"), F.lit(spec.default_version)).alias("migration_version"),
+        null_default(F.col("migration_version"), spec.default_version).alias("migration_version"),
         "any_failures",
     )
     cell = ["minute", "migration_type", "migration_version"]
@@ -166,12 +173,13 @@ def _reason_counts(
         unpivot_components(pings, [code_field, "migration_version"], components, spec=spec),
         code_field,
     )
-    counts = rows.groupBy(
+    cells = rows.select(
         time_bucket("submission_timestamp", "minute").alias("minute"),
         "migration_type",
         "migration_version",
         F.col(code_field).alias("code"),
-    ).agg(F.count(F.lit(1)).alias("count"))
+    )
+    counts = grouped_counts(cells, ["minute", "migration_type", "migration_version", "code"])
     spark = SparkSession.getActiveSession() or pings.sparkSession
     catalog = reason_catalog(spark, labels, label)
     decoded = decode_reasons(counts, catalog, "code", label, len(labels))
