@@ -349,9 +349,23 @@ def chatty_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None
     return analyses.chatty_clients(_pings(tables, today))
 
 
-def ping_quality_audit(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
-    """Per tier and date: pings, repeated ids, missing parts and out-of-catalog values."""
-    tables, _ = open_tables(spark, source_dir, as_of or dt.date.min)
+def version_failure_trend(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per day, component and version: attempts, failures and the failed share."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return analyses.version_failure_trend(_pings(tables, today))
+
+
+def recovery_latency(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per component: whole hours from a client's first failure to its first later pass."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return analyses.recovery_latency(_pings(tables, today))
+
+
+def ping_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tier and date: pings, repeated ids, missing parts and out-of-catalog values,
+    over all rows of both migration tiers (no run date involved)."""
+    ensure_utc(spark)
+    tables = load_tables(spark, source_dir)
     return analyses.ping_quality_audit({"stable": tables.migration_stable, "live": tables.migration_live})
 
 
@@ -390,3 +404,19 @@ def approx_top_failure_reasons(spark: SparkSession, source_dir: str, as_of: Date
     """Per component: failure reasons making up at least 5% of its failure-reason pings."""
     tables, today = open_tables(spark, source_dir, as_of)
     return approx.approx_top_failure_reasons(_pings(tables, today))
+
+
+def daily_clients_from_sketches(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Store hourly distinct-client sketches of both apps as a date-partitioned table, then
+    estimate daily distinct clients by merging them, without reading pings again."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    sketches = approx.hourly_client_sketches(
+        _current_new_app(tables, today), _current_old_app(tables, today), DEFAULT_SPEC.segment
+    )
+    where = root or tables_root(spark, "daily_clients_from_sketches", source_dir)
+    path = f"{where}/hourly_client_sketches"
+    sketches.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    stored = spark.read.schema(sketches.schema).parquet(path)
+    return approx.daily_clients_from_sketches(stored)

@@ -17,6 +17,7 @@ from shiftwatch.operators import (
     attempt_numbers,
     client_duration_sums,
     client_status,
+    conditional_counts,
     decode_reasons,
     distinct_clients,
     first_seen,
@@ -464,3 +465,51 @@ def ping_quality_audit(tiers: dict[str, DataFrame], spec: RolloutSpec = DEFAULT_
         (F.col("pings") - F.col("distinct_ids")).cast("bigint").alias("repeated_ids"),
         *measures,
     )
+
+
+def version_failure_trend(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per day, component and component version: attempts, failures and the failed share,
+    to spot a bad component version while it rolls out."""
+    rows = component_attempts_rows(pings, spec, keep=("date",))
+    counts = conditional_counts(
+        rows,
+        ["date", "migration_type", "migration_version"],
+        {"attempts": F.lit(True), "failures": F.col("any_failures")},
+    )
+    return counts.select(
+        "date",
+        "migration_type",
+        "migration_version",
+        "attempts",
+        "failures",
+        (F.col("failures").cast("double") / F.col("attempts").cast("double")).alias("failure_share"),
+    )
+
+
+def recovery_latency(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per component, how many whole hours passed between a client's first failed ping and
+    its first passing ping after it; one row per (component, hours) with its clients.
+
+    Flags are first combined per (client, component, timestamp), which shrinks a retrying
+    client's rows before they meet its first failure time.
+    """
+    flag = F.col("any_failures")
+    per_ts = _flag_rows(pings, spec).groupBy("client_id", "migration_type", "submission_timestamp").agg(
+        F.bool_or(flag).alias("failed"),
+        F.bool_or(~flag).alias("passed"),
+    )
+    first_failure = (
+        per_ts.where(F.col("failed"))
+        .groupBy("client_id", "migration_type")
+        .agg(F.min("submission_timestamp").alias("first_failure"))
+    )
+    recovered = (
+        per_ts.where(F.col("passed"))
+        .join(first_failure, ["client_id", "migration_type"])
+        .where(F.col("submission_timestamp") > F.col("first_failure"))
+        .groupBy("client_id", "migration_type", "first_failure")
+        .agg(F.min("submission_timestamp").alias("first_pass"))
+    )
+    seconds = F.unix_micros("first_pass") - F.unix_micros("first_failure")
+    hours = F.floor(seconds / F.lit(3_600_000_000)).cast("bigint")
+    return grouped_counts(recovered.select("migration_type", hours.alias("latency_hours")), ["migration_type", "latency_hours"], "clients")

@@ -182,3 +182,47 @@ def approx_top_failure_reasons(
     catalog = reason_catalog(pings.sparkSession, spec.failure_reasons, "failure_reason")
     decoded = decode_reasons(kept.select("migration_type", "code", "count"), catalog, "code", "failure_reason", len(spec.failure_reasons))
     return decoded.select("migration_type", "failure_reason", F.col("count").cast("bigint").alias("approx_count"))
+
+
+def hourly_client_sketches(
+    new_app: DataFrame,
+    old_app: DataFrame,
+    segment: Segment,
+    lg_k: int = 14,
+) -> DataFrame:
+    """Per hour and side ('new' or 'old'), an HLL sketch of the distinct clients.
+
+    The sketches are small binary values that merge exactly: stored once, they give
+    daily, weekly or any coarser distinct counts without reading pings again.
+    """
+    new_side = new_app.select(
+        time_bucket("submission_timestamp", "hour").alias("hour"), F.lit("new").alias("side"), "client_id"
+    )
+    old_side = segment_filter(old_app, segment).select(
+        time_bucket("submission_timestamp", "hour").alias("hour"), F.lit("old").alias("side"), "client_id"
+    )
+    sketches = new_side.unionByName(old_side).groupBy("hour", "side").agg(
+        F.hll_sketch_agg("client_id", lg_k).alias("sketch")
+    )
+    return sketches.select(utc_date("hour").alias("date"), "hour", "side", "sketch")
+
+
+def daily_clients_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Daily distinct clients per side by merging hourly sketches; a day's count is the
+    size of the union of its hours, not their sum."""
+    merged = sketches.groupBy("date").agg(
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("side") == "new", F.col("sketch")))).alias(
+            "migrated_client_count"
+        ),
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("side") == "old", F.col("sketch")))).alias(
+            "unmigrated_client_count"
+        ),
+    )
+    return merged.select(
+        "date",
+        F.coalesce(F.col("migrated_client_count"), F.lit(0)).cast("bigint").alias("migrated_client_count"),
+        F.coalesce(F.col("unmigrated_client_count"), F.lit(0)).cast("bigint").alias("unmigrated_client_count"),
+        (
+            F.coalesce(F.col("migrated_client_count"), F.lit(0)) + F.coalesce(F.col("unmigrated_client_count"), F.lit(0))
+        ).cast("bigint").alias("client_count"),
+    )

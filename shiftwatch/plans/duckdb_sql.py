@@ -464,3 +464,27 @@ FROM migration_{tier} GROUP BY ALL"""
 
 
 PING_QUALITY_AUDIT = _audit("stable") + "\nUNION ALL\n" + _audit("live")
+
+VERSION_FAILURE_TREND = _with(_PARAMS, _MIG, _long()) + f"""SELECT date, migration_type,
+  coalesce(migration_version, '{_SPEC.default_version}') AS migration_version, count(*) AS attempts,
+  count(*) FILTER (WHERE any_failures) AS failures,
+  (count(*) FILTER (WHERE any_failures)) / count(*) AS failure_share
+FROM long WHERE attempted GROUP BY ALL"""
+
+RECOVERY_LATENCY = _with(
+    _PARAMS,
+    _MIG,
+    _long(),
+    """firsts AS (
+  SELECT client_id, migration_type, min(ts) FILTER (WHERE any_failures) AS first_failure
+  FROM long WHERE client_id IS NOT NULL GROUP BY ALL
+), recovered AS (
+  SELECT f.client_id, f.migration_type, f.first_failure, min(l.ts) AS first_pass
+  FROM firsts f JOIN long l
+    ON l.client_id = f.client_id AND l.migration_type = f.migration_type
+   AND l.any_failures = false AND l.ts > f.first_failure
+  GROUP BY ALL
+)""",
+) + """SELECT migration_type, (epoch_us(first_pass) - epoch_us(first_failure)) // 3600000000 AS latency_hours,
+  count(*) AS clients
+FROM recovered GROUP BY ALL"""

@@ -97,7 +97,11 @@ def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
 
 
 def _counted(df: DataFrame, counts: dict[str, Column] | None = None) -> tuple[DataFrame, Observation]:
-    """Attach row counters that the write itself fills in, so no second job counts rows."""
+    """Attach row counters that the write itself fills in, so no second job counts rows.
+
+    Callers attach them after the write's repartition, in the final stage, whose task
+    updates Spark applies once even when tasks or earlier stages are rerun.
+    """
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     metrics = counts or {"rows": F.count(F.lit(1))}
     return df.observe(observation, *[c.alias(name) for name, c in metrics.items()]), observation
@@ -105,8 +109,8 @@ def _counted(df: DataFrame, counts: dict[str, Column] | None = None) -> tuple[Da
 
 def _write_partition(df: DataFrame, path: str, fixed: dict[str, object], rest: list[str]) -> int:
     """Overwrite one partition folder with the rows of `df`, clearing it when empty."""
-    data, observation = _counted(df.drop(*fixed.keys()))
-    writer = _clustered(data, rest).write.mode("overwrite")
+    data, observation = _counted(_clustered(df.drop(*fixed.keys()), rest))
+    writer = data.write.mode("overwrite")
     if rest:
         writer = writer.partitionBy(*rest)
     writer.parquet(_partition_path(path, fixed))
@@ -114,8 +118,8 @@ def _write_partition(df: DataFrame, path: str, fixed: dict[str, object], rest: l
 
 
 def _write_table(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> int:
-    data, observation = _counted(df)
-    writer = _clustered(data, cols).write.mode("overwrite")
+    data, observation = _counted(_clustered(df, cols))
+    writer = data.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if cols:
@@ -263,8 +267,8 @@ def restate_days(
         if (day_list[-1] - day_list[0]).days + 1 != len(day_list):
             df = df.where(F.col("date").isin(day_list))
         per_day = {f"d{i}": F.count_if(F.col("date") == F.lit(day)) for i, day in enumerate(day_list)}
-        data, observation = _counted(df, per_day)
-        writer = _clustered(data, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        data, observation = _counted(_clustered(df, cols), per_day)
+        writer = data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*cols).parquet(path)
         got = observation.get
         counts = {day: got[f"d{i}"] for i, day in enumerate(day_list)}

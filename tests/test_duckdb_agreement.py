@@ -50,6 +50,8 @@ CASES = {
     "build_adoption": (jobs.build_adoption, q.BUILD_ADOPTION),
     "chatty_clients": (jobs.chatty_clients, q.CHATTY_CLIENTS),
     "ping_quality_audit": (jobs.ping_quality_audit, q.PING_QUALITY_AUDIT),
+    "version_failure_trend": (jobs.version_failure_trend, q.VERSION_FAILURE_TREND),
+    "recovery_latency": (jobs.recovery_latency, q.RECOVERY_LATENCY),
 }
 
 # Attempt numbers among rows tied on (timestamp, version) may come in any order.

@@ -91,3 +91,22 @@ def test_heavy_hitters_with_tiny_summaries_still_bound_the_error(spark, source):
     for key, n in exact.items():
         if n / totals[key[0]] >= 0.2:
             assert key in found and n - 0.05 * totals[key[0]] <= found[key] <= n
+
+
+def test_daily_counts_from_merged_hourly_sketches(spark, source):
+    estimated = {r["date"]: r for r in jobs.daily_clients_from_sketches(spark, source).collect()}
+    exact = {r["date"]: r for r in jobs.daily_active_clients(spark, source).collect()}
+    assert estimated.keys() == exact.keys()
+    for day, e in exact.items():
+        for col in ("migrated_client_count", "unmigrated_client_count"):
+            bound = 2 if e[col] < 100 else 0.03 * e[col]
+            assert abs(estimated[day][col] - e[col]) <= bound, (day, col)
+
+
+def test_recovery_latencies_cover_the_recovered_clients(spark, source):
+    latency = {}
+    for r in jobs.recovery_latency(spark, source).collect():
+        assert r["latency_hours"] >= 0
+        latency[r["migration_type"]] = latency.get(r["migration_type"], 0) + r["clients"]
+    for r in jobs.recovered_clients(spark, source).collect():
+        assert latency.get(r["migration_type"], 0) == r["recovered_clients"]
