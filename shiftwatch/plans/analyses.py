@@ -295,31 +295,51 @@ def recovered_clients(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> Dat
 def attempts_until_success(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
     """Per component: how many attempts clients needed up to their first attempt that did not fail.
 
-    Attempts are first combined per (client, component, timestamp), which shrinks a
-    retrying client's repeated pings before the join that compares each attempt with
-    the client's first good time.
+    Every shuffle of attempt rows is keyed by (client, component, hour), never by client
+    alone, so a client retrying all day spreads over many tasks:
+
+    1. per hour: attempts and the first good time in that hour (partial aggregates);
+    2. per client: the first good time t, from one row per hour;
+    3. attempts needed = attempts in hours before t's hour (from the hourly rows) plus
+       attempts in t's hour up to t (rows of that one hour, joined on the hour key).
     """
     rows = component_attempts_rows(pings, spec, keep=("client_id", "submission_timestamp")).where(
         F.col("client_id").isNotNull()
+    ).select(
+        "client_id",
+        "migration_type",
+        "submission_timestamp",
+        time_bucket("submission_timestamp", "hour").alias("hour"),
+        (~F.coalesce(F.col("any_failures"), F.lit(False))).alias("good"),
     )
-    per_ts = rows.groupBy("client_id", "migration_type", "submission_timestamp").agg(
+    key = ["client_id", "migration_type"]
+    hourly = rows.groupBy(*key, "hour").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(~F.coalesce(F.col("any_failures"), F.lit(False))).alias("good"),
-    )
-    first_good = (
-        per_ts.where(F.col("good") > 0)
-        .groupBy("client_id", "migration_type")
-        .agg(F.min("submission_timestamp").alias("t"))
-    )
-    needed = (
-        per_ts.join(first_good, ["client_id", "migration_type"])
+        F.min(F.when(F.col("good"), F.col("submission_timestamp"))).alias("first_good"),
+    )
+    first = (
+        hourly.where(F.col("first_good").isNotNull())
+        .groupBy(*key)
+        .agg(F.min("first_good").alias("t"))
+        .select(*key, "t", time_bucket("t", "hour").alias("t_hour"))
+    )
+    earlier = (
+        hourly.join(first, key)
+        .where(F.col("hour") < F.col("t_hour"))
+        .groupBy(*key)
+        .agg(F.sum("n").alias("earlier"))
+    )
+    same_hour = (
+        rows.join(first.withColumnRenamed("t_hour", "hour"), [*key, "hour"])
         .where(F.col("submission_timestamp") <= F.col("t"))
-        .groupBy("client_id", "migration_type")
-        .agg(F.sum("n").alias("attempts_needed"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("within"))
     )
-    return needed.groupBy("migration_type", F.col("attempts_needed").cast("bigint").alias("attempts_needed")).agg(
-        F.count(F.lit(1)).alias("clients")
+    needed = same_hour.join(earlier, key, "left").select(
+        "migration_type",
+        (F.col("within") + F.coalesce(F.col("earlier"), F.lit(0))).cast("bigint").alias("attempts_needed"),
     )
+    return grouped_counts(needed, ["migration_type", "attempts_needed"], "clients")
 
 
 def failure_reason_totals(
@@ -490,26 +510,54 @@ def recovery_latency(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> Data
     """Per component, how many whole hours passed between a client's first failed ping and
     its first passing ping after it; one row per (component, hours) with its clients.
 
-    Flags are first combined per (client, component, timestamp), which shrinks a retrying
-    client's rows before they meet its first failure time.
+    As in `attempts_until_success`, rows are shuffled by (client, component, hour): the
+    first pass after the first failure is either in a later hour (from one row per
+    hour) or in the failure's own hour (from that hour's rows alone).
     """
     flag = F.col("any_failures")
-    per_ts = _flag_rows(pings, spec).groupBy("client_id", "migration_type", "submission_timestamp").agg(
-        F.bool_or(flag).alias("failed"),
-        F.bool_or(~flag).alias("passed"),
-    )
-    first_failure = (
-        per_ts.where(F.col("failed"))
-        .groupBy("client_id", "migration_type")
-        .agg(F.min("submission_timestamp").alias("first_failure"))
+    rows = _flag_rows(pings, spec).select(
+        "client_id",
+        "migration_type",
+        "submission_timestamp",
+        time_bucket("submission_timestamp", "hour").alias("hour"),
+        flag.alias("failed"),
+    ).where(F.col("failed").isNotNull())
+    key = ["client_id", "migration_type"]
+    hourly = rows.groupBy(*key, "hour").agg(
+        F.min(F.when(F.col("failed"), F.col("submission_timestamp"))).alias("first_fail"),
+        F.min(F.when(~F.col("failed"), F.col("submission_timestamp"))).alias("first_pass"),
+    )
+    first = (
+        hourly.where(F.col("first_fail").isNotNull())
+        .groupBy(*key)
+        .agg(F.min("first_fail").alias("first_failure"))
+        .select(*key, "first_failure", time_bucket("first_failure", "hour").alias("f_hour"))
+    )
+    later = (
+        hourly.join(first, key)
+        .where(F.col("hour") > F.col("f_hour"))
+        .groupBy(*key)
+        .agg(F.min("first_pass").alias("later_pass"))
+    )
+    same_hour = (
+        rows.where(~F.col("failed"))
+        .join(first.withColumnRenamed("f_hour", "hour"), [*key, "hour"])
+        .where(F.col("submission_timestamp") > F.col("first_failure"))
+        .groupBy(*key)
+        .agg(F.min("submission_timestamp").alias("same_pass"))
     )
     recovered = (
-        per_ts.where(F.col("passed"))
-        .join(first_failure, ["client_id", "migration_type"])
-        .where(F.col("submission_timestamp") > F.col("first_failure"))
-        .groupBy("client_id", "migration_type", "first_failure")
-        .agg(F.min("submission_timestamp").alias("first_pass"))
+        first.join(same_hour, key, "left")
+        .join(later, key, "left")
+        .select(
+            "migration_type",
+            "first_failure",
+            F.coalesce(F.col("same_pass"), F.col("later_pass")).alias("first_pass"),
+        )
+        .where(F.col("first_pass").isNotNull())
     )
     seconds = F.unix_micros("first_pass") - F.unix_micros("first_failure")
     hours = F.floor(seconds / F.lit(3_600_000_000)).cast("bigint")
-    return grouped_counts(recovered.select("migration_type", hours.alias("latency_hours")), ["migration_type", "latency_hours"], "clients")
+    return grouped_counts(
+        recovered.select("migration_type", hours.alias("latency_hours")), ["migration_type", "latency_hours"], "clients"
+    )
