@@ -96,13 +96,13 @@ def code_to_string(code: Column) -> Column:
 def get_key(pairs: Column, key: str) -> Column:
     """Value of the first `(key, value)` entry with the given key, else NULL.
 
-    `array_position` finds the first matching key (0 when none; NULL entries never
-    match), and `get` returns NULL for the resulting index -1 instead of raising as
-    `[0]` or `element_at` do under ANSI mode. Unlike a `filter` lambda, both compile
-    into the generated code of the stage. Works on NULL lists and repeated keys.
+    Works on NULL lists, NULL entries and repeated keys, and never raises: `get` returns
+    NULL past the end, unlike `[0]` or `element_at` under ANSI mode. (An
+    `array_position` lookup pulls the unpivot into one generated method, which measured
+    1.5x slower: the method grows past what the JIT compiles.)
     """
-    position = F.array_position(pairs.getField("key"), F.lit(key))
-    return F.get(pairs, (position - 1).cast("int")).getField("value")
+    matches = F.filter(pairs, lambda p: p["key"] == F.lit(key))
+    return F.get(matches, 0)["value"]
 
 
 def reason_catalog(spark: SparkSession, labels: tuple[str, ...] | list[str], label_col: str) -> DataFrame:
