@@ -74,3 +74,10 @@ def test_heavy_aggregations_combine_before_the_shuffle(opened):
     text = plan(df)
     assert "partial_min" in text and "partial_count" in text
     assert "Window" not in text
+
+
+@pytest.mark.parametrize("job", [jobs.chatty_clients, jobs.top_failure_reasons])
+def test_top_k_keeps_only_the_top_rows_before_the_shuffle(spark, job):
+    df = job(spark, data_dir("sf0.001"))
+    df.collect()
+    assert "WindowGroupLimit" in plan(df)
