@@ -33,7 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     Streaming checkpoints and landed batches go there so that any executor, and a
     restarted driver, can reach them.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return folder.rstrip("/")
