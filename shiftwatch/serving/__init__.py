@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -334,6 +335,15 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def _per_report(names: list[str], work, parallelism: int) -> list:
+    """Run `work(name)` for each report; independent reports are submitted as concurrent
+    Spark jobs from a few threads, and results come back in report order."""
+    if parallelism <= 1 or len(names) <= 1:
+        return [work(name) for name in names]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(work, names))
+
+
 def materialize(
     tables: PingTables,
     root: str,
@@ -341,6 +351,7 @@ def materialize(
     only: str | None = None,
     component: str | None = None,
     spec: RolloutSpec = DEFAULT_SPEC,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Build stable and live tables and the serving view of every report, or of a selection.
 
@@ -353,8 +364,8 @@ def materialize(
     yesterday = relative_dates(today)["yesterday"]
     names = [n for n in REPORTS if only is None or n == only]
     comps = None if component is None else [component]
-    rows = []
-    for name in names:
+
+    def deploy(name: str) -> list[tuple]:
         rdef = _report(name)
         chosen = _selected(rdef, spec, comps)
         history = rdef.build(tables, today, None, relative_dates(today)["history_end"], STABLE, spec, chosen)
@@ -362,8 +373,9 @@ def materialize(
         stable = _replace_history(rdef, history.unionByName(closed_day), root, spec, chosen)
         live = refresh_live(name, tables, root, today, spec, comps)
         serving_view(spark, root, name, today, spec=spec)
-        rows += [(name, STABLE, None, stable), (name, LIVE, today, live)]
-    return _summary(spark, rows)
+        return [(name, STABLE, None, stable), (name, LIVE, today, live)]
+
+    return _summary(spark, [row for rows in _per_report(names, deploy, parallelism) for row in rows])
 
 
 def day_rollover(
@@ -372,6 +384,7 @@ def day_rollover(
     as_of: DateLike,
     reports: Iterable[str] | None = None,
     spec: RolloutSpec = DEFAULT_SPEC,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Close yesterday into the stable tables, then restart the live tables for `as_of`.
 
@@ -381,13 +394,15 @@ def day_rollover(
     spark = tables.migration_stable.sparkSession
     today = as_date(as_of)
     yesterday = relative_dates(today)["yesterday"]
-    rows = []
-    for name in reports or REPORTS:
+
+    def roll(name: str) -> list[tuple]:
         stable = append_day(name, tables, root, yesterday, today, spec)
         live = refresh_live(name, tables, root, today, spec)
         serving_view(spark, root, name, today, spec=spec)
-        rows += [(name, STABLE, yesterday, stable), (name, LIVE, today, live)]
-    return _summary(spark, rows)
+        return [(name, STABLE, yesterday, stable), (name, LIVE, today, live)]
+
+    names = list(reports or REPORTS)
+    return _summary(spark, [row for rows in _per_report(names, roll, parallelism) for row in rows])
 
 
 def append_stable_days(
@@ -397,11 +412,15 @@ def append_stable_days(
     days: Iterable[DateLike],
     reports: Iterable[str] | None = None,
     spec: RolloutSpec = DEFAULT_SPEC,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Replace the listed days of every stable report table; one row per report and day."""
     spark = tables.migration_stable.sparkSession
-    rows = []
-    for name in reports or REPORTS:
-        counts = restate_days(name, tables, root, as_of, days, spec)
-        rows += [(name, STABLE, day, n) for day, n in sorted(counts.items())]
-    return _summary(spark, rows)
+    day_list = list(days)
+
+    def restate(name: str) -> list[tuple]:
+        counts = restate_days(name, tables, root, as_of, day_list, spec)
+        return [(name, STABLE, day, n) for day, n in sorted(counts.items())]
+
+    names = list(reports or REPORTS)
+    return _summary(spark, [row for rows in _per_report(names, restate, parallelism) for row in rows])
