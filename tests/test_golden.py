@@ -18,7 +18,7 @@ from shiftwatch.sources import PingTables
 from shiftwatch.sources.schemas import baseline_schema, core_schema, migration_schema
 from shiftwatch.spec import COMPONENTS, RolloutSpec, Segment
 
-SPEC = RolloutSpec(segment=Segment("Fennec", "Android", "beta"))
+SPEC = RolloutSpec(segment=Segment("Legacy", "Android", "beta"))
 AS_OF = dt.date(2020, 1, 12)
 START, END = dt.date(2020, 1, 10), dt.date(2020, 1, 11)
 UTC = dt.timezone.utc
@@ -81,7 +81,7 @@ def tables(spark):
         {"document_id": "b2", "submission_timestamp": t(10, 10, 20), "client_info": {"client_id": "e"}},
     ]
 
-    def core(n, client, ts, app="Fennec", os="Android", channel="beta"):
+    def core(n, client, ts, app="Legacy", os="Android", channel="beta"):
         return {
             "document_id": f"c{n}",
             "submission_timestamp": ts,
