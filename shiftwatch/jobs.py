@@ -189,12 +189,13 @@ def component_report_view(
     report: str = "component_attempts",
     component: str = "settings",
 ) -> DataFrame:
-    """One per-component output: deploy a per-component report, then serve one
-    component's slice of it under `<report>_<component>`."""
+    """The per-component outputs: deploy a per-component report, serve each component's
+    slice of it as the view `<report>_<component>`, and return the chosen one."""
     tables, today = open_tables(spark, source_dir, as_of)
     where = root or tables_root(spark, "component_report_view", source_dir)
     serving.materialize(tables, where, today, only=report)
-    serving.serving_view(spark, where, report, today, component=component)
+    for each in DEFAULT_SPEC.components:
+        serving.serving_view(spark, where, report, today, component=each)
     return spark.table(f"{report}_{component}")
 
 

@@ -122,3 +122,11 @@ def test_unknown_report_writes_nothing(spark, opened, root):
     tables, today = opened
     assert serving.materialize(tables, root, today, only="no_such_report").count() == 0
     assert not os.path.exists(root)
+
+
+def test_component_views_add_up_to_the_report(spark):
+    source = data_dir("sf0.001")
+    chosen = rows(jobs.component_report_view(spark, source, report="failure_reasons", component="fxa"))
+    assert chosen and {r[2] for r in chosen} == {"fxa"}
+    union = [r for c in jobs.DEFAULT_SPEC.components for r in rows(spark.table(f"failure_reasons_{c}"))]
+    same_rows(union, rows(spark.table("failure_reasons")))
