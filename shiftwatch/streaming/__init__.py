@@ -29,9 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftwatch.functions import DateLike, as_date, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import decode_reasons, histogram, metric_present, segment_filter, unpivot_components
-from shiftwatch.plans.registry import REPORTS, new_app_pings
+from shiftwatch.plans.registry import REPORTS
 from shiftwatch.serving import LIVE, refresh_live, table_path
-from shiftwatch.sources import PingTables, date_window
+from shiftwatch.sources import PingTables, date_window, union_pings
 from shiftwatch.sources.schemas import baseline_schema, core_schema, migration_schema
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 
@@ -189,7 +189,6 @@ def stream_hourly_active_clients(
         triples(migration, 0, "client_info.client_id")
         .unionByName(triples(baseline, 0, "client_info.client_id"))
         .unionByName(triples(segment_filter(core, spec.segment), 1, "client_id"))
-        .where(F.col("client_id").isNotNull())
         .dropDuplicates(["hour", "side", "client_id"])
     )
     path = table_path(root, "hourly_active_clients", LIVE)
@@ -201,16 +200,23 @@ def stream_hourly_active_clients(
         landed = spark.read.schema("hour timestamp, side int, client_id string").parquet(base).select(
             "hour", "side", "client_id"
         )
-        stable_new = new_app_pings(
-            dataclasses.replace(tables, migration_live=tables.migration_live.where(F.lit(False)), baseline_live=tables.baseline_live.where(F.lit(False))),
-            today,
-            today,
-            today,
-        ).select(time_bucket("submission_timestamp", "hour").alias("hour"), F.lit(0).alias("side"), "client_id")
-        all_triples = landed.unionByName(stable_new).where(F.col("client_id").isNotNull()).distinct()
+        stable_new = union_pings(
+            *[
+                date_window(stable, today, today).select(
+                    time_bucket("submission_timestamp", "hour").alias("hour"),
+                    F.lit(0).alias("side"),
+                    F.col("client_info.client_id").alias("client_id"),
+                )
+                for stable in (tables.migration_stable, tables.baseline_stable)
+            ]
+        )
+        # NULL ids stay as one triple per (hour, side), so an hour whose pings all lack an
+        # id still appears, as in the batch report; only non-NULL ids are counted.
+        all_triples = landed.unionByName(stable_new).distinct()
+        known = F.col("client_id").isNotNull()
         counts = all_triples.groupBy("hour").agg(
-            F.count_if(F.col("side") == 0).alias("migrated_client_count"),
-            F.count_if(F.col("side") == 1).alias("unmigrated_client_count"),
+            F.count_if((F.col("side") == 0) & known).alias("migrated_client_count"),
+            F.count_if((F.col("side") == 1) & known).alias("unmigrated_client_count"),
         )
         out = counts.select(
             utc_date("hour").alias("date"),
