@@ -40,7 +40,9 @@ def open_tables(
     return tables, resolve_as_of(spark, tables, as_of)
 
 
-def _pings(tables: PingTables, today: dt.date, start=None, end=None) -> DataFrame:
+def migration_pings(tables: PingTables, today: dt.date, start=None, end=None) -> DataFrame:
+    """Migration pings under the source-view rule (stable before today, live on today),
+    dated from `start` to `end` (by default everything up to today)."""
     return current_pings(tables.migration_live, tables.migration_stable, today, start, end if end is not None else today)
 
 
@@ -238,31 +240,31 @@ def restate_stable_days(
 def component_metrics_long(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Migration pings unpivoted to one row per ping and component, raw values."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.component_metrics_long(_pings(tables, today))
+    return analyses.component_metrics_long(migration_pings(tables, today))
 
 
 def client_migration_status(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per client: first-seen minute, failed components and outcome."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.client_migration_status(_pings(tables, today))
+    return analyses.client_migration_status(migration_pings(tables, today))
 
 
 def client_build_status(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per client and build: first-seen minute, failed components and outcome."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.client_build_status(_pings(tables, today))
+    return analyses.client_build_status(migration_pings(tables, today))
 
 
 def component_attempt_numbers(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Every component attempt, numbered per client in time order, retries marked."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.component_attempt_numbers(_pings(tables, today))
+    return analyses.component_attempt_numbers(migration_pings(tables, today))
 
 
 def client_total_durations(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per client: first date, summed durations over all pings and components, pings."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.client_total_durations(_pings(tables, today))
+    return analyses.client_total_durations(migration_pings(tables, today))
 
 
 def core_segment_hourly_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
@@ -311,55 +313,55 @@ def clients_on_both_apps(spark: SparkSession, source_dir: str, as_of: DateLike |
 def stuck_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Clients that failed a component at least three times and never passed it."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.stuck_clients(_pings(tables, today))
+    return analyses.stuck_clients(migration_pings(tables, today))
 
 
 def recovered_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per component: clients that failed and how many passed later."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.recovered_clients(_pings(tables, today))
+    return analyses.recovered_clients(migration_pings(tables, today))
 
 
 def attempts_until_success(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per component: how many attempts clients needed up to their first non-failing one."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.attempts_until_success(_pings(tables, today))
+    return analyses.attempts_until_success(migration_pings(tables, today))
 
 
 def top_failure_reasons(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """The five most frequent decoded failure reasons per component."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.top_failure_reasons(_pings(tables, today))
+    return analyses.top_failure_reasons(migration_pings(tables, today))
 
 
 def failure_share_by_build(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per day, build and component: attempts, failures and the failed share."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.failure_share_by_build(_pings(tables, today))
+    return analyses.failure_share_by_build(migration_pings(tables, today))
 
 
 def build_adoption(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per day and build: distinct clients and their share of the day's clients."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.build_adoption(_pings(tables, today))
+    return analyses.build_adoption(migration_pings(tables, today))
 
 
 def chatty_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per day: the ten clients sending the most migration pings."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.chatty_clients(_pings(tables, today))
+    return analyses.chatty_clients(migration_pings(tables, today))
 
 
 def version_failure_trend(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per day, component and version: attempts, failures and the failed share."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.version_failure_trend(_pings(tables, today))
+    return analyses.version_failure_trend(migration_pings(tables, today))
 
 
 def recovery_latency(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per component: whole hours from a client's first failure to its first later pass."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.recovery_latency(_pings(tables, today))
+    return analyses.recovery_latency(migration_pings(tables, today))
 
 
 def ping_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,19 +394,19 @@ def approx_hourly_active_clients(
 def approx_component_duration_quantiles(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per day and component: estimated p50, p90 and p99 of per-ping durations."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return approx.approx_component_duration_quantiles(_pings(tables, today))
+    return approx.approx_component_duration_quantiles(migration_pings(tables, today))
 
 
 def approx_daily_clients_by_build(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per day and build: estimated distinct clients."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return approx.approx_daily_clients_by_build(_pings(tables, today))
+    return approx.approx_daily_clients_by_build(migration_pings(tables, today))
 
 
 def approx_top_failure_reasons(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per component: failure reasons making up at least 5% of its failure-reason pings."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return approx.approx_top_failure_reasons(_pings(tables, today))
+    return approx.approx_top_failure_reasons(migration_pings(tables, today))
 
 
 def daily_clients_from_sketches(

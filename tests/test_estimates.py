@@ -42,7 +42,7 @@ def test_daily_build_estimates_within_three_percent(spark, source):
 
 def test_quantiles_are_values_near_their_rank(spark, source):
     tables, today = jobs.open_tables(spark, source)
-    pings = jobs._pings(tables, today)
+    pings = jobs.migration_pings(tables, today)
     values = (
         analyses.component_metrics_long(pings)
         .where(F.col("duration").isNotNull())
@@ -63,7 +63,7 @@ def test_quantiles_are_values_near_their_rank(spark, source):
 
 def test_frequent_failure_reasons_found_in_one_pass(spark, source):
     tables, today = jobs.open_tables(spark, source)
-    pings = jobs._pings(tables, today)
+    pings = jobs.migration_pings(tables, today)
     exact = {(r[0], r[1]): r[2] for r in analyses.failure_reason_totals(pings).collect()}
     totals = {}
     for (component, _), n in exact.items():
@@ -82,7 +82,7 @@ def test_frequent_failure_reasons_found_in_one_pass(spark, source):
 def test_heavy_hitters_with_tiny_summaries_still_bound_the_error(spark, source):
     """With 19 counters per component the undercount is at most 5% of N."""
     tables, today = jobs.open_tables(spark, source)
-    pings = jobs._pings(tables, today)
+    pings = jobs.migration_pings(tables, today)
     exact = {(r[0], r[1]): r[2] for r in analyses.failure_reason_totals(pings).collect()}
     totals = {}
     for (component, _), n in exact.items():

@@ -45,7 +45,7 @@ def test_first_attempts_count_client_groups(opened, spark):
     df = build(opened, "component_attempts")
     firsts = {r[0]: r[1] for r in df.groupBy("migration_type").agg(F.sum(F.col("attempts") - F.col("retries"))).collect()}
     base, today = opened
-    pings = jobs._pings(base, today)
+    pings = jobs.migration_pings(base, today)
     from shiftwatch.plans.analyses import component_attempts_rows
 
     groups = {
