@@ -46,7 +46,7 @@ def migration_pings(tables: PingTables, today: dt.date, start=None, end=None) ->
     return current_pings(tables.migration_live, tables.migration_stable, today, start, end if end is not None else today)
 
 
-def _current_new_app(tables: PingTables, today: dt.date, start=None, end=None) -> DataFrame:
+def current_new_app(tables: PingTables, today: dt.date, start=None, end=None) -> DataFrame:
     """New-app pings under the source-view rule: stable before today, live on today."""
     hi = end if end is not None else today
     parts = [
@@ -61,7 +61,8 @@ def _current_new_app(tables: PingTables, today: dt.date, start=None, end=None) -
     return union_pings(*parts)
 
 
-def _current_old_app(tables: PingTables, today: dt.date, start=None, end=None) -> DataFrame:
+def current_old_app(tables: PingTables, today: dt.date, start=None, end=None) -> DataFrame:
+    """Old-app pings under the source-view rule: stable before today, live on today."""
     return current_pings(tables.core_live, tables.core_stable, today, start, end if end is not None else today)
 
 
@@ -270,14 +271,14 @@ def client_total_durations(spark: SparkSession, source_dir: str, as_of: DateLike
 def core_segment_hourly_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Distinct old-app clients per hour for every app, OS and channel combination."""
     tables, today = open_tables(spark, source_dir, as_of)
-    return analyses.core_segment_hourly_clients(_current_old_app(tables, today))
+    return analyses.core_segment_hourly_clients(current_old_app(tables, today))
 
 
 def daily_active_clients(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Distinct clients per day on the new app and on the old-app segment."""
     tables, today = open_tables(spark, source_dir, as_of)
     return analyses.daily_active_clients(
-        _current_new_app(tables, today), _current_old_app(tables, today), DEFAULT_SPEC.segment
+        current_new_app(tables, today), current_old_app(tables, today), DEFAULT_SPEC.segment
     )
 
 
@@ -289,8 +290,8 @@ def migration_progress_by_day(
     Days run from `start` (default: the first day with any ping) to as_of.
     """
     tables, today = open_tables(spark, source_dir, as_of)
-    new_app = _current_new_app(tables, today, start)
-    old_app = _current_old_app(tables, today, start)
+    new_app = current_new_app(tables, today, start)
+    old_app = current_old_app(tables, today, start)
     if start is None:
         first = (
             new_app.select("submission_timestamp")
@@ -306,7 +307,7 @@ def clients_on_both_apps(spark: SparkSession, source_dir: str, as_of: DateLike |
     """Per hour: clients on the new app, on the old-app segment, and on both."""
     tables, today = open_tables(spark, source_dir, as_of)
     return analyses.clients_on_both_apps(
-        _current_new_app(tables, today), _current_old_app(tables, today), DEFAULT_SPEC.segment
+        current_new_app(tables, today), current_old_app(tables, today), DEFAULT_SPEC.segment
     )
 
 
@@ -409,17 +410,30 @@ def approx_top_failure_reasons(spark: SparkSession, source_dir: str, as_of: Date
     return approx.approx_top_failure_reasons(migration_pings(tables, today))
 
 
-def daily_clients_from_sketches(
-    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
-) -> DataFrame:
-    """Store hourly distinct-client sketches of both apps as a date-partitioned table, then
-    estimate daily distinct clients by merging them, without reading pings again."""
+def _stored_sketches(spark: SparkSession, source_dir: str, as_of, root, job: str) -> DataFrame:
     tables, today = open_tables(spark, source_dir, as_of)
     sketches = approx.hourly_client_sketches(
-        _current_new_app(tables, today), _current_old_app(tables, today), DEFAULT_SPEC.segment
+        current_new_app(tables, today), current_old_app(tables, today), DEFAULT_SPEC.segment
     )
-    where = root or tables_root(spark, "daily_clients_from_sketches", source_dir)
+    where = root or tables_root(spark, job, source_dir)
     path = f"{where}/hourly_client_sketches"
     sketches.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
-    stored = spark.read.schema(sketches.schema).parquet(path)
-    return approx.daily_clients_from_sketches(stored)
+    return spark.read.schema(sketches.schema).parquet(path)
+
+
+def daily_clients_from_sketches(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Store hourly distinct-client sketches of both apps as a date-partitioned table, then
+    estimate daily distinct clients by merging them, without reading pings again."""
+    stored = _stored_sketches(spark, source_dir, as_of, root, "daily_clients_from_sketches")
+    return approx.clients_from_sketches(stored, "day")
+
+
+def weekly_clients_from_sketches(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Weekly (Monday-start) distinct clients of both apps, merged from the stored hourly
+    sketches: the rollout's weekly summary without a weekly scan of pings."""
+    stored = _stored_sketches(spark, source_dir, as_of, root, "weekly_clients_from_sketches")
+    return approx.clients_from_sketches(stored, "week")

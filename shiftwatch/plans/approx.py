@@ -207,10 +207,14 @@ def hourly_client_sketches(
     return sketches.select(utc_date("hour").alias("date"), "hour", "side", "sketch")
 
 
-def daily_clients_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Daily distinct clients per side by merging hourly sketches; a day's count is the
-    size of the union of its hours, not their sum."""
-    merged = sketches.groupBy("date").agg(
+def clients_from_sketches(sketches: DataFrame, unit: str = "day") -> DataFrame:
+    """Distinct clients per side and day (or week, starting Monday) by merging hourly
+    sketches; a period's count is the size of the union of its hours, not their sum."""
+    if unit not in ("day", "week"):
+        raise ValueError(f"unit must be 'day' or 'week', not {unit!r}")
+    period = F.col("date") if unit == "day" else F.to_date(F.date_trunc("week", F.col("hour")))
+    label = "date" if unit == "day" else "week"
+    merged = sketches.groupBy(period.alias(label)).agg(
         F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("side") == "new", F.col("sketch")))).alias(
             "migrated_client_count"
         ),
@@ -218,11 +222,16 @@ def daily_clients_from_sketches(sketches: DataFrame) -> DataFrame:
             "unmigrated_client_count"
         ),
     )
+    migrated = F.coalesce(F.col("migrated_client_count"), F.lit(0)).cast("bigint")
+    unmigrated = F.coalesce(F.col("unmigrated_client_count"), F.lit(0)).cast("bigint")
     return merged.select(
-        "date",
-        F.coalesce(F.col("migrated_client_count"), F.lit(0)).cast("bigint").alias("migrated_client_count"),
-        F.coalesce(F.col("unmigrated_client_count"), F.lit(0)).cast("bigint").alias("unmigrated_client_count"),
-        (
-            F.coalesce(F.col("migrated_client_count"), F.lit(0)) + F.coalesce(F.col("unmigrated_client_count"), F.lit(0))
-        ).cast("bigint").alias("client_count"),
+        label,
+        migrated.alias("migrated_client_count"),
+        unmigrated.alias("unmigrated_client_count"),
+        (migrated + unmigrated).alias("client_count"),
     )
+
+
+def daily_clients_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Daily distinct clients per side from hourly sketches."""
+    return clients_from_sketches(sketches, "day")

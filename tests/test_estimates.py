@@ -110,3 +110,24 @@ def test_recovery_latencies_cover_the_recovered_clients(spark, source):
         latency[r["migration_type"]] = latency.get(r["migration_type"], 0) + r["clients"]
     for r in jobs.recovered_clients(spark, source).collect():
         assert latency.get(r["migration_type"], 0) == r["recovered_clients"]
+
+
+def test_weekly_counts_from_merged_hourly_sketches(spark, source):
+    tables, today = jobs.open_tables(spark, source)
+    from shiftwatch.jobs import current_new_app, current_old_app
+    from shiftwatch.operators import segment_filter
+
+    def exact(df):
+        week = F.to_date(F.date_trunc("week", "submission_timestamp"))
+        return {
+            r[0]: r[1]
+            for r in df.where(F.col("client_id").isNotNull()).groupBy(week).agg(F.count_distinct("client_id")).collect()
+        }
+
+    new = exact(current_new_app(tables, today))
+    old = exact(segment_filter(current_old_app(tables, today), jobs.DEFAULT_SPEC.segment))
+    for r in jobs.weekly_clients_from_sketches(spark, source).collect():
+        for col, truth in (("migrated_client_count", new.get(r["week"], 0)), ("unmigrated_client_count", old.get(r["week"], 0))):
+            bound = 2 if truth < 100 else 0.03 * truth
+            assert abs(r[col] - truth) <= bound, (r["week"], col)
+        assert r["client_count"] == r["migrated_client_count"] + r["unmigrated_client_count"]
