@@ -11,9 +11,12 @@ import datetime as dt
 import os
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from helpers import duckdb_rows, same_rows
 from shiftwatch import jobs
@@ -116,8 +119,10 @@ def test_random_pings_agree_with_duckdb(spark, scratch, name):
             # The run date is read from the live tier, which always holds today's pings.
             tables["migration_live"] = [dict(tables["migration_stable"][0], submission_timestamp=AS_OF + dt.timedelta(hours=2))]
         folder = os.path.join(scratch, "random", uuid.uuid4().hex)
+        os.makedirs(folder)
         for table, rows in tables.items():
-            spark.createDataFrame(rows, schemas[table.split("_")[0]]).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+            arrow_schema = to_arrow_schema(schemas[table.split("_")[0]])
+            pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), f"{folder}/{table}.parquet")
         actual = [tuple(r) for r in job(spark, folder).collect()]
         same_rows(actual, duckdb_rows(folder, sql))
 
