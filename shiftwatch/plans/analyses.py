@@ -89,7 +89,11 @@ def component_attempts_rows(
 def component_attempt_numbers(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
     """Each client's attempts of each component numbered in time order, with retries marked."""
     rows = component_attempts_rows(pings, spec)
-    numbered = attempt_numbers(rows, ("client_id", "migration_type"), ("submission_timestamp", "migration_version"))
+    # Ties on (timestamp, version) may take their numbers in any order; ordering them by
+    # the flag as well (NULL first) makes reruns give the same numbers.
+    numbered = attempt_numbers(
+        rows, ("client_id", "migration_type"), ("submission_timestamp", "migration_version", "any_failures")
+    )
     return numbered.select(
         "date",
         "submission_timestamp",

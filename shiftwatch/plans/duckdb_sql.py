@@ -296,7 +296,7 @@ COMPONENT_ATTEMPT_NUMBERS = _with(
 )""",
 ) + """SELECT date, ts AS submission_timestamp, client_id, migration_type, migration_version, any_failures,
   row_number() OVER w AS attempt_number, row_number() OVER w > 1 AS is_retry
-FROM att WINDOW w AS (PARTITION BY client_id, migration_type ORDER BY ts, migration_version)"""
+FROM att WINDOW w AS (PARTITION BY client_id, migration_type ORDER BY ts, migration_version, any_failures NULLS FIRST)"""
 
 CLIENT_TOTAL_DURATIONS = _with(_PARAMS, _MIG) + f"""SELECT client_info.client_id AS client_id, CAST(min(ts) AS DATE) AS first_date,
   CAST(sum({_ping_total()}) AS BIGINT) AS total_duration, count(*) AS pings

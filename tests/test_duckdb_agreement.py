@@ -50,6 +50,7 @@ CASES = {
     "build_adoption": (jobs.build_adoption, q.BUILD_ADOPTION),
     "chatty_clients": (jobs.chatty_clients, q.CHATTY_CLIENTS),
     "ping_quality_audit": (jobs.ping_quality_audit, q.PING_QUALITY_AUDIT),
+    "component_attempt_numbers": (jobs.component_attempt_numbers, q.COMPONENT_ATTEMPT_NUMBERS),
     "version_failure_trend": (jobs.version_failure_trend, q.VERSION_FAILURE_TREND),
     "recovery_latency": (jobs.recovery_latency, q.RECOVERY_LATENCY),
 }

@@ -104,6 +104,7 @@ CASES = {
     "recovery_latency": (jobs.recovery_latency, q.RECOVERY_LATENCY),
     "chatty_clients": (jobs.chatty_clients, q.CHATTY_CLIENTS),
     "top_failure_reasons": (jobs.top_failure_reasons, q.TOP_FAILURE_REASONS),
+    "component_attempt_numbers": (jobs.component_attempt_numbers, q.COMPONENT_ATTEMPT_NUMBERS),
 }
 
 
