@@ -51,13 +51,13 @@ def fingerprint(text: Column | str, words: int = SHINGLE_WORDS) -> Column:
 
 def spanning_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join all values reachable from each other in steps of at most `max_bits` bits: one for each value at most."""
-    links, rest = [], values
+    links, rest = [], values.view("uint64")  # bits of negative numbers would be counted wrongly
     while len(rest) > 1:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             value = reached.pop()
             near = np.bitwise_count(rest ^ value) <= max_bits
-            links += [(int(value), int(x)) for x in rest[near]]
+            links += [(int(value.view("int64")), int(x)) for x in rest[near].view("int64")]
             reached += list(rest[near])
             rest = rest[~near]
     return links
@@ -93,10 +93,10 @@ def link_entries(entries: DataFrame, keys: list[str], max_bits: int, block: int
                     crowded = key
                     spilled.append(members)
                 else:
-                    links += spanning_links(members[:, -1], max_bits)
+                    links += spanning_links(members[:, -1].copy(), max_bits)
             yield output(links, spilled)
         if held is not None:
-            yield output(spanning_links(held[:, -1], max_bits), [])
+            yield output(spanning_links(held[:, -1].copy(), max_bits), [])
 
     def output(links: list[tuple[int, int]], spilled: list[np.ndarray]) -> pa.RecordBatch:
         left = np.concatenate([np.empty((0, len(keys) + 1), dtype="int64"), *spilled])
