@@ -146,15 +146,17 @@ def earlier_neighbours(lines: DataFrame) -> DataFrame:
     variant. Each variant passes on only its earliest place, so no pairs within a group arise.
     """
     listed = lines.select("line", "first", F.inline(line_variants("words")))
-    earliest = listed.groupBy("hash", "gap").agg(F.min("first").alias("earliest"))
+    earliest = listed.groupBy("hash", "gap").agg(F.min("first").alias("earliest"), F.count("*").alias("lines"))
     whole = F.min(F.when(F.col("gap") == -1, F.col("earliest"))).alias("whole")
     part = F.min(F.when(F.col("gap") >= 0, F.col("earliest"))).alias("part")
     across = earliest.groupBy("hash").agg(whole, part)
-    best = F.least("earliest", F.when(F.col("gap") == -1, F.col("part")).otherwise(F.col("whole"))).alias("neighbour")
-    offered = earliest.join(across, "hash").select("hash", "gap", best)
-    found = listed.join(offered, ["hash", "gap"]).filter("neighbour < first").groupBy("line").agg(F.min("neighbour").alias("neighbour"))
+    other = F.when(F.col("gap") == -1, F.col("part")).otherwise(F.col("whole"))
+    # Most variants belong to one line alone and have nothing to offer.
+    offered = earliest.join(across, "hash").filter((F.col("lines") > 1) | other.isNotNull())
+    offered = offered.select("hash", "gap", F.least("earliest", other).alias("neighbour"))
+    found = listed.select("line", "hash", "gap").join(offered, ["hash", "gap"]).groupBy("line").agg(F.min("neighbour").alias("neighbour"))
     others = lines.select(F.col("first").alias("neighbour"), F.col("words").alias("other"))
-    pairs = found.join(lines, "line").join(others, "neighbour")
+    pairs = found.join(lines, "line").filter("neighbour < first").join(others, "neighbour")
     return pairs.filter(one_word_apart("words", "other")).select("line", "neighbour").distinct()
 
 
