@@ -9,26 +9,20 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions import code_to_string
 
-# A catalog is broadcast only below this many rows; above it the join is left to Spark.
-MAX_BROADCAST_CATALOG_ROWS = 10_000
-
 
 def decode_reasons(
     counts: DataFrame,
     catalog: DataFrame,
     column: str,
     label: str,
-    catalog_size: int,
 ) -> DataFrame:
     """Replace an integer code by its catalog label, keeping unknown codes as decimal text.
 
-    Runs after aggregation, on counts rather than pings. The catalog is a literal list
-    whose length the caller states, so it is broadcast only when that size is known to
-    be small; a larger catalog is joined however Spark chooses.
+    Runs after aggregation, on counts rather than pings. Spark knows the literal
+    catalog's size and chooses the join by it.
     """
-    side = F.broadcast(catalog) if catalog_size <= MAX_BROADCAST_CATALOG_ROWS else catalog
-    joined = counts.join(side, counts[column] == side["code"], "left")
-    decoded = F.coalesce(side[label], code_to_string(counts[column]))
+    joined = counts.join(catalog, counts[column] == catalog["code"], "left")
+    decoded = F.coalesce(catalog[label], code_to_string(counts[column]))
     return joined.select(
         *[decoded.alias(label) if c == column else counts[c] for c in counts.columns]
     )

@@ -357,7 +357,7 @@ def failure_reason_totals(
         F.count(F.lit(1)).alias("count")
     )
     catalog = reason_catalog(pings.sparkSession, spec.failure_reasons, "failure_reason")
-    return decode_reasons(counts, catalog, "code", "failure_reason", len(spec.failure_reasons))
+    return decode_reasons(counts, catalog, "code", "failure_reason")
 
 
 def top_failure_reasons(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, k: int = 5) -> DataFrame:

@@ -3,18 +3,16 @@
 Distinct counts use the DataSketches HyperLogLog aggregate (`hll_sketch_agg`), which
 stays a short list for small groups and grows to a fixed register array for large
 ones, and quantiles the Greenwald-Khanna sketch of `percentile_approx`. Both merge
-partial sketches map-side, so no (key, client) pair is shuffled. Frequent failure reasons come from a Misra-Gries
-summary kept per task, whose error is at most N / (k + 1) after merging.
+partial sketches map-side, so no (key, client) pair is shuffled. Frequent failure reasons come from the
+frequent-items sketch of `approx_top_k`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shiftwatch.functions import reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import decode_reasons, segment_filter, unpivot_components
@@ -100,87 +98,25 @@ def approx_daily_clients_by_build(pings: DataFrame, lg_k: int = 14) -> DataFrame
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("migration_type", T.StringType()),
-        T.StructField("code", T.LongType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _misra_gries(k: int):
-    """Per-task Misra-Gries summaries of (component, code), one per component.
-
-    Each Arrow batch is counted with pandas, merged into the running summary, and the
-    summary is cut back to k counters by subtracting the (k+1)-th largest count. Memory
-    stays at one batch plus k counters per component. The task also emits its exact
-    number of rows per component.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, pd.Series] = {}
-        totals: dict[str, int] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            grouped = batch.groupby(["migration_type", "code"]).size()
-            for component, counts in grouped.groupby(level=0):
-                counts = counts.droplevel(0)
-                totals[component] = totals.get(component, 0) + int(counts.sum())
-                merged = counts if component not in counters else counters[component].add(counts, fill_value=0)
-                if len(merged) > k:
-                    cut = merged.nlargest(k + 1).iloc[-1]
-                    merged = merged - cut
-                    merged = merged[merged > 0]
-                counters[component] = merged
-        frames = []
-        for component, counts in counters.items():
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "migration_type": component,
-                        "code": counts.index.astype("int64"),
-                        "count": counts.values.astype("int64"),
-                        "is_total": False,
-                    }
-                )
-            )
-        for component, n in totals.items():
-            frames.append(pd.DataFrame({"migration_type": [component], "code": [0], "count": [n], "is_total": [True]}))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    return summarize
-
-
 def approx_top_failure_reasons(
     pings: DataFrame,
     spec: RolloutSpec = DEFAULT_SPEC,
     share: float = 0.05,
-    k: int = 199,
+    tracked: int = 10_000,
 ) -> DataFrame:
-    """Failure reasons holding at least `share` of their component's failure-reason pings.
+    """Failure reasons holding about `share` of their component's failure-reason pings.
 
-    One pass: each task keeps a Misra-Gries summary with k counters per component, the
-    summaries are summed per (component, code), and each estimate undercounts by at
-    most N / (k + 1) and never overcounts. A reason is kept when its estimate reaches
-    `share` minus that bound, so every reason at or above `share` is reported and none
-    whose true share is below `share` - N / (k + 1).
+    One aggregation keeps, per component, the exact number of pings and a sketch of the
+    most frequent codes in at most `tracked` counters. A reason is kept when its estimate
+    is within a tenth of reaching `share`, so that none at or above it is missed.
     """
+    least = share * 0.9
     rows = unpivot_components(pings, ["failure_reason"], spec=spec).where(F.col("failure_reason").isNotNull())
-    codes = rows.select("migration_type", F.col("failure_reason").alias("code"))
-    summaries = codes.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("migration_type", "code", "is_total").agg(F.sum("count").alias("count"))
-    totals = merged.where(F.col("is_total")).select("migration_type", F.col("count").alias("n"))
-    candidates = merged.where(~F.col("is_total")).drop("is_total")
-    slack = 1.0 / (k + 1)
-    kept = candidates.join(totals, "migration_type").where(
-        F.col("count") >= (F.lit(share) - F.lit(slack)) * F.col("n")
-    )
+    top = F.expr(f"approx_top_k(failure_reason, {math.ceil(1 / least)}, {tracked})")
+    found = rows.groupBy("migration_type").agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    kept = found.select("migration_type", "n", F.inline("top").alias("code", "count")).where(F.col("count") >= F.lit(least) * F.col("n"))
     catalog = reason_catalog(pings.sparkSession, spec.failure_reasons, "failure_reason")
-    decoded = decode_reasons(kept.select("migration_type", "code", "count"), catalog, "code", "failure_reason", len(spec.failure_reasons))
+    decoded = decode_reasons(kept.select("migration_type", "code", "count"), catalog, "code", "failure_reason")
     return decoded.select("migration_type", "failure_reason", F.col("count").cast("bigint").alias("approx_count"))
 
 

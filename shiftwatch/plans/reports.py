@@ -182,7 +182,7 @@ def _reason_counts(
     counts = grouped_counts(cells, ["minute", "migration_type", "migration_version", "code"])
     spark = SparkSession.getActiveSession() or pings.sparkSession
     catalog = reason_catalog(spark, labels, label)
-    decoded = decode_reasons(counts, catalog, "code", label, len(labels))
+    decoded = decode_reasons(counts, catalog, "code", label)
     return decoded.select(
         utc_date("minute").alias("date"), "minute", "migration_type", "migration_version", label, "count"
     )

@@ -3,8 +3,8 @@
 Layout under a root folder, for a report `r`:
 
 - `<root>/r_stable/`: history, partitioned by `date` (and `migration_type` for the four
-  per-component reports). Days are replaced one partition directory at a time, so a
-  rerun of a day never duplicates rows and a day that became empty is cleared.
+  per-component reports). Partitions of a day are replaced once its rows are computed, so
+  a rerun never duplicates rows and a day that became empty is cleared.
 - `<root>/r_live/`: today only, no date partitions (per-component reports are
   partitioned by `migration_type`, so a run for one component replaces only its rows).
 - a temporary view `r`: stable rows before the run date plus live rows on it. It reads
@@ -19,6 +19,8 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -163,7 +165,7 @@ def refresh_live(
         for component in chosen:
             df = rdef.build(tables, today, today, today, LIVE, spec, [component], "window")
             written += _write_partition(df, path, {"migration_type": component}, [])
-    _refresh_views(tables.migration_stable.sparkSession, root, report)
+    refresh_views(tables.migration_stable.sparkSession, root, report, today)
     return written
 
 
@@ -212,7 +214,7 @@ def _replace_history(rdef: ReportDef, df: DataFrame, root: str, spec: RolloutSpe
         written = _write_table(df, path, cols, dynamic=True)
         for day, component in sorted(old - new):
             _clear_partition(spark, rdef, spec, path, {"date": day, "migration_type": component}, [])
-    _refresh_views(spark, root, rdef.name)
+    refresh_views(spark, root, rdef.name)
     return written
 
 
@@ -231,14 +233,12 @@ def restate_days(
 ) -> dict[dt.date, int]:
     """Replace the stable partitions of the given days, each computed as its own window.
 
-    One day is written straight over its partition folder, which also clears it when
-    the result is empty. Several days are computed in one pass over their pings with
-    per-day client units (equal to separate single-day runs): their partitions are
-    cleared first, then refilled by one dynamic-overwrite write. Other days are never
-    touched. Returns the rows written per day.
+    All days are computed in one pass with per-day client units, and one write replaces
+    the partitions that have rows. Only then are the listed partitions without rows
+    cleared, so a computation that fails leaves the old days as they were. Other days are
+    never touched. Returns the rows written per day.
     """
     rdef = _report(report)
-    today = as_date(as_of)
     day_list = sorted({as_date(d) for d in days})
     if not day_list:
         return {}
@@ -246,35 +246,21 @@ def restate_days(
     cols = rdef.partition_columns(STABLE)
     chosen = _selected(rdef, spec, components)
     spark = tables.migration_stable.sparkSession
-    if len(day_list) == 1:
-        (day,) = day_list
-        if chosen is None:
-            df = rdef.build(tables, today, day, day, STABLE, spec, None, "window")
-            counts = {day: _write_partition(df, path, {"date": day}, cols[1:])}
-        else:
-            total = 0
-            for component in chosen:
-                df = rdef.build(tables, today, day, day, STABLE, spec, [component], "window")
-                total += _write_partition(df, path, {"date": day, "migration_type": component}, [])
-            counts = {day: total}
-    else:
-        for day in day_list:
-            if chosen is None:
-                _clear_partition(spark, rdef, spec, path, {"date": day}, cols[1:])
-            else:
-                for component in chosen:
-                    _clear_partition(spark, rdef, spec, path, {"date": day, "migration_type": component}, [])
-        df = rdef.build(tables, today, day_list[0], day_list[-1], STABLE, spec, chosen, "day")
-        if (day_list[-1] - day_list[0]).days + 1 != len(day_list):
-            df = df.where(F.col("date").isin(day_list))
-        per_day = {f"d{i}": F.count_if(F.col("date") == F.lit(day)) for i, day in enumerate(day_list)}
-        data, observation = _counted(_clustered(df, cols), per_day)
-        writer = data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*cols).parquet(path)
-        got = observation.get
-        counts = {day: got[f"d{i}"] for i, day in enumerate(day_list)}
-    _refresh_views(spark, root, report)
-    return counts
+    df = rdef.build(tables, as_date(as_of), day_list[0], day_list[-1], STABLE, spec, chosen, "day")
+    df = df.where(F.col("date").isin(day_list))
+    parts = [{"date": day} for day in day_list]
+    if len(cols) > 1:
+        parts = [part | {"migration_type": c} for part in parts for c in chosen or spec.components]
+    same = [reduce(and_, [F.col(name) == F.lit(value) for name, value in part.items()]) for part in parts]
+    data, observation = _counted(_clustered(df, cols), {f"p{i}": F.count_if(cond) for i, cond in enumerate(same)})
+    writer = data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*cols).parquet(path)
+    written = [observation.get[f"p{i}"] for i in range(len(parts))]
+    for part, rows in zip(parts, written):
+        if not rows:
+            _clear_partition(spark, rdef, spec, path, part, [])
+    refresh_views(spark, root, report)
+    return {day: sum(n for part, n in zip(parts, written) if part["date"] == day) for day in day_list}
 
 
 def append_day(
@@ -295,10 +281,16 @@ def append_day(
 _VIEWS: dict[str, tuple] = {}
 
 
-def _refresh_views(spark: SparkSession, root: str, report: str) -> None:
-    for name, (v_root, v_report, as_of, spec, component) in list(_VIEWS.items()):
-        if v_root == root and v_report == report and spark.catalog.tableExists(name):
-            serving_view(spark, root, report, as_of, name, spec, component)
+def refresh_views(spark: SparkSession, root: str, report: str, as_of: DateLike | None = None) -> None:
+    """Rebuild the views of a report, component views included, after its tables were written.
+
+    Each view is rebuilt in the session that registered it, also when a stream's own
+    session wrote the table. With `as_of`, views of an earlier day move on to it.
+    """
+    for name, (session, v_root, v_report, day, spec, component) in list(_VIEWS.items()):
+        if v_root == root and v_report == report and session.catalog.tableExists(name):
+            moved = day if as_of is None else max(day, as_date(as_of))
+            serving_view(session, root, report, moved, name, spec, component)
 
 
 def serving_view(
@@ -327,7 +319,7 @@ def serving_view(
         served = served.where(F.col("migration_type") == F.lit(component))
     name = view_name or (report if component is None else f"{report}_{component}")
     served.createOrReplaceTempView(name)
-    _VIEWS[name] = (root, report, today, spec, component)
+    _VIEWS[name] = (spark, root, report, today, spec, component)
     return served
 
 

@@ -128,8 +128,9 @@ def tiered_source(live: DataFrame, stable: DataFrame, tier: str) -> DataFrame:
 def resolve_as_of(spark: SparkSession, tables: PingTables, as_of: DateLike | None = None) -> dt.date:
     """The run date: explicit, else the session's `shiftwatch.as_of`, else read from the live tier.
 
-    The live migration tier holds yesterday and today, plus a few pings stamped just
-    after midnight by fast clocks. Its newest ping, less one hour, falls on today.
+    The live migration tier holds yesterday and today, plus pings stamped up to ten
+    minutes after midnight by fast clocks. Its newest ping, less a quarter of an hour,
+    falls on today from a quarter past midnight on; runs before that must pass `as_of`.
     """
     if as_of is not None:
         return as_date(as_of)
@@ -137,7 +138,7 @@ def resolve_as_of(spark: SparkSession, tables: PingTables, as_of: DateLike | Non
     if configured:
         return as_date(configured)
     newest = tables.migration_live.agg(
-        F.to_date(F.max("submission_timestamp") - F.expr("INTERVAL 1 HOUR")).alias("d")
+        F.to_date(F.max("submission_timestamp") - F.expr("INTERVAL 15 MINUTES")).alias("d")
     ).first()
     if newest is None or newest["d"] is None:
         raise ValueError("cannot infer the run date from an empty live tier; pass as_of")

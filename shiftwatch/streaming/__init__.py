@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftwatch.functions import DateLike, as_date, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import decode_reasons, histogram, metric_present, segment_filter, unpivot_components
 from shiftwatch.plans.registry import REPORTS
-from shiftwatch.serving import LIVE, refresh_live, table_path
+from shiftwatch.serving import LIVE, refresh_live, refresh_views, table_path
 from shiftwatch.sources import PingTables, date_window, union_pings
 from shiftwatch.sources.schemas import baseline_schema, core_schema, migration_schema
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
@@ -97,7 +97,7 @@ def reason_code_counts(pings: DataFrame, code_field: str, spec: RolloutSpec, com
 def finish_reason_counts(counts: DataFrame, label: str, labels: tuple[str, ...]) -> DataFrame:
     """Decode raw-code counts and order the report's columns."""
     catalog = reason_catalog(counts.sparkSession, labels, label)
-    decoded = decode_reasons(counts, catalog, "code", label, len(labels))
+    decoded = decode_reasons(counts, catalog, "code", label)
     return decoded.select(utc_date("minute").alias("date"), "minute", "migration_type", "migration_version", label, "count")
 
 
@@ -151,8 +151,10 @@ def stream_tumbling_counts(
     parts = REPORTS[report].partition_columns(LIVE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch)
+        # A stream resumed from yesterday's checkpoint still holds yesterday's counts.
+        out = finish(batch).where(F.col("date") == F.lit(today))
         out.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        refresh_views(batch.sparkSession, root, report, today)
 
     return _start(counts, handle, checkpoint, trigger, "complete")
 
@@ -199,7 +201,7 @@ def stream_hourly_active_clients(
         batch.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
         landed = spark.read.schema("hour timestamp, side int, client_id string").parquet(base).select(
             "hour", "side", "client_id"
-        )
+        ).where(utc_date("hour") == F.lit(today))
         stable_new = union_pings(
             *[
                 date_window(stable, today, today).select(
@@ -226,5 +228,6 @@ def stream_hourly_active_clients(
             (F.col("migrated_client_count") + F.col("unmigrated_client_count")).alias("client_count"),
         )
         out.write.mode("overwrite").parquet(path)
+        refresh_views(spark, root, "hourly_active_clients", today)
 
     return _start(stream, handle, checkpoint, trigger, "append")

@@ -79,18 +79,25 @@ def test_frequent_failure_reasons_found_in_one_pass(spark, source):
         assert abs(estimate - exact[key]) <= 0.01 * totals[key[0]], key
 
 
+def test_frequent_reasons_need_one_scan_and_no_python(spark, source):
+    tables, today = jobs.open_tables(spark, source)
+    pings = tables.migration_stable
+    plan = approx.approx_top_failure_reasons(pings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "Pandas" not in plan
+
+
 def test_heavy_hitters_with_tiny_summaries_still_bound_the_error(spark, source):
-    """With 19 counters per component the undercount is at most 5% of N."""
+    """With 32 counters per component estimates are within 5% of N."""
     tables, today = jobs.open_tables(spark, source)
     pings = jobs.migration_pings(tables, today)
     exact = {(r[0], r[1]): r[2] for r in analyses.failure_reason_totals(pings).collect()}
     totals = {}
     for (component, _), n in exact.items():
         totals[component] = totals.get(component, 0) + n
-    found = {(r[0], r[1]): r[2] for r in approx.approx_top_failure_reasons(pings, share=0.2, k=19).collect()}
+    found = {(r[0], r[1]): r[2] for r in approx.approx_top_failure_reasons(pings, share=0.2, tracked=32).collect()}
     for key, n in exact.items():
         if n / totals[key[0]] >= 0.2:
-            assert key in found and n - 0.05 * totals[key[0]] <= found[key] <= n
+            assert key in found and abs(found[key] - n) <= 0.05 * totals[key[0]]
 
 
 def test_daily_counts_from_merged_hourly_sketches(spark, source):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir, same_rows
 from shiftwatch import jobs, serving
 from shiftwatch.plans.registry import REPORTS
+from shiftwatch.sources import resolve_as_of
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +131,34 @@ def test_component_views_add_up_to_the_report(spark):
     assert chosen and {r[2] for r in chosen} == {"fxa"}
     union = [r for c in jobs.DEFAULT_SPEC.components for r in rows(spark.table(f"failure_reasons_{c}"))]
     same_rows(union, rows(spark.table("failure_reasons")))
+
+
+def test_every_view_moves_on_at_a_rollover(spark, opened, root):
+    tables, today = opened
+    before = today - dt.timedelta(days=1)
+    serving.materialize(tables, root, before, "component_attempts", parallelism=1)
+    serving.serving_view(spark, root, "component_attempts", before, "settings_attempts", component="settings")
+    serving.day_rollover(tables, root, today, ["component_attempts"], parallelism=1)
+    whole = spark.table("component_attempts").where("migration_type = 'settings'")
+    served = spark.table("settings_attempts")
+    assert served.agg(F.max("date")).first()[0] == today
+    same_rows(rows(served), rows(whole))
+
+
+@pytest.mark.parametrize("days", [1, 2])
+def test_a_failed_restatement_leaves_the_old_days(spark, opened, root, days, monkeypatch):
+    tables, today = opened
+    chosen = [today - dt.timedelta(days=i + 1) for i in range(days)]
+    serving.restate_days("client_outcomes", tables, root, today, chosen)
+    before = stable_rows(spark, root, "client_outcomes")
+    broken = tables.migration_stable.withColumn("document_id", F.raise_error(F.lit("lost"))).where("document_id is not null")
+    with pytest.raises(Exception, match="lost"):
+        serving.restate_days("client_outcomes", dataclasses.replace(tables, migration_stable=broken), root, today, chosen)
+    assert before and stable_rows(spark, root, "client_outcomes") == before
+
+
+def test_the_run_date_half_an_hour_after_midnight(spark, opened):
+    tables, today = opened
+    half_past = F.lit(today).cast("timestamp") + F.expr("INTERVAL 30 MINUTES")
+    newest = tables.migration_live.limit(1).withColumn("submission_timestamp", half_past)
+    assert resolve_as_of(spark, dataclasses.replace(tables, migration_live=newest)) == today

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -109,3 +110,28 @@ def test_hourly_clients_from_three_streams(spark, scratch, source):
     )
     batch = REPORTS["hourly_active_clients"].build(tables, today, today, today, "live")
     same_rows(rows(serving.read_table(spark, f"{work}/tables", "hourly_active_clients", serving.LIVE)), rows(batch))
+
+
+def test_a_stream_resumed_the_next_day_serves_that_day_alone(spark, scratch, source):
+    tables, today = jobs.open_tables(spark, source)
+    yesterday = today - dt.timedelta(days=1)
+    work = os.path.join(scratch, "stream", uuid.uuid4().hex)
+    write = feed_writer(spark, source, "migration_live", f"{work}/feed")
+    days = iter([yesterday, today])
+    serving.refresh_live("failure_reasons", tables, f"{work}/tables", yesterday)
+    serving.backfill_stable("failure_reasons", tables, f"{work}/tables", yesterday)
+    serving.serving_view(spark, f"{work}/tables", "failure_reasons", yesterday, "streamed_reasons")
+    run_with_restart(
+        lambda: streaming.stream_tumbling_counts(
+            streaming.read_stream(spark, f"{work}/feed/*", "migration", max_files=1),
+            "failure_reasons",
+            f"{work}/tables",
+            f"{work}/checkpoint",
+            next(days),
+            trigger={"availableNow": True},
+        ),
+        [write],
+    )
+    live = rows(serving.read_table(spark, f"{work}/tables", "failure_reasons", serving.LIVE))
+    assert {r[0] for r in live} == {today}
+    same_rows(rows(spark.table("streamed_reasons").where(F.col("date") == F.lit(today))), live)
