@@ -1,74 +1,111 @@
-"""How usual the wording of each document is, by a stupid-backoff bigram model of all the others."""
+"""How usual the wording of each document is, by a stupid-backoff bigram model of all the others.
 
-from __future__ import annotations
+Documents are scored in blocks. A block asks for the counts of its distinct n-grams, split by ranges
+of their hashes; each range adds up what all blocks ask for and answers in the order of the question.
+So an n-gram travels once per block however many documents have it, and answers are bare counts.
+"""
 
-from collections import Counter
-from collections.abc import Iterator
+from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .common import WORD, freeze, table
+from .common import WORD, table
 
 BACKOFF = 0.4
-# Stands before a text's first word.
-START = 0
-CHUNK_ROWS = 500_000
-GRAMS = "doc long, previous long, word long, times int, own_previous int, own_word int"
-GRAM_SCHEMA = pa.schema([("doc", pa.int64()), ("previous", pa.int64()), ("word", pa.int64()), *((n, pa.int32()) for n in ("times", "own_previous", "own_word"))])
+# Bytes of text that are scored together.
+BLOCK_BYTES = 16 << 20
+# Stand for the n-gram without words, which occurs once per word, and for the start of a text.
+ANY, START = np.uint64(0), np.uint64(1)
 
 
-def explode_bigrams(docs: DataFrame) -> DataFrame:
-    """The distinct bigrams of every whole text (doc, text), with the document's own counts of the pair and both words."""
+class Block:
+    """The n-grams of some whole texts: `keys` (ascending hashes), `times`, and where each word's own are."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, texts: pa.ChunkedArray) -> None:
         known: dict[str, int] = {}
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-                words = WORD.findall(text.as_py() or "")
-                if len(known) > 500_000:
-                    known.clear()
-                known.update((w, xxh64_intdigest(w) - (1 << 63)) for w in set(words).difference(known))
-                hashes = [START, *map(known.__getitem__, words)]
-                single, context = Counter(hashes[1:]), Counter(hashes[:-1])
-                rows += ((doc, a, b, n, context[a], single[b]) for (a, b), n in Counter(zip(hashes, hashes[1:])).items())
-                if len(rows) > CHUNK_ROWS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), GRAM_SCHEMA.types)], schema=GRAM_SCHEMA)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), GRAM_SCHEMA.types)], schema=GRAM_SCHEMA)
-
-    return docs.select("doc", "text").mapInArrow(split, GRAMS)
-
-
-def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
-    """doc_id, n_words and log_score, the mean natural logarithm of the words' backoff scores.
-
-    Counts come from all documents but the scored one. A word scores the share of the previous word's
-    occurrences that it follows, or, where no other document has the pair, `backoff` times its own share
-    of all words; a word that no other document has counts as half an occurrence. Null and empty texts
-    have no words and a null score. Rows that repeat a doc_id are scored as one document.
+        found = []
+        for text in texts:
+            words = WORD.findall(text.as_py() or "")
+            known.update((w, xxh64_intdigest(w)) for w in set(words).difference(known))
+            found.append(np.fromiter(map(known.__getitem__, words), "uint64", len(words)))
+        self.sizes = np.array([len(words) for words in found], dtype="int64")
+        self.text = np.repeat(np.arange(len(found)), self.sizes)
+        word = np.concatenate([np.empty(0, dtype="uint64"), *found])
+        first = np.diff(self.text, prepend=-1) > 0
+        before = np.where(first, START, np.roll(word, 1))
+        pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
+        pair ^= pair >> np.uint64(32)
+        starts = np.full(first.sum(), START)
+        keys, places, times = np.unique(np.concatenate([word, pair, starts]), return_inverse=True, return_counts=True)
+        self.keys, self.times = np.concatenate([[ANY], keys]), np.concatenate([[len(word)], times])
+        self.word, self.pair = places[: len(word)] + 1, places[len(word) : 2 * len(word)] + 1
+        self.first = first
+        self.before = np.where(first, places[-1] + 1 if len(places) else 0, np.roll(self.word, 1))
+
+    def own(self, places: np.ndarray) -> np.ndarray:
+        """For the n-gram of each word, how often the word's own text has it."""
+        _, at, times = np.unique(self.text * len(self.keys) + places, return_inverse=True, return_counts=True)
+        return times[at]
+
+    def scores(self, totals: np.ndarray, backoff: float) -> np.ndarray:
+        """Mean log score of each text, given the corpus count of each of `keys`; NaN for texts without words."""
+        own_word = self.own(self.word)
+        others = totals[self.pair] - self.own(self.pair)
+        context = totals[self.before] - np.where(self.first, 1, np.roll(own_word, 1))
+        unseen = backoff * np.maximum(totals[self.word] - own_word, 0.5) / totals[0]
+        logs = np.log(np.where(others > 0, others / np.maximum(context, 1), unseen))
+        sums = np.bincount(self.text, logs, len(self.sizes))
+        return np.where(self.sizes > 0, sums / np.maximum(self.sizes, 1), np.nan)
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """`values` cut into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values.view("int64")))
+
+
+def add_up(asked: pa.Table) -> pa.Table:
+    """Answers to all blocks' questions about one range of hashes: the n-grams' total counts, in the order asked."""
+    keys = np.concatenate([k.values.to_numpy() for k in asked["keys"]])
+    times = np.concatenate([t.values.to_numpy() for t in asked["times"]])
+    _, places = np.unique(keys, return_inverse=True)
+    totals = np.bincount(places, times).astype("int64")[places]
+    answers = lists(totals, np.array([len(k) for k in asked["keys"]]))
+    return pa.table({"block": asked["block"], "range": asked["range"], "totals": answers})
+
+
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """doc_id, n_words and log_score, the mean natural logarithm of the words' backoff scores, for each row.
+
+    Counts of n-grams come from all documents but the scored one. A word scores the share of the previous
+    word's occurrences that it follows, or, where no other document has the pair, `backoff` times its own
+    share of all words; a word that no other document has counts as half an occurrence. Null and empty
+    texts have no words and a null score. Rows that repeat a doc_id are scored each for itself.
     """
-    grams = explode_bigrams(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"))
-    pairs = freeze(grams.groupBy("previous", "word").agg(F.sum("times").alias("pair")))
-    words = pairs.groupBy("word").agg(F.sum("pair").alias("single"))
-    contexts = pairs.groupBy("previous").agg(F.sum("pair").alias("context"))
-    total = pairs.agg(F.coalesce(F.sum("pair"), F.lit(0))).first()[0]
-    counts = pairs.join(words, "word").join(contexts, "previous")
-    others = F.col("pair") - F.col("times")
-    seen = others / (F.col("context") - F.col("own_previous"))
-    unseen = F.lit(backoff) * F.greatest(F.col("single") - F.col("own_word"), F.lit(0.5)) / F.lit(float(max(total, 1)))
-    scored = grams.join(counts, ["previous", "word"]).select(
-        "doc", "times", (F.col("times") * F.log(F.when(others > 0, seen).otherwise(unseen))).alias("logs")
-    )
-    sums = scored.groupBy("doc").agg(F.sum("times").alias("n_words"), F.sum("logs").alias("logs"))
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    return ids.join(sums, ids["doc_id"].eqNullSafe(sums["doc"]), "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("logs") / F.col("n_words")).alias("log_score")
-    )
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = size // block_bytes + 1
+    width = (1 << 64) // blocks + 1
+
+    def ask(texts: pa.Table) -> pa.Table:
+        block = Block(texts["text"])
+        ranges, sizes = np.unique(block.keys // np.uint64(width) if blocks > 1 else np.zeros(len(block.keys), "int64"), return_counts=True)
+        number = pa.array(np.full(len(ranges), texts["block"][0].as_py()))
+        return pa.table({"block": number, "range": ranges.astype("int64"), "keys": lists(block.keys, sizes), "times": lists(block.times, sizes)})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(texts["text"])
+        totals = np.concatenate([t.values.to_numpy() for t in answers.sort_by("range")["totals"]])
+        scores = pa.array(block.scores(totals, backoff), from_pandas=True)
+        return pa.table({"doc_id": texts["doc_id"], "n_words": block.sizes, "log_score": scores})
+
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), doc_id, "text").groupBy("block")
+    asked = texts.applyInArrow(ask, "block long, range long, keys array<long>, times array<long>")
+    answers = asked.groupBy("range").applyInArrow(add_up, "block long, range long, totals array<long>")
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, log_score double")
 
 
 def wording_scores(spark: SparkSession, folder: str) -> DataFrame:

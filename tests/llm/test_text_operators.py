@@ -6,7 +6,9 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -189,3 +191,25 @@ def test_backoff_scores(spark):
     assert found[1][0] == 2
     assert found[1][1] == pytest.approx((math.log(2 / 3) + math.log(2 / 3)) / 2)
     assert found[2][1] == pytest.approx((math.log(2 / 3) + math.log(0.4 * 0.5 / 9)) / 2)
+
+
+def test_wording_scores_equal_a_direct_count(spark, odd_texts):
+    texts = [*odd_texts, "alpha1 beta2", "alpha1 beta2 alpha1"]
+    split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    words = sum((Counter(w) for w in split), Counter())
+    pairs = sum((Counter(zip([None, *w], w)) for w in split), Counter())
+    words[None] = sum(1 for w in split if w)
+    total = sum(map(len, split))
+    rows = ngram_scores.score_documents(documents(spark, texts), block_bytes=20_000).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        own = split[row["doc_id"]]
+        own_words, own_pairs, logs = Counter(own), Counter(zip([None, *own], own)), 0.0
+        own_words[None] = 1
+        for pair in zip([None, *own], own):
+            others = pairs[pair] - own_pairs[pair]
+            rare = 0.4 * max(words[pair[1]] - own_words[pair[1]], 0.5) / total
+            logs += math.log(others / (words[pair[0]] - own_words[pair[0]]) if others else rare)
+        assert row["n_words"] == len(own)
+        assert row["log_score"] == (pytest.approx(logs / len(own)) if own else None)
+    assert ngram_scores.score_documents(documents(spark, texts).limit(0)).count() == 0
