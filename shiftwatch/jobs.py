@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from shiftwatch import serving
 from shiftwatch.functions import DateLike, as_date, relative_dates
-from shiftwatch.plans import analyses, approx
+from shiftwatch.plans import analyses, approx, rollout_health
 from shiftwatch.plans.registry import REPORTS, new_app_pings
 from shiftwatch.session import ensure_utc, tables_root
-from shiftwatch.sources import PingTables, current_pings, load_tables, resolve_as_of, union_pings
+from shiftwatch.sources import PingTables, current_pings, load_tables, resolve_as_of, scan_pings, union_pings
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 
+LANDINGS_SCHEMA = "document_id string, source string, landed_at timestamp"
+
 
 def open_tables(
     spark: SparkSession, source_dir: str, as_of: DateLike | None = None, spec: RolloutSpec = DEFAULT_SPEC
@@ -287,20 +289,13 @@ def migration_progress_by_day(
 ) -> DataFrame:
     """Per day: new-app clients so far, old-app segment clients, and those already migrated.
 
-    Days run from `start` (default: the first day with any ping) to as_of.
+    Days run from `start` (default: the first day of the rollout) to as_of.
     """
     tables, today = open_tables(spark, source_dir, as_of)
+    start = as_date(start or DEFAULT_SPEC.first_day)
     new_app = current_new_app(tables, today, start)
     old_app = current_old_app(tables, today, start)
-    if start is None:
-        first = (
-            new_app.select("submission_timestamp")
-            .unionByName(old_app.select("submission_timestamp"))
-            .agg(F.to_date(F.min("submission_timestamp")).alias("d"))
-            .first()["d"]
-        )
-        start = first or today
-    return analyses.migration_progress_by_day(new_app, old_app, DEFAULT_SPEC.segment, as_date(start), today)
+    return analyses.migration_progress_by_day(new_app, old_app, DEFAULT_SPEC.segment, start, today)
 
 
 def clients_on_both_apps(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
@@ -373,6 +368,56 @@ def ping_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.ping_quality_audit({"stable": tables.migration_stable, "live": tables.migration_live})
 
 
+# --- Effects of the rollout -----------------------------------------------------------------
+
+
+def activity_pings(tables: PingTables, today: dt.date, start=None) -> DataFrame:
+    """New-app activity pings under the source-view rule."""
+    return current_pings(tables.baseline_live, tables.baseline_stable, today, start, today)
+
+
+def rollout_funnel(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """By last day on the old app: clients that reached the new app and that migrated fully."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    start = DEFAULT_SPEC.first_day
+    return rollout_health.rollout_funnel(
+        migration_pings(tables, today, start), activity_pings(tables, today, start), current_old_app(tables, today, start)
+    )
+
+
+def retention_after_migration(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per first migration day and outcome: the share of clients active on each later day."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    start = DEFAULT_SPEC.first_day
+    return rollout_health.retention_after_migration(
+        migration_pings(tables, today, start), activity_pings(tables, today, start), today
+    )
+
+
+def failure_reason_surges(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per day, component and failure reason: clients affected, against the week before."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return rollout_health.failure_reason_surges(migration_pings(tables, today, DEFAULT_SPEC.first_day))
+
+
+def failing_component_pairs(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """For each pair of components: clients that failed both, and how far that exceeds chance."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return rollout_health.failing_component_pairs(migration_pings(tables, today, DEFAULT_SPEC.first_day))
+
+
+def late_ping_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ping table and day: how long pings took to land and how many missed the daily append.
+
+    Reads the log of landings, `ping_landings`, beside the ping tables.
+    """
+    ensure_utc(spark)
+    tables = load_tables(spark, source_dir)
+    landings = scan_pings(spark, f"{source_dir.rstrip('/')}/ping_landings.parquet", LANDINGS_SCHEMA)
+    logged = {name: getattr(tables, name) for name in ("migration_live", "baseline_live", "core_live", "migration_stable")}
+    return rollout_health.late_ping_lag(logged, landings)
+
+
 # --- Estimates ------------------------------------------------------------------------------
 
 

@@ -488,3 +488,86 @@ RECOVERY_LATENCY = _with(
 ) + """SELECT migration_type, (epoch_us(first_pass) - epoch_us(first_failure)) // 3600000000 AS latency_hours,
   count(*) AS clients
 FROM recovered GROUP BY ALL"""
+
+
+_ROLLOUT = f"date >= DATE '{_SPEC.first_day}'"
+_PINGS = f"""WITH {_PARAMS},
+{_current('m', 'migration_live', 'migration_stable')},
+{_current('b', 'baseline_live', 'baseline_stable')},
+{_current('c', 'core_live', 'core_stable')},
+mig AS (SELECT date, client_info.client_id AS client, metrics FROM m WHERE {_ROLLOUT} AND client_info.client_id IS NOT NULL),
+act AS (SELECT DISTINCT date, client_info.client_id AS client FROM b WHERE {_ROLLOUT} AND client_info.client_id IS NOT NULL)"""
+
+
+def _any_failed(c: str) -> str:
+    return f"coalesce(bool_or(metrics.boolean.{_SPEC.flag_field(c)}), false)"
+
+
+ROLLOUT_FUNNEL = f"""{_PINGS},
+old AS (
+  SELECT client_id AS client, max(date) AS last_old_date FROM c
+  WHERE {_ROLLOUT} AND client_id IS NOT NULL AND normalized_app_name = '{_SPEC.segment.app_name}'
+    AND normalized_os = '{_SPEC.segment.os}' AND metadata.uri.app_update_channel = '{_SPEC.segment.channel}'
+  GROUP BY 1
+),
+status AS (SELECT client, {' OR '.join(_any_failed(c) for c in _C)} AS failed FROM mig GROUP BY 1)
+SELECT last_old_date, count(*),
+  count(*) FILTER (failed IS NOT NULL OR client IN (SELECT client FROM act)),
+  count(failed), count(*) FILTER (NOT failed),
+  count(*) FILTER (failed IS NULL AND client NOT IN (SELECT client FROM act))
+FROM old LEFT JOIN status USING (client) GROUP BY 1"""
+
+RETENTION_AFTER_MIGRATION = f"""{_PINGS},
+firsts AS (SELECT client, min(date) AS cohort_date FROM mig GROUP BY 1),
+cohorts AS (
+  SELECT client, cohort_date, {' + '.join(f'CAST({_any_failed(c)} AS INT)' for c in _C)} AS failed
+  FROM mig JOIN firsts USING (client) WHERE date = cohort_date GROUP BY ALL
+),
+named AS (SELECT *, CASE failed WHEN 0 THEN 'success' WHEN {len(_C)} THEN 'failure' ELSE 'partial' END AS outcome FROM cohorts),
+days AS (SELECT named.*, unnest(range(0, datediff('day', cohort_date, as_of) + 1)) AS day_number FROM named, params)
+SELECT cohort_date, outcome, day_number, count(*), count(act.client), count(act.client) / count(*)
+FROM days LEFT JOIN act ON act.client = days.client AND act.date = cohort_date + CAST(day_number AS INT)
+GROUP BY 1, 2, 3"""
+
+FAILURE_REASON_SURGES = f"""{_PINGS},
+reasons AS ({' UNION ALL '.join(f"SELECT date, client, '{c}' AS kind, metrics.counter.{_SPEC.failure_field(c)} AS code FROM mig" for c in _C)}),
+counts AS (
+  SELECT date, kind, CASE WHEN code BETWEEN 1 AND {len(_SPEC.failure_reasons)} THEN {list(_SPEC.failure_reasons)}[code] ELSE CAST(code AS VARCHAR) END AS reason,
+    count(DISTINCT client) AS clients
+  FROM reasons WHERE code IS NOT NULL GROUP BY 1, 2, 3
+),
+totals AS (SELECT date, count(DISTINCT client) AS clients FROM mig GROUP BY 1),
+shares AS (
+  SELECT c.*, c.clients / t.clients AS share,
+    coalesce((SELECT sum(p.clients) FROM counts p WHERE p.kind = c.kind AND p.reason = c.reason AND p.date BETWEEN c.date - 7 AND c.date - 1), 0)
+      / (SELECT sum(p.clients) FROM totals p WHERE p.date BETWEEN c.date - 7 AND c.date - 1) AS previous,
+    NOT EXISTS (SELECT 1 FROM counts p WHERE p.kind = c.kind AND p.reason = c.reason AND p.date < c.date) AS is_new
+  FROM counts c JOIN totals t USING (date)
+)
+SELECT date, kind, reason, clients, share, previous, share / nullif(previous, 0), is_new FROM shares"""
+
+FAILING_COMPONENT_PAIRS = f"""{_PINGS},
+flags AS ({' UNION ALL '.join(f"SELECT client, '{c}' AS kind, bool_or(metrics.boolean.{_SPEC.flag_field(c)}) AS failed FROM mig GROUP BY 1" for c in _C)}),
+kinds AS (SELECT unnest({list(_C)}) AS kind),
+pairs AS (SELECT a.kind AS a, b.kind AS b FROM kinds a, kinds b WHERE a.kind < b.kind),
+joined AS (
+  SELECT a.kind AS a, b.kind AS b, a.failed AS fa, b.failed AS fb FROM flags a JOIN flags b USING (client)
+  WHERE a.kind < b.kind AND a.failed IS NOT NULL AND b.failed IS NOT NULL
+)
+SELECT a, b, count(fa), count(*) FILTER (fa), count(*) FILTER (fb), count(*) FILTER (fa AND fb),
+  count(*) FILTER (fa AND fb) * count(fa) / nullif(count(*) FILTER (fa) * count(*) FILTER (fb), 0)
+FROM pairs LEFT JOIN joined USING (a, b) GROUP BY 1, 2"""
+
+_LOGGED = ("migration_live", "baseline_live", "core_live", "migration_stable")
+LATE_PING_LAG = f"""WITH pings AS (
+  {' UNION ALL '.join(f"SELECT '{t}' AS source, document_id, min({_utc()}) AS submitted FROM {t} GROUP BY 2" for t in _LOGGED)}
+),
+landed AS (SELECT source, document_id, min({_utc('landed_at')}) AS landed FROM ping_landings GROUP BY 1, 2),
+lags AS (
+  SELECT source, CAST(submitted AS DATE) AS date, landed, epoch_us(landed) - epoch_us(submitted) AS lag
+  FROM pings LEFT JOIN landed USING (source, document_id)
+),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY source, date, lag IS NULL ORDER BY lag) AS part FROM lags)
+SELECT source, date, count(*), count(lag), min(lag) FILTER (part >= 0.5), min(lag) FILTER (part >= 0.9), min(lag) FILTER (part >= 0.99),
+  max(lag), count(*) FILTER (landed >= date + INTERVAL 1 DAY + INTERVAL 320 MINUTE), max(datediff('day', date, CAST(landed AS DATE)))
+FROM ranked GROUP BY 1, 2"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import null_default, reason_catalog, time_bucket, utc_date
@@ -101,7 +101,7 @@ def component_attempts(
     numbering each client's attempts with a window (one task per client, and one client
     sends a tenth of all pings), this counts first attempts: retries = attempts - first
     attempts. A client's first attempt is the minimum of (timestamp, version), found
-    with a partial aggregate that combines the client's rows on the map side. Ties on
+    from its first attempt of each version, which is combined on the map side. Ties on
     both fall in the same output row, so which of them is "first" does not matter.
 
     The plan reads the attempt rows twice, once per branch, and both branches end in
@@ -133,7 +133,10 @@ def component_attempts(
         F.lit(0).cast("bigint").alias("firsts"),
     )
     client_key = ["client_id", "migration_type"] + ([utc_date("submission_timestamp").alias("day")] if scope == "day" else [])
-    first = rows.groupBy(*client_key).agg(
+    # A plain minimum per version can be combined in a hash table; a minimum of structs sorts its input,
+    # which by then is one row per client, component and version.
+    per_version = rows.groupBy(*client_key, "migration_version").agg(F.min("submission_timestamp").alias("submission_timestamp"))
+    first = per_version.groupBy("client_id", "migration_type", *(["day"] if scope == "day" else [])).agg(
         F.min(F.struct("submission_timestamp", "migration_version")).alias("f")
     )
     first_rows = first.select(
@@ -180,8 +183,7 @@ def _reason_counts(
         F.col(code_field).alias("code"),
     )
     counts = grouped_counts(cells, ["minute", "migration_type", "migration_version", "code"])
-    spark = SparkSession.getActiveSession() or pings.sparkSession
-    catalog = reason_catalog(spark, labels, label)
+    catalog = reason_catalog(pings.sparkSession, labels, label)
     decoded = decode_reasons(counts, catalog, "code", label)
     return decoded.select(
         utc_date("minute").alias("date"), "minute", "migration_type", "migration_version", label, "count"

@@ -7,6 +7,7 @@ and a version per component.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 # The migrated components, in the order every report lists them.
@@ -120,6 +121,8 @@ class RolloutSpec:
         default_factory=lambda: {"telemetry_identifiers": "telemetry_ids"}
     )
     segment: Segment = Segment()
+    # First day of the rollout; analyses of the whole rollout start here.
+    first_day: dt.date = dt.date(2026, 2, 1)
 
     def flag_field(self, component: str) -> str:
         return f"migration_{component}_any_failures"

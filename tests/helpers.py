@@ -16,6 +16,7 @@ PING_TABLES = (
     "baseline_live",
     "core_stable",
     "core_live",
+    "ping_landings",
 )
 
 

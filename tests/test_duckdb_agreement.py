@@ -53,6 +53,11 @@ CASES = {
     "component_attempt_numbers": (jobs.component_attempt_numbers, q.COMPONENT_ATTEMPT_NUMBERS),
     "version_failure_trend": (jobs.version_failure_trend, q.VERSION_FAILURE_TREND),
     "recovery_latency": (jobs.recovery_latency, q.RECOVERY_LATENCY),
+    "rollout_funnel": (jobs.rollout_funnel, q.ROLLOUT_FUNNEL),
+    "retention_after_migration": (jobs.retention_after_migration, q.RETENTION_AFTER_MIGRATION),
+    "failure_reason_surges": (jobs.failure_reason_surges, q.FAILURE_REASON_SURGES),
+    "failing_component_pairs": (jobs.failing_component_pairs, q.FAILING_COMPONENT_PAIRS),
+    "late_ping_lag": (jobs.late_ping_lag, q.LATE_PING_LAG),
 }
 
 # Attempt numbers among rows tied on (timestamp, version) may come in any order.
