@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch import serving
 from shiftwatch.functions import DateLike, as_date, relative_dates
-from shiftwatch.plans import analyses, approx, rollout_health
+from shiftwatch.plans import analyses, approx, clean_history, rollout_health
 from shiftwatch.plans.registry import REPORTS, new_app_pings
 from shiftwatch.session import ensure_utc, tables_root
 from shiftwatch.sources import PingTables, current_pings, load_tables, resolve_as_of, scan_pings, union_pings
@@ -204,6 +204,28 @@ def component_report_view(
     return spark.table(f"{report}_{component}")
 
 
+def publish_dashboard_outputs(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Deploy all reports and store each dashboard output as a view that any session can read.
+
+    One row per view with its number of rows and their first and last date.
+    """
+    tables, today = open_tables(spark, source_dir, as_of)
+    where = root or tables_root(spark, "publish_dashboard_outputs", source_dir)
+    serving.materialize(tables, where, today)
+    return serving.publish_views(spark, where, today)
+
+
+def refresh_live_reports(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """The run every 15 minutes: replace today's live tables of all reports while dashboards keep reading them."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    where = root or tables_root(spark, "refresh_live_reports", source_dir)
+    return serving.refresh_live_tables(tables, where, today)
+
+
 def append_stable_day(
     spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
 ) -> DataFrame:
@@ -418,6 +440,40 @@ def late_ping_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollout_health.late_ping_lag(logged, landings)
 
 
+def late_ping_impact(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Per report and closed day: how many report rows late pings have changed since the daily append.
+
+    Days with changed rows are those that `restate_stable_days` would change.
+    """
+    tables, today = open_tables(spark, source_dir, as_of)
+    landings = scan_pings(spark, f"{source_dir.rstrip('/')}/ping_landings.parquet", LANDINGS_SCHEMA)
+    path = f"{root or tables_root(spark, 'late_ping_impact', source_dir)}/late_pings"
+    yesterday = relative_dates(today)["yesterday"]
+    late = rollout_health.late_pings(tables.migration_stable, landings.where("source = 'migration_stable'"))
+    late.write.mode("overwrite").parquet(path)
+    return rollout_health.late_ping_impact(tables, spark.read.parquet(path), DEFAULT_SPEC.first_day, yesterday)
+
+
+def deduplicate_pings(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge both tiers of each ping type into a table `<type>_clean` that holds each ping once.
+
+    Pings whose copies contradict each other go to `<type>_quarantine` instead, with all their copies.
+    One row per ping: its copies, where they are, and whether it is quarantined.
+    """
+    ensure_utc(spark)
+    tables = load_tables(spark, source_dir)
+    where = root or tables_root(spark, "deduplicate_pings", source_dir)
+    found = [
+        clean_history.write_clean_history(getattr(tables, f"{kind}_stable"), getattr(tables, f"{kind}_live"), f"{where}/{kind}").select(
+            F.lit(kind).alias("ping_type"), "*"
+        )
+        for kind in ("migration", "baseline", "core")
+    ]
+    return union_pings(*found)
+
+
 # --- Estimates ------------------------------------------------------------------------------
 
 

@@ -571,3 +571,10 @@ ranked AS (SELECT *, cume_dist() OVER (PARTITION BY source, date, lag IS NULL OR
 SELECT source, date, count(*), count(lag), min(lag) FILTER (part >= 0.5), min(lag) FILTER (part >= 0.9), min(lag) FILTER (part >= 0.99),
   max(lag), count(*) FILTER (landed >= date + INTERVAL 1 DAY + INTERVAL 320 MINUTE), max(datediff('day', date, CAST(landed AS DATE)))
 FROM ranked GROUP BY 1, 2"""
+
+DEDUPLICATE_PINGS = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS ping_type, document_id, count(*), bool_or(stable), bool_or(NOT stable), count(DISTINCT content) > 1
+FROM (SELECT document_id, s AS content, true AS stable FROM {kind}_stable s UNION ALL SELECT document_id, l, false FROM {kind}_live l)
+GROUP BY document_id"""
+    for kind in ("migration", "baseline", "core")
+)

@@ -79,10 +79,10 @@ class ReportDef:
     def schema(self, spec: RolloutSpec = DEFAULT_SPEC) -> T.StructType:
         return schema_of(self.columns(spec))
 
-    def partition_columns(self, tier: str) -> list[str]:
-        if tier == "stable":
-            return ["date", "migration_type"] if self.per_component else ["date"]
-        return ["migration_type"] if self.per_component else []
+    @property
+    def partition_columns(self) -> list[str]:
+        """How the stable table is partitioned."""
+        return ["date", "migration_type"] if self.per_component else ["date"]
 
 
 def _migration(fn, takes_scope: bool, takes_components: bool):

@@ -6,6 +6,7 @@ Like the reports, these are pure functions of already-windowed DataFrames.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 from itertools import combinations
 from operator import or_
@@ -13,8 +14,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwatch.functions import count_true, outcome_label, reason_catalog, utc_date
+from shiftwatch.functions import as_date, count_true, outcome_label, reason_catalog, utc_date
 from shiftwatch.operators import decode_reasons, distinct_clients, metric_present, segment_filter, unpivot_components
+from shiftwatch.plans.registry import REPORTS
+from shiftwatch.sources import PingTables, date_window
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 
 CLIENT = "client_info.client_id"
@@ -147,3 +150,49 @@ def late_ping_lag(sources: dict[str, DataFrame], landings: DataFrame) -> DataFra
     return totals.join(quantiles, key, "left").select(
         *key, "pings", "logged", "p50_lag_us", "p90_lag_us", "p99_lag_us", "max_lag_us", "missed_close", "horizon_days"
     )
+
+
+def late_pings(pings: DataFrame, landings: DataFrame) -> DataFrame:
+    """document_id and date of the pings that first landed after the daily append had closed their date.
+
+    Pings without a logged landing count as in time.
+    """
+    landed = landings.groupBy("document_id").agg(F.min("landed_at").alias("landed"))
+    dated = pings.select("document_id", utc_date("submission_timestamp").alias("date"))
+    closed = F.date_add("date", 1).cast("timestamp") + F.lit(CLOSING_TIME)
+    return dated.join(landed, "document_id").where(F.col("landed") >= closed).select("document_id", "date").distinct()
+
+
+def late_ping_impact(tables: PingTables, late: DataFrame, start: dt.date, end: dt.date, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per migration report and day from `start` to `end`: its rows with and without the `late` pings, and how many differ.
+
+    A row differs if only one side has its key or any count is another. Every day appears for each report.
+    """
+    pings = date_window(tables.migration_stable, start, end)
+    in_time = pings.withColumn("date", utc_date("submission_timestamp")).join(late, ["document_id", "date"], "left_anti").select(*pings.columns)
+    after = as_date(end) + dt.timedelta(days=1)
+    names = [name for name in REPORTS if name != "hourly_active_clients"]
+
+    def changes(name: str) -> DataFrame:
+        report = REPORTS[name]
+        sides = [
+            report.build(replace(tables, migration_stable=rows), after, start, end, spec=spec, scope="day").withColumn("is_now", F.lit(now))
+            for rows, now in ((pings, True), (in_time, False))
+        ]
+        key = list(dict.fromkeys(["date", *report.key]))
+        counts = [c for c in sides[0].columns if c not in (*key, "is_now")]
+        rows = sides[0].unionByName(sides[1]).groupBy(*key).agg(
+            F.count_if("is_now").alias("now"),
+            F.count_if(~F.col("is_now")).alias("at_close"),
+            reduce(or_, [F.min(c) != F.max(c) for c in counts]).alias("differs"),
+        )
+        changed = F.col("differs") | (F.col("now") != F.col("at_close"))
+        return rows.groupBy(F.lit(name).alias("report"), "date").agg(
+            F.sum("at_close").alias("rows_at_close"), F.sum("now").alias("rows_now"), F.count_if(changed).alias("changed_rows")
+        )
+
+    found = reduce(DataFrame.unionByName, map(changes, names))
+    days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date")
+    every = late.sparkSession.createDataFrame([(name,) for name in names], "report string").select("report", days)
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_at_close", "rows_now", "changed_rows")]
+    return every.join(found, ["report", "date"], "left").select("report", "date", *numbers)

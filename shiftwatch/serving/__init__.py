@@ -5,12 +5,14 @@ Layout under a root folder, for a report `r`:
 - `<root>/r_stable/`: history, partitioned by `date` (and `migration_type` for the four
   per-component reports). Partitions of a day are replaced once its rows are computed, so
   a rerun never duplicates rows and a day that became empty is cleared.
-- `<root>/r_live/`: today only, no date partitions (per-component reports are
-  partitioned by `migration_type`, so a run for one component replaces only its rows).
-- a temporary view `r`: stable rows before the run date plus live rows on it. It reads
-  only the two report tables, never a ping.
-
-Writes are plain Parquet overwrites, which are not atomic: run one writer per report.
+- `<root>/r_live/<slot>/`: today only, unpartitioned. Refreshes write to a few slots in
+  turn, and the newest complete one is the table. So readers see all rows of one refresh,
+  a failed refresh changes nothing, and a reading stays valid while the next ones run.
+- a stored view `r`: stable rows before the run date plus live rows on it. It reads
+  only the two report tables, never a ping. Views of single components build on it.
+
+Views are kept in the session's current database, which serves one root. History is
+overwritten in place. Run one writer per report.
 """
 
 from __future__ import annotations
@@ -35,6 +37,12 @@ from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 STABLE = "stable"
 LIVE = "live"
 
+# Folders that a live table's refreshes write to in turn. With a refresh every 15 minutes,
+# a reading has three quarters of an hour before its files are overwritten.
+LIVE_SLOTS = 4
+
+ROOT_PROPERTY, DAY_PROPERTY = "shiftwatch.root", "shiftwatch.as_of"
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("report", T.StringType()),
@@ -71,11 +79,29 @@ def _selected(rdef: ReportDef, spec: RolloutSpec, components: Iterable[str] | No
     return None if set(chosen) == set(spec.components) else chosen
 
 
+def _live_slot(spark: SparkSession, root: str, report: str) -> int | None:
+    """The slot that holds a live table: the one that was completed last, if any."""
+    completed = {}
+    for slot in range(LIVE_SLOTS):
+        # Spark leaves this mark once all files of a write are in place.
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, report, LIVE)}/{slot}/_SUCCESS")
+        files = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(mark):
+            completed[slot] = files.getFileStatus(mark).getModificationTime()
+    return max(completed, key=completed.get) if completed else None
+
+
+def _current_path(spark: SparkSession, root: str, report: str, tier: str) -> str:
+    """The folder with a table's present rows."""
+    path = table_path(root, report, tier)
+    return path if tier == STABLE else f"{path}/{_live_slot(spark, root, report) or 0}"
+
+
 def read_table(spark: SparkSession, root: str, report: str, tier: str, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
     """A report table in its declared column order; a table never written reads as empty."""
     rdef = _report(report)
     schema = rdef.schema(spec)
-    path = table_path(root, report, tier)
+    path = _current_path(spark, root, report, tier)
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as err:
@@ -110,16 +136,6 @@ def _counted(df: DataFrame, counts: dict[str, Column] | None = None) -> tuple[Da
     return df.observe(observation, *[c.alias(name) for name, c in metrics.items()]), observation
 
 
-def _write_partition(df: DataFrame, path: str, fixed: dict[str, object], rest: list[str]) -> int:
-    """Overwrite one partition folder with the rows of `df`, clearing it when empty."""
-    data, observation = _counted(_clustered(df.drop(*fixed.keys()), rest))
-    writer = data.write.mode("overwrite")
-    if rest:
-        writer = writer.partitionBy(*rest)
-    writer.parquet(_partition_path(path, fixed))
-    return observation.get["rows"]
-
-
 def _write_table(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> int:
     data, observation = _counted(_clustered(df, cols))
     writer = data.write.mode("overwrite")
@@ -140,6 +156,18 @@ def _clear_partition(spark: SparkSession, rdef: ReportDef, spec: RolloutSpec, pa
     writer.parquet(_partition_path(path, fixed))
 
 
+def write_live(df: DataFrame, root: str, report: str, as_of: DateLike) -> int:
+    """Make `df` the live table, in one step for its readers, and move the view on to `as_of`; returns its rows."""
+    spark = df.sparkSession
+    current = _live_slot(spark, root, report)
+    slot = 0 if current is None else (current + 1) % LIVE_SLOTS
+    data, observation = _counted(df)
+    writer = data.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(f"{table_path(root, report, LIVE)}/{slot}")
+    refresh_view(spark, root, report, as_of)
+    return observation.get["rows"]
+
+
 def refresh_live(
     report: str,
     tables: PingTables,
@@ -148,25 +176,19 @@ def refresh_live(
     spec: RolloutSpec = DEFAULT_SPEC,
     components: Iterable[str] | None = None,
 ) -> int:
-    """Replace the live table with the report for today alone; returns the rows written.
+    """Replace the live table with the report for today alone; returns the table's rows.
 
     Only today's live pings are read (and, for the hourly report, the stable new-app
-    tiers at today's date). With a subset of components, only theirs are replaced.
+    tiers at today's date). With a subset of components, only their rows are replaced.
     """
     rdef = _report(report)
     today = as_date(as_of)
-    path = table_path(root, report, LIVE)
     chosen = _selected(rdef, spec, components)
-    if chosen is None:
-        df = rdef.build(tables, today, today, today, LIVE, spec, None, "window")
-        written = _write_table(df, path, rdef.partition_columns(LIVE))
-    else:
-        written = 0
-        for component in chosen:
-            df = rdef.build(tables, today, today, today, LIVE, spec, [component], "window")
-            written += _write_partition(df, path, {"migration_type": component}, [])
-    refresh_views(tables.migration_stable.sparkSession, root, report, today)
-    return written
+    df = rdef.build(tables, today, today, today, LIVE, spec, chosen, "window")
+    if chosen is not None:
+        present = read_table(df.sparkSession, root, report, LIVE, spec)
+        df = present.where(~F.col("migration_type").isin(list(chosen))).unionByName(df)
+    return write_live(df, root, report, today)
 
 
 def backfill_stable(
@@ -197,7 +219,7 @@ def backfill_stable(
 def _replace_history(rdef: ReportDef, df: DataFrame, root: str, spec: RolloutSpec, chosen) -> int:
     """Make `df` the stable table's contents (for a component subset: those components' rows)."""
     path = table_path(root, rdef.name, STABLE)
-    cols = rdef.partition_columns(STABLE)
+    cols = rdef.partition_columns
     spark = df.sparkSession
     if chosen is None:
         written = _write_table(df, path, cols)
@@ -214,7 +236,7 @@ def _replace_history(rdef: ReportDef, df: DataFrame, root: str, spec: RolloutSpe
         written = _write_table(df, path, cols, dynamic=True)
         for day, component in sorted(old - new):
             _clear_partition(spark, rdef, spec, path, {"date": day, "migration_type": component}, [])
-    refresh_views(spark, root, rdef.name)
+    refresh_view(spark, root, rdef.name)
     return written
 
 
@@ -243,7 +265,7 @@ def restate_days(
     if not day_list:
         return {}
     path = table_path(root, report, STABLE)
-    cols = rdef.partition_columns(STABLE)
+    cols = rdef.partition_columns
     chosen = _selected(rdef, spec, components)
     spark = tables.migration_stable.sparkSession
     df = rdef.build(tables, as_date(as_of), day_list[0], day_list[-1], STABLE, spec, chosen, "day")
@@ -259,7 +281,7 @@ def restate_days(
     for part, rows in zip(parts, written):
         if not rows:
             _clear_partition(spark, rdef, spec, path, part, [])
-    refresh_views(spark, root, report)
+    refresh_view(spark, root, report)
     return {day: sum(n for part, n in zip(parts, written) if part["date"] == day) for day in day_list}
 
 
@@ -276,21 +298,51 @@ def append_day(
     return restate_days(report, tables, root, as_of, [day], spec, components)[as_date(day)]
 
 
-# Views registered by `serving_view` in this process, by name, so that a writer can
-# rebuild them after it overwrote their tables: a view caches its file listing.
-_VIEWS: dict[str, tuple] = {}
+def _served_rows(spark: SparkSession, root: str, report: str, today: dt.date, spec: RolloutSpec) -> str:
+    """SQL for the stable rows before `today` and the live rows on it, from the tables' present folders."""
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in _report(report).schema(spec))
+    parts = []
+    for tier, compare in ((STABLE, "<"), (LIVE, "=")):
+        path = _current_path(spark, root, report, tier)
+        try:
+            spark.read.parquet(path)
+        except AnalysisException as err:  # never written, or written without any row
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            continue
+        quoted = path.replace("`", "``")
+        parts.append(f"SELECT {columns} FROM parquet.`{quoted}` WHERE date {compare} DATE '{today}'")
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in _report(report).schema(spec))
+    return " UNION ALL ".join(parts) or f"SELECT {nothing} WHERE false"
+
+
+def _view_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """Properties of a stored view; none if it doesn't exist."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def _store_view(spark: SparkSession, name: str, query: str, properties: dict[str, str]) -> None:
+    """Create a stored view, or change it in one step, so that readers always find it."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {name} AS {query}")
+    if properties:
+        pairs = ", ".join("'{}' = '{}'".format(k, v.replace("'", "\\'")) for k, v in properties.items())
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({pairs})")
 
 
-def refresh_views(spark: SparkSession, root: str, report: str, as_of: DateLike | None = None) -> None:
-    """Rebuild the views of a report, component views included, after its tables were written.
+def refresh_view(spark: SparkSession, root: str, report: str, as_of: DateLike | None = None, spec: RolloutSpec = DEFAULT_SPEC) -> None:
+    """Point a report's view, if it has one over `root`, to the tables as they are now.
 
-    Each view is rebuilt in the session that registered it, also when a stream's own
-    session wrote the table. With `as_of`, views of an earlier day move on to it.
+    With `as_of`, a view of an earlier day moves on to it. Views of components follow.
     """
-    for name, (session, v_root, v_report, day, spec, component) in list(_VIEWS.items()):
-        if v_root == root and v_report == report and session.catalog.tableExists(name):
-            moved = day if as_of is None else max(day, as_date(as_of))
-            serving_view(session, root, report, moved, name, spec, component)
+    known = _view_properties(spark, report)
+    if known.get(ROOT_PROPERTY) == root:
+        day = as_date(known[DAY_PROPERTY])
+        serving_view(spark, root, report, day if as_of is None else max(day, as_date(as_of)), spec=spec)
 
 
 def serving_view(
@@ -302,25 +354,48 @@ def serving_view(
     spec: RolloutSpec = DEFAULT_SPEC,
     component: str | None = None,
 ) -> DataFrame:
-    """Stable rows before `as_of` plus live rows on it, registered as a temporary view.
+    """Stable rows before `as_of` plus live rows on it, as a stored view that any session can read.
 
-    The view is rebuilt on every call, which also refreshes its file listing after the
-    tables were overwritten. With a component, it is that component's slice of a
-    per-component report.
+    The view is named like the report. With a component, a view `<report>_<component>` on top of
+    it serves that component's slice of a per-component report; with `view_name`, that name is used.
     """
     today = as_date(as_of)
-    stable = read_table(spark, root, report, STABLE, spec).where(F.col("date") < F.lit(today))
-    live = read_table(spark, root, report, LIVE, spec).where(F.col("date") == F.lit(today))
-    served = stable.unionByName(live)
     if component is not None:
         if not _report(report).per_component:
             raise ValueError(f"{report} is not a per-component report")
         spec.check_components((component,))
-        served = served.where(F.col("migration_type") == F.lit(component))
+    wanted = {ROOT_PROPERTY: root, DAY_PROPERTY: today.isoformat()}
+    _store_view(spark, report, _served_rows(spark, root, report, today, spec), wanted)
     name = view_name or (report if component is None else f"{report}_{component}")
-    served.createOrReplaceTempView(name)
-    _VIEWS[name] = (spark, root, report, today, spec, component)
-    return served
+    if name != report:
+        _store_view(spark, name, _slice(report, component), {})
+    return spark.table(name)
+
+
+def _slice(report: str, component: str | None) -> str:
+    return f"SELECT * FROM {report}" + ("" if component is None else f" WHERE migration_type = '{component}'")
+
+
+def publish_views(spark: SparkSession, root: str, as_of: DateLike, spec: RolloutSpec = DEFAULT_SPEC, parallelism: int = 4) -> DataFrame:
+    """Store every dashboard output as a view: one per report, or one per component where a report has them.
+
+    Returns one row per view with the number and the first and last date of its rows, as another session reads them.
+    """
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+
+    def publish(report: str) -> list[tuple]:
+        serving_view(spark, root, report, as_of, spec=spec)
+        components = spec.components if _report(report).per_component else [None]
+        for component in filter(None, components):
+            _store_view(spark, f"{report}_{component}", _slice(report, component), {})
+        names = [(report if c is None else f"{report}_{c}", c) for c in components]
+        read = [reader.table(name).agg(F.count(F.lit(1)), F.min("date"), F.max("date")) for name, _ in names]
+        seen = reduce(DataFrame.unionAll, [df.select(F.lit(c).cast("string"), "*") for df, (_, c) in zip(read, names)])
+        return [(report, *row) for row in seen.collect()]
+
+    rows = [row for found in _per_report(list(REPORTS), publish, parallelism) for row in found]
+    return spark.createDataFrame(rows, "report string, migration_type string, row_count bigint, first_date date, last_date date")
 
 
 def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -348,13 +423,14 @@ def materialize(
     """Build stable and live tables and the serving view of every report, or of a selection.
 
     The stable table gets the history window (up to `as_of` - 2) and then yesterday,
-    so no day is missing between the two tiers. An unknown report name selects nothing
-    and writes nothing. Returns one summary row per report and tier.
+    so no day is missing between the two tiers. A component alone selects the reports that
+    have components. An unknown report name selects nothing and writes nothing. Returns one
+    summary row per report and tier.
     """
     spark = tables.migration_stable.sparkSession
     today = as_date(as_of)
     yesterday = relative_dates(today)["yesterday"]
-    names = [n for n in REPORTS if only is None or n == only]
+    names = [n for n, r in REPORTS.items() if n == only or only is None and (component is None or r.per_component)]
     comps = None if component is None else [component]
 
     def deploy(name: str) -> list[tuple]:
@@ -397,6 +473,15 @@ def day_rollover(
     return _summary(spark, [row for rows in _per_report(names, roll, parallelism) for row in rows])
 
 
+def refresh_live_tables(
+    tables: PingTables, root: str, as_of: DateLike, spec: RolloutSpec = DEFAULT_SPEC, parallelism: int = 4
+) -> DataFrame:
+    """Replace the live tables of all reports, each in one step for its readers; one row per report."""
+    today = as_date(as_of)
+    counts = _per_report(list(REPORTS), lambda name: refresh_live(name, tables, root, today, spec), parallelism)
+    return _summary(tables.migration_stable.sparkSession, [(name, LIVE, today, n) for name, n in zip(REPORTS, counts)])
+
+
 def append_stable_days(
     tables: PingTables,
     root: str,

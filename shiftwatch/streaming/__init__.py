@@ -29,8 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftwatch.functions import DateLike, as_date, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import decode_reasons, histogram, metric_present, segment_filter, unpivot_components
-from shiftwatch.plans.registry import REPORTS
-from shiftwatch.serving import LIVE, refresh_live, refresh_views, table_path
+from shiftwatch.serving import refresh_live, write_live
 from shiftwatch.sources import PingTables, date_window, union_pings
 from shiftwatch.sources.schemas import baseline_schema, core_schema, migration_schema
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
@@ -147,14 +146,10 @@ def stream_tumbling_counts(
     today = as_date(as_of)
     aggregate, finish = _tumbling_parts(report, spec, components)
     counts = aggregate(_today(stream, today))
-    path = table_path(root, report, LIVE)
-    parts = REPORTS[report].partition_columns(LIVE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A stream resumed from yesterday's checkpoint still holds yesterday's counts.
-        out = finish(batch).where(F.col("date") == F.lit(today))
-        out.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
-        refresh_views(batch.sparkSession, root, report, today)
+        write_live(finish(batch).where(F.col("date") == F.lit(today)), root, report, today)
 
     return _start(counts, handle, checkpoint, trigger, "complete")
 
@@ -193,7 +188,6 @@ def stream_hourly_active_clients(
         .unionByName(triples(segment_filter(core, spec.segment), 1, "client_id"))
         .dropDuplicates(["hour", "side", "client_id"])
     )
-    path = table_path(root, "hourly_active_clients", LIVE)
     base = landing.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -227,7 +221,6 @@ def stream_hourly_active_clients(
             "unmigrated_client_count",
             (F.col("migrated_client_count") + F.col("unmigrated_client_count")).alias("client_count"),
         )
-        out.write.mode("overwrite").parquet(path)
-        refresh_views(spark, root, "hourly_active_clients", today)
+        write_live(out, root, "hourly_active_clients", today)
 
     return _start(stream, handle, checkpoint, trigger, "append")

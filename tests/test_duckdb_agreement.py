@@ -58,6 +58,7 @@ CASES = {
     "failure_reason_surges": (jobs.failure_reason_surges, q.FAILURE_REASON_SURGES),
     "failing_component_pairs": (jobs.failing_component_pairs, q.FAILING_COMPONENT_PAIRS),
     "late_ping_lag": (jobs.late_ping_lag, q.LATE_PING_LAG),
+    "deduplicate_pings": (jobs.deduplicate_pings, q.DEDUPLICATE_PINGS),
 }
 
 # Attempt numbers among rows tied on (timestamp, version) may come in any order.

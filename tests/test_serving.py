@@ -162,3 +162,45 @@ def test_the_run_date_half_an_hour_after_midnight(spark, opened):
     half_past = F.lit(today).cast("timestamp") + F.expr("INTERVAL 30 MINUTES")
     newest = tables.migration_live.limit(1).withColumn("submission_timestamp", half_past)
     assert resolve_as_of(spark, dataclasses.replace(tables, migration_live=newest)) == today
+
+
+def test_a_reading_begun_before_a_refresh_keeps_its_rows(spark, opened, root):
+    tables, today = opened
+    serving.refresh_live("client_outcomes", tables, root, today)
+    reading = serving.read_table(spark, root, "client_outcomes", serving.LIVE)
+    before = reading.count()
+    emptied = dataclasses.replace(tables, migration_live=tables.migration_live.where(F.lit(False)))
+    serving.refresh_live("client_outcomes", emptied, root, today)
+    assert before > 0 and reading.count() == before
+    assert serving.read_table(spark, root, "client_outcomes", serving.LIVE).count() == 0
+
+
+def test_a_failed_refresh_keeps_the_live_rows(spark, opened, root):
+    tables, today = opened
+    serving.refresh_live("client_outcomes", tables, root, today)
+    before = rows(serving.read_table(spark, root, "client_outcomes", serving.LIVE))
+    broken = tables.migration_live.withColumn("document_id", F.raise_error(F.lit("lost"))).where("document_id is not null")
+    for _ in range(serving.LIVE_SLOTS):
+        with pytest.raises(Exception, match="lost"):
+            serving.refresh_live("client_outcomes", dataclasses.replace(tables, migration_live=broken), root, today)
+    assert before
+    same_rows(rows(serving.read_table(spark, root, "client_outcomes", serving.LIVE)), before)
+
+
+def test_published_views_hold_each_report_once_and_follow_refreshes(spark, opened, root):
+    tables, today = opened
+    serving.materialize(tables, root, today)
+    first = rows(serving.publish_views(spark, root, today))
+    assert len(first) == 49 and rows(serving.publish_views(spark, root, today)) == first
+    for report in REPORTS:
+        assert sum(r[2] for r in first if r[0] == report) == spark.table(report).count()
+    emptied = dataclasses.replace(tables, migration_live=tables.migration_live.where(F.lit(False)))
+    serving.refresh_live("failure_reasons", emptied, root, today)
+    other = spark.newSession()
+    assert other.table("failure_reasons_fxa").agg(F.max("date")).first()[0] < today
+
+
+def test_a_component_alone_leaves_other_reports_untouched(spark, opened, root):
+    tables, today = opened
+    summary = rows(serving.materialize(tables, root, today, component="fxa"))
+    assert {r[0] for r in summary} == {name for name, r in REPORTS.items() if r.per_component}
