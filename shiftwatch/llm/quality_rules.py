@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
@@ -20,14 +21,17 @@ LANGUAGES = ("en", "de", "fr", "es")
 
 # Rule: numerator and denominator of its measure, and how many steps of the cutoff make up 1.
 # Higher is worse. Measures are cut into steps 0 to STEPS; the last one holds all above.
+# All rules share one cutoff, so a step must be about as suspect in each: step 100 is one symbol in
+# ten words, ten letters a word, three words in ten in capitals, three lines in ten repeated, or two
+# words in ten.
 RULES = {
-    "symbols": ("n_symbols", "n_words", 50),
-    "capitals": ("n_capital_words", "n_words", 100),
-    "word_length": ("word_chars", "n_words", 5),
-    "repeated_lines": ("n_dup_lines", "n_lines", 100),
-    "repeated_words": ("n_repeat_words", "n_words", 100),
+    "symbols": ("n_symbols", "n_words", 1000),
+    "capitals": ("n_capital_words", "n_words", 333),
+    "word_length": ("word_chars", "n_words", 10),
+    "repeated_lines": ("n_dup_lines", "n_lines", 333),
+    "repeated_words": ("n_repeat_words", "n_words", 500),
 }
-STEPS = 200
+STEPS = 1000
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capital_words", "n_lines")
 
@@ -81,6 +85,11 @@ def step_of(rule: str) -> Column:
     return F.least(F.lit(STEPS), F.floor(scale * F.col(top) / F.greatest(F.col(bottom), F.lit(1)))).cast("int")
 
 
+def worst_step() -> Column:
+    """The highest step that any rule gives a document."""
+    return F.greatest(*map(step_of, RULES))
+
+
 def stratum(languages: Iterable[str]) -> Column:
     """The document's language if it is one of `languages`, else 'other'."""
     return F.when(F.col("lang").isin(*languages), F.col("lang")).otherwise("other")
@@ -104,12 +113,13 @@ def choose_cutoff(good: dict[int, int], bad: dict[int, int], limit: float, error
     pass, the one that best separates bad from good documents is taken, the most lenient of equals.
     """
     n_good, n_bad = sum(good.values()), sum(bad.values())
+    provable = bisect_right(range(int(limit * n_good) + 1), error, key=lambda k: at_most(k, n_good, limit))
     rejected = caught = 0
     best, cutoff = 0.0, None
     for step in range(STEPS, 0, -1):
         rejected += good.get(step, 0)
         caught += bad.get(step, 0)
-        if rejected > limit * n_good or at_most(rejected, n_good, limit) > error:
+        if rejected >= provable:
             break
         gain = caught / max(n_bad, 1) - rejected / max(n_good, 1)
         if gain > best:
@@ -124,37 +134,36 @@ def learn_cutoffs(
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
     languages: tuple[str, ...] = LANGUAGES,
-) -> dict[tuple[str, str], int]:
-    """Cutoffs by (stratum, rule) that, with `confidence`, reject at most `max_false_rejection` of good documents.
+) -> dict[str, int]:
+    """Cutoffs by stratum that, with `confidence`, reject at most `max_false_rejection` of its good documents.
 
     All labelled documents take part (`labels`: doc_id, quality 1 for good and 0 for bad; nulls are
-    ignored). They reach the driver as counts by stratum, rule and step, whose number is fixed. The
-    limit is shared out among the rules, and the error among all pairs of stratum and rule
-    (Bonferroni), so that the guarantee holds for every stratum at once. A stratum with too few good
-    documents to prove anything gets no rule.
+    ignored). They reach the driver as counts by stratum and step, whose number is fixed. A cutoff
+    holds for all rules at once, so the limit bounds what they reject together. The error is shared
+    out among the strata (Bonferroni), so that the guarantee holds for every one of them at once. A
+    stratum with too few good documents to prove anything, fewer than 90 by default, gets no cutoff.
     """
-    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), step_of(rule).alias("step")) for rule in RULES])
     counts = (
         measured.filter(~base_failed())
-        .select("doc_id", stratum(languages).alias("stratum"), F.inline(steps))
+        .select("doc_id", stratum(languages).alias("stratum"), worst_step().alias("step"))
         .join(labels.filter("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-        .groupBy("stratum", "rule", "step", "quality")
+        .groupBy("stratum", "step", "quality")
         .count()
         .collect()
     )
     histograms: dict = defaultdict(lambda: ({}, {}))
     for r in counts:
-        histograms[r["stratum"], r["rule"]][r["quality"]][r["step"]] = r["count"]
-    error = (1 - confidence) / (len(RULES) * (len(languages) + 1))
-    cutoffs = {key: choose_cutoff(good, bad, max_false_rejection / len(RULES), error) for key, (bad, good) in histograms.items()}
-    return {key: cutoff for key, cutoff in cutoffs.items() if cutoff is not None}
+        histograms[r["stratum"]][r["quality"]][r["step"]] = r["count"]
+    error = (1 - confidence) / (len(languages) + 1)
+    cutoffs = {group: choose_cutoff(good, bad, max_false_rejection, error) for group, (bad, good) in histograms.items()}
+    return {group: cutoff for group, cutoff in cutoffs.items() if cutoff is not None}
 
 
-def verdict(cutoffs: dict[tuple[str, str], int], languages: tuple[str, ...] = LANGUAGES) -> Column:
-    """True for a document that passes the base rules and every cutoff of its stratum."""
+def verdict(cutoffs: dict[str, int], languages: tuple[str, ...] = LANGUAGES) -> Column:
+    """True for a document that passes the base rules and the cutoff of its stratum."""
     kept = ~base_failed()
-    for (group, rule), cutoff in sorted(cutoffs.items()):
-        kept = kept & ((stratum(languages) != group) | (step_of(rule) <= cutoff))
+    for group, cutoff in sorted(cutoffs.items()):
+        kept = kept & ((stratum(languages) != group) | (worst_step() <= cutoff))
     return kept
 
 

@@ -184,6 +184,16 @@ def test_quality_rules_keep_good_documents(spark):
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == set(range(1200))
 
 
+def test_ninety_good_documents_of_a_language_suffice_for_a_cutoff(spark):
+    rng = random.Random(7)
+    junk = [sentence(rng, 30).replace(" ", " ### ") for _ in range(10)]
+    docs = documents(spark, [sentence(rng, 30) for _ in range(179)] + junk + junk)
+    docs = docs.withColumn("lang", F.when(F.expr("doc_id < 90 or doc_id between 179 and 188"), "de").otherwise("fr"))
+    labels = docs.select("doc_id", F.expr("int(doc_id < 179)").alias("quality"))
+    kept = {r["doc_id"] for r in quality_rules.keep_good_documents(docs, labels).select("doc_id").collect()}
+    assert kept == {*range(179), *range(189, 199)}
+
+
 def test_backoff_scores(spark):
     rows = ngram_scores.score_documents(documents(spark, ["a b a b", "a b", "a c", None, "zz"])).collect()
     found = {r["doc_id"]: (r["n_words"], r["log_score"]) for r in rows}
