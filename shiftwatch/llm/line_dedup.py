@@ -14,7 +14,8 @@ from xxhash import xxh64_intdigest
 from .common import freeze, table
 from .key_filter import KeyFilter
 
-# Shorter lines stay: one word of five is the largest difference that leaves lines 0.8 alike.
+# Shorter lines go only if they are equal: one word of five is the largest difference that leaves
+# lines 0.8 alike.
 MIN_WORDS = 5
 BATCH_BYTES = 1 << 23
 
@@ -55,10 +56,10 @@ def signed(hashes: list[int]) -> np.ndarray:
     return np.array(hashes, dtype="uint64").view("int64")
 
 
-def words_of_lines(text: str | None, min_words: int) -> list[tuple[int, list[bytes]]]:
-    """Number and words of each line of `text` with at least `min_words` words."""
+def words_of_lines(text: str | None) -> list[tuple[int, list[bytes]]]:
+    """Number and words of each line of `text` that has any."""
     lines = enumerate((text or "").encode().split(b"\n"))
-    return [(i, words) for i, line in lines if len(words := line.split()) >= min_words]
+    return [(i, words) for i, line in lines if (words := line.split())]
 
 
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("gap", T.IntegerType())])))
@@ -90,16 +91,18 @@ def without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def shared_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """Hashes (key) of whole lines that occur twice, and of halves that two different lines have."""
+    """Hashes (key) of whole lines that occur twice, and of halves that two different lines of `min_words` words or more have."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, keys = [], []
+            lines, keys, sizes = [], [], []
             for text in batch["text"]:
-                for _, words in words_of_lines(text.as_py(), min_words):
+                for _, words in words_of_lines(text.as_py()):
                     lines.append(xxh64_intdigest(b" ".join(words)))
-                    keys += [lines[-1], *map(xxh64_intdigest, halves(words))]
-            yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(np.repeat(signed(lines), 5))], ["key", "line"])
+                    own = [lines[-1], *map(xxh64_intdigest, halves(words) if len(words) >= min_words else [])]
+                    keys += own
+                    sizes.append(len(own))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(np.repeat(signed(lines), np.array(sizes, "int64")))], ["key", "line"])
 
     seen = docs.select("text").mapInArrow(split, "key long, line long").groupBy("key")
     seen = seen.agg(F.min("line").alias("low"), F.max("line").alias("high"), F.count("*").alias("times"))
@@ -120,13 +123,14 @@ def lines_with(docs: DataFrame, min_words: int, shared: KeyFilter) -> DataFrame:
         for batch in batches:
             rows, held = [], 0
             for doc, text_hash, text in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
-                lines = words_of_lines(text.as_py(), min_words)
+                lines = words_of_lines(text.as_py())
                 if not lines:
                     continue
                 hashes = [xxh64_intdigest(b" ".join(words)) for _, words in lines]
                 same = shared.may_hold(np.array(hashes, dtype="uint64"))
-                parts = np.array([xxh64_intdigest(k) for _, words in lines for k in halves(words)], dtype="uint64")
-                near = shared.may_hold(parts).reshape(-1, 4).any(axis=1)
+                near = np.array([len(words) >= min_words for _, words in lines])
+                parts = np.array([xxh64_intdigest(k) for _, words in lines if len(words) >= min_words for k in halves(words)], dtype="uint64")
+                near[near] = shared.may_hold(parts).reshape(-1, 4).any(axis=1)
                 for at in np.flatnonzero(same | near).tolist():
                     words = b" ".join(lines[at][1]).decode() if near[at] else None
                     rows.append((doc, text_hash, lines[at][0], hashes[at], words))
@@ -163,9 +167,10 @@ def earlier_neighbours(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Numbers of the lines to remove, as doc_id, text_hash and an array `removed`, for documents that have any.
 
-    A line goes if an earlier one (smaller doc_id, then line number) has the same words but for one
-    changed, added or left out. Only lines that share a half with another line can have such a
-    neighbour; a filter of fixed size picks them, and only their deletion variants are made.
+    A line goes if an earlier one (smaller doc_id, then line number) has the same words, or, where both
+    have at least `min_words`, the same but for one changed, added or left out. Only lines that share a
+    half with another line can have such a neighbour; a filter of fixed size picks them, and only their
+    deletion variants are made. Lines without words stay.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     # Documents without an id come last, all at one place.
@@ -184,7 +189,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """`docs` with each text freed of lines that repeat an earlier line of the corpus (see `repeated_lines`).
 
     Columns stay as they are, but n_chars, if there is one, follows the text. No document is dropped:
-    one that only repeats others keeps its short lines or an empty text. Null texts stay null. Rows
+    one that only repeats others keeps its blank lines or an empty text. Null texts stay null. Rows
     that repeat a doc_id count as one place, so that neither loses lines to the other.
     """
     gone = repeated_lines(docs, min_words).select(F.struct("doc_id", "text_hash").alias("key"), "removed")

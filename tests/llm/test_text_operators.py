@@ -112,9 +112,9 @@ def test_repeated_lines_match_all_pairs(spark):
         left = []
         for line in (text or "").split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(one_word(words, other) for other in seen):
+            if not words or not any(words == other or min(len(words), len(other)) >= 5 and one_word(words, other) for other in seen):
                 left.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         expected[i] = None if text is None else "\n".join(left)
     found = line_dedup.drop_repeated_lines(documents(spark, texts)).collect()
@@ -122,6 +122,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found if r["text"] is not None)
 
 
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["Read more\n\nRead less", "Read  more\n\nRead it\nEnd", "End"]
+    found = line_dedup.drop_repeated_lines(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: texts[0], 1: "\nRead it\nEnd", 2: ""}
+
+
 def test_within_one_word():
     rng = random.Random(1)
     for _ in range(3000):
