@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -119,13 +120,37 @@ def consistent_windows(matches: list[dict]) -> tuple[int, bool]:
     return len(places), any(a != f for a, f in stands_for.items())
 
 
+def best_occurrence(matches: list[dict], words: int) -> tuple[int, bool]:
+    """`consistent_windows` of the place in a document that holds most of a question of `words` words.
+
+    `matches` also have `at`, the place of the document's window. Windows of one occurrence lie about
+    as far from their places in the question, give or take half its length for words put in or left
+    out; so each occurrence may have values of its own. A question in pieces far apart counts as one
+    occurrence too. Of equally good ones, one with the question's own values comes first.
+    """
+    found = [consistent_windows(list({(m["place"], *m["found"]): m for m in matches}.values()))]
+    matches = sorted(matches, key=lambda m: m["at"] - m["place"])
+    offsets = [m["at"] - m["place"] for m in matches]
+    most = found[0][0]
+    for first, offset in enumerate(offsets):
+        if first and offsets[first - 1] == offset:
+            continue
+        for reach in (0, words // 2):
+            near = matches[first : bisect_right(offsets, offset + reach)]
+            if len({m["place"] for m in near}) >= most:
+                found.append(consistent_windows(near))
+                most = max(most, found[-1][0])
+    return max(found, key=lambda x: (x[0], not x[1]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark question that it contains.
 
     Both are cut into windows of `window` template words and joined on the windows' hash; a filter of
     fixed size spares the shuffle all windows of documents that no question has. A question counts as
-    contained if at least `min_share` of its windows are found with consistent slots. Returns doc_id,
-    item_id, share, and changed, true if slots hold other values than the question's.
+    contained if at least `min_share` of its windows are found with consistent slots in one occurrence.
+    Returns doc_id, item_id, and of the best occurrence share, and changed, true if its slots hold other
+    values than the question's.
 
     Questions with fewer words than a window, null texts and rows without doc_id match nothing.
     Repeated questions and documents count once.
@@ -136,19 +161,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     found = template_windows(
         docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text"), window, KeyFilter(asked.select(F.col("hash").alias("key")))
     )
-    pairs = found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("found")).join(
-        asked.select("id", "place", "hash", F.col("slots").alias("asked")), "hash"
+    pairs = found.select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "hash", F.col("slots").alias("found")).join(
+        asked.join(sizes, "id").select("id", "windows", "place", "hash", F.col("slots").alias("asked")), "hash"
     )
 
     @F.arrow_udf("struct<matched:int,changed:boolean>")
-    def judge(lists: pa.Array) -> pa.Array:
-        results = [consistent_windows(x) for x in lists.to_pylist()]
+    def judge(lists: pa.Array, windows: pa.Array) -> pa.Array:
+        results = [best_occurrence(x, n + window - 1) for x, n in zip(lists.to_pylist(), windows.to_pylist())]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in results], pa.int32()), pa.array([r[1] for r in results], pa.bool_())], ["matched", "changed"])
 
-    # A document's own matches with one question; a repeated pair of windows counts once.
-    judged = pairs.groupBy("doc_id", "id").agg(F.collect_set(F.struct("place", "asked", "found")).alias("m")).select("doc_id", "id", judge("m").alias("j"))
+    # A document's own matches with one question, if they are enough whatever their slots hold.
+    matches = pairs.groupBy("doc_id", "id", "windows").agg(F.collect_set(F.struct("place", "at", "asked", "found")).alias("m"))
+    matches = matches.filter(F.size(F.array_distinct("m.place")) / F.col("windows") >= min_share)
+    judged = matches.select("doc_id", "id", "windows", judge("m", "windows").alias("j"))
     share = (F.col("j.matched") / F.col("windows")).alias("share")
-    leaks = judged.join(sizes, "id").select("doc_id", "id", share, "j.changed").filter(F.col("share") >= min_share)
+    leaks = judged.select("doc_id", "id", share, "j.changed").filter(F.col("share") >= min_share)
     return leaks.join(items.select("id", "item_id"), "id").select("doc_id", "item_id", "share", "changed")
 
 

@@ -149,6 +149,17 @@ def test_leaks_are_found_also_with_other_values(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaks(documents(spark, texts), benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_each_occurrence_of_a_question_may_have_its_own_values(spark):
+    question = "how far is the old mill from here if you walk 3 km along the river and then turn back once"
+    one, other = question.replace("3 km", "9 miles"), question.replace("3 km", "10 yards")
+    apart = " ".join(["filler"] * 40)
+    texts = [one, other, f"{one} {other}", f"{one} {apart} {other}", f"{one} {other} {question}", question.replace(" if", f" {apart} if")]
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark, min_share=0.7).collect()
+    shares = {r["doc_id"]: (r["share"], r["changed"]) for r in found}
+    assert shares == {0: (1, True), 1: (1, True), 2: (1, True), 3: (1, True), 4: (1, False), 5: (13 / 17, False)}
+
+
 def test_token_ids_equal_the_librarys(spark, odd_texts):
     from tokenizers import Tokenizer
 
