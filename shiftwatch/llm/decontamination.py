@@ -180,9 +180,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without the documents that contain a benchmark question; columns unchanged."""
-    leaked = find_leaks(docs, benchmark).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    """`docs` without the documents that contain a benchmark question; columns unchanged.
+
+    Rows without a doc_id stay. Rows that share a doc_id but not the text are judged each for itself.
+    """
+    own = F.when(docs["doc_id"].isNotNull(), F.xxhash64(docs["doc_id"], docs["text"]))
+    leaked = find_leaks(docs.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked"))
+    return docs.join(leaked, own == leaked["leaked"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,29 +133,31 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, block:
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fingerprint (long) and component_id of every document.
+    """doc_id, text_hash, fingerprint (long) and component_id of every document.
 
     Documents whose fingerprints differ in at most `max_bits` bits are linked, and component_id is the
     smallest doc_id that links lead to, its own included. Null doc_ids never become a component_id
     unless the component has no other. Null and empty texts have fingerprint zero.
     """
-    marked = freeze(docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint("text", words).alias("value")))
+    marked = freeze(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), fingerprint("text", words).alias("value")))
     values = freeze(marked.groupBy("value").agg(F.min("doc_id").alias("first")))
     roots = connect(link_fingerprints(values.select("value"), max_bits))
     rooted = values.join(roots, values["value"] == roots["node"], "left").select("value", "first", F.coalesce("root", "value").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     members = freeze(rooted.join(smallest, "root").select("value", "component_id"))
-    return marked.join(members, "value").select("doc_id", F.col("value").alias("fingerprint"), "component_id")
+    return marked.join(members, "value").select("doc_id", "text_hash", F.col("value").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` with one document of each group of near duplicates, that with the smallest doc_id; columns unchanged.
 
-    Rows without a doc_id stay, as do rows that repeat the doc_id that is kept.
+    Rows without a doc_id stay, as do rows that repeat the doc_id that is kept. Rows that share a doc_id
+    but not the text are judged each for itself.
     """
     groups = near_duplicates(docs, words, max_bits)
-    dropped = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("id"), "text_hash")
+    same = (docs["doc_id"] == dropped["id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

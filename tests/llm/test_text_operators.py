@@ -160,6 +160,16 @@ def test_each_occurrence_of_a_question_may_have_its_own_values(spark):
     assert shares == {0: (1, True), 1: (1, True), 2: (1, True), 3: (1, True), 4: (1, False), 5: (13 / 17, False)}
 
 
+def test_rows_that_share_only_their_id_are_dropped_each_for_itself(spark):
+    rng = random.Random(8)
+    copied, clean, asked = (sentence(rng, 60) for _ in range(3))
+    docs = documents(spark, [copied, copied, clean, asked]).withColumn("doc_id", F.expr("if(doc_id = 0, 0, 1)"))
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted(r["text"] for r in kept.collect()) == sorted([copied, clean, asked])
+    benchmark = spark.createDataFrame([(7, asked)], "item_id long, text string")
+    assert sorted(r["text"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == sorted([copied, copied, clean])
+
+
 def test_token_ids_equal_the_librarys(spark, odd_texts):
     from tokenizers import Tokenizer
 
