@@ -110,17 +110,35 @@ def encode(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        own, lengths, values = codec(vocabulary), [0], []
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        for start, end in chunks(np.diff(np.frombuffer(texts.buffers()[1], "int64")[texts.offset : texts.offset + len(texts) + 1]), CHUNK_BYTES) if len(texts) else []:
-            found = own.encode(texts[start:end].to_pylist())
-            lengths += map(len, found)
-            values.append(np.fromiter(chain.from_iterable(found), "int32"))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate([*values, np.empty(0, "int32")])))
+        return encode_all(texts, codec(vocabulary))[0]
 
     return ids(text)
 
 
+def encode_and_check(text: Column | str, vocabulary: str) -> Column:
+    """A struct of the token ids of a text column (`ids`) and whether they decode to the same text (`exact`)."""
+
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(encode_all(texts, codec(vocabulary), check=True), ["ids", "exact"])
+
+    return checked(text)
+
+
+def encode_all(texts: pa.Array, own: Codec, check: bool = False) -> list[pa.Array]:
+    """Token ids of `texts` and, to `check` them, whether they decode to the same text. Nulls count as empty."""
+    lengths, values, exact = [0], [], []
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    for start, end in chunks(np.diff(np.frombuffer(texts.buffers()[1], "int64")[texts.offset : texts.offset + len(texts) + 1]), CHUNK_BYTES) if len(texts) else []:
+        part = texts[start:end].to_pylist()
+        found = own.encode(part)
+        lengths += map(len, found)
+        values.append(np.fromiter(chain.from_iterable(found), "int32"))
+        exact += [own.decode(ids).encode() == text for ids, text in zip(found, part)] if check else [None] * len(part)
+    ids = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate([*values, np.empty(0, "int32")])))
+    return [ids, pa.array(exact, pa.bool_())]
+
+
 def decode(ids: Column | str, vocabulary: str) -> Column:
     """Text of a column of token ids; null ids give an empty text."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from .common import freeze, table
+from .common import freeze, pieces, table
 from .key_filter import KeyFilter
 
 # Shorter lines go only if they are equal: one word of five is the largest difference that leaves
 # lines 0.8 alike.
 MIN_WORDS = 5
 BATCH_BYTES = 1 << 23
+# An odd number, so that no weight of a place is zero.
+PLACE_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def halves(words: list[bytes]) -> list[bytes]:
@@ -33,15 +36,25 @@ def halves(words: list[bytes]) -> list[bytes]:
     return keys
 
 
-def variants(line: str) -> list[tuple[int, int]]:
-    """(hash, left-out word) of the line, -1, and of the line without each of its words."""
-    words = line.encode().split(b" ")
-    joined, found, start = b" ".join(words), [], 0
-    for i, word in enumerate(words):
-        end = start + len(word) + 1
-        found.append((xxh64_intdigest(joined[:start] + joined[end:] if i < len(words) - 1 else joined[: start - 1]), i))
-        start = end
-    return [(xxh64_intdigest(joined), -1), *found]
+def variants(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line and the line without each of its words: how many these are, their hashes, and the left-out words (-1 for none).
+
+    A hash is the sum of the words' hashes, each multiplied by a weight for its place. Without a word,
+    those before it keep their places and those after it move up by one, so that sums up to each word
+    give all hashes of a line at once.
+    """
+    words = [line.encode().split(b" ") for line in lines]
+    sizes = np.array([len(w) for w in words], dtype="int64")
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    known = {w: xxh64_intdigest(w) for w in set(chain.from_iterable(words))}
+    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), "uint64", sizes.sum())
+    place = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    weights = np.cumprod(np.full(sizes.max(initial=0) + 1, PLACE_WEIGHT))
+    stay = np.concatenate([[np.uint64(0)], np.cumsum(hashes * weights[place + 1])])
+    move = np.concatenate([[np.uint64(0)], np.cumsum(hashes * weights[place])])
+    without = stay[:-1] - np.repeat(stay[starts], sizes) + np.repeat(move[ends], sizes) - move[1:]
+    return sizes + 1, np.insert(without, starts, stay[ends] - stay[starts]), np.insert(place, starts, -1)
 
 
 def within_one_word(one: list[str], other: list[str]) -> bool:
@@ -65,10 +78,9 @@ def words_of_lines(text: str | None) -> list[tuple[int, list[bytes]]]:
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("gap", T.IntegerType())])))
 def line_variants(lines: pa.Array) -> pa.Array:
     """`variants` as a column."""
-    found = [variants(x.as_py()) for x in lines]
-    flat = [v for line in found for v in line]
-    rows = pa.StructArray.from_arrays([pa.array(signed([h for h, _ in flat])), pa.array([g for _, g in flat], pa.int32())], ["hash", "gap"])
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), rows)
+    sizes, hashes, gaps = variants(lines.to_pylist())
+    rows = pa.StructArray.from_arrays([pa.array(hashes.view("int64")), pa.array(gaps, pa.int32())], ["hash", "gap"])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), rows)
 
 
 @F.arrow_udf(T.BooleanType())
@@ -94,7 +106,7 @@ def shared_keys(docs: DataFrame, min_words: int) -> DataFrame:
     """Hashes (key) of whole lines that occur twice, and of halves that two different lines of `min_words` words or more have."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             lines, keys, sizes = [], [], []
             for text in batch["text"]:
                 for _, words in words_of_lines(text.as_py()):
@@ -120,7 +132,7 @@ def lines_with(docs: DataFrame, min_words: int, shared: KeyFilter) -> DataFrame:
         )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows, held = [], 0
             for doc, text_hash, text in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
                 lines = words_of_lines(text.as_py())

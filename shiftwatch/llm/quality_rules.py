@@ -177,9 +177,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts fail the base rules. Repeated rows are judged alike.
     """
-    cutoffs = learn_cutoffs(measure(docs), labels)
-    judged = docs.select(F.struct("*").alias("doc"), "lang", statistics("text").alias("s")).select("doc", "lang", "s.*")
-    return judged.filter(verdict(cutoffs)).select("doc.*")
+    measured = freeze(docs.select(F.struct("*").alias("doc"), "doc_id", "lang", statistics("text").alias("s")).select("doc", "doc_id", "lang", "s.*"))
+    cutoffs = learn_cutoffs(measured, labels)
+    return measured.filter(verdict(cutoffs)).select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,23 @@ def test_within_one_word():
         assert line_dedup.within_one_word(a, b) == one_word(a, b), (a, b)
 
 
+def test_variants_of_lines_are_equal_if_the_rest_of_their_words_is():
+    rng = random.Random(9)
+    lines = [" ".join(rng.choice("ab") for _ in range(rng.randrange(5, 9))) for _ in range(60)]
+    sizes, hashes, gaps = line_dedup.variants(lines)
+    places = [(line.split(), gap) for line, size in zip(lines, sizes) for gap in range(-1, size - 1)]
+    assert gaps.tolist() == [gap for _, gap in places]
+    rest = [" ".join(w for i, w in enumerate(words) if i != gap) for words, gap in places]
+    assert len(set(rest)) == len(set(hashes.tolist())) == len(set(zip(rest, hashes.tolist())))
+
+
+def test_very_long_lines_that_differ_in_one_word(spark):
+    words = [str(i) for i in range(100_000)]
+    texts = [" ".join(words), " ".join([*words[:70_000], "other", *words[70_001:]]), " ".join(words[1:] + ["x", "y"])]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_leaks_are_found_also_with_other_values(spark):
     rng = random.Random(3)
     question = "A train leaves Boston with 12 wagons and 40 km later Alice adds 12 more wagons so how many wagons arrive there in the end of the day"
