@@ -29,8 +29,9 @@ def rebuild_messages(events: DataFrame) -> DataFrame:
     `regenerate` discards what was streamed so far, and `edit` replaces it by its own text. Each
     message is folded by itself, so a long conversation is spread over many tasks. Returns conv_id,
     position (the seq of the message's first event), role and text; null text or role counts as
-    empty, and a message without text stays.
+    empty, and a message without text stays. Events without a seq come before all others.
     """
+    events = events.withColumn("seq", F.coalesce("seq", F.lit(-(1 << 63)).cast("long")))
     restart = F.max(F.when(F.col("event").isin("edit", "regenerate"), F.col("seq")))
     written = F.when(F.col("event").isin("edit", "delta"), F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))
     folded = events.groupBy("conv_id", "message_id").agg(
