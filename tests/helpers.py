@@ -28,7 +28,7 @@ def data_dir(name: str) -> str:
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in PING_TABLES:
+    for table in filter(lambda t: os.path.exists(f"{folder}/{t}.parquet"), PING_TABLES):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
