@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from shiftwatch import serving
 from shiftwatch.functions import DateLike, as_date, relative_dates
-from shiftwatch.plans import analyses, approx, clean_history, rollout_health
+from shiftwatch.plans import analyses, approx, clean_history, late_changes, rollout_health
 from shiftwatch.plans.registry import REPORTS, new_app_pings
+from shiftwatch.serving import late_pings
 from shiftwatch.session import ensure_utc, tables_root
-from shiftwatch.sources import PingTables, current_pings, load_tables, resolve_as_of, scan_pings, union_pings
+from shiftwatch.sources import PingTables, current_pings, date_window, load_tables, resolve_as_of, scan_pings, union_pings
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 
 LANDINGS_SCHEMA = "document_id string, source string, landed_at timestamp"
@@ -256,7 +257,21 @@ def restate_stable_days(
     tables, today = open_tables(spark, source_dir, as_of)
     where = root or tables_root(spark, "restate_stable_days", source_dir)
     chosen = [as_date(d) for d in days] if days is not None else [today - dt.timedelta(days=n) for n in (4, 3, 2, 1)]
-    return serving.append_stable_days(tables, where, today, chosen)
+    summary = serving.append_stable_days(tables, where, today, chosen)
+    if late_pings.is_used(spark, where):
+        late_pings.mark_applied(late_migration_pings(spark, source_dir, tables).where(F.col("date").isin(chosen)), where)
+    return summary
+
+
+def apply_late_pings(spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None) -> DataFrame:
+    """Bring pings that missed the daily append of their date into the stable tables, changing only what they affect.
+
+    For tables kept by daily appends; run it nightly. It may run again at any time, and after
+    `restate_stable_days`. One row per report and day that got pings, with the rows they changed.
+    """
+    tables, today = open_tables(spark, source_dir, as_of)
+    where = root or tables_root(spark, "apply_late_pings", source_dir)
+    return late_pings.apply_late_pings(tables, late_migration_pings(spark, source_dir, tables), where, today)
 
 
 # --- Analyses over everything up to as_of -------------------------------------------------
@@ -440,6 +455,12 @@ def late_ping_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollout_health.late_ping_lag(logged, landings)
 
 
+def late_migration_pings(spark: SparkSession, source_dir: str, tables: PingTables) -> DataFrame:
+    """document_id and date of the migration pings that missed the daily append of their date, by the landing log."""
+    landings = scan_pings(spark, f"{source_dir.rstrip('/')}/ping_landings.parquet", LANDINGS_SCHEMA)
+    return rollout_health.late_pings(tables.migration_stable, landings.where("source = 'migration_stable'"))
+
+
 def late_ping_impact(
     spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
 ) -> DataFrame:
@@ -448,12 +469,11 @@ def late_ping_impact(
     Days with changed rows are those that `restate_stable_days` would change.
     """
     tables, today = open_tables(spark, source_dir, as_of)
-    landings = scan_pings(spark, f"{source_dir.rstrip('/')}/ping_landings.parquet", LANDINGS_SCHEMA)
-    path = f"{root or tables_root(spark, 'late_ping_impact', source_dir)}/late_pings"
+    path = f"{root or tables_root(spark, 'late_ping_impact', source_dir)}/touched_pings"
     yesterday = relative_dates(today)["yesterday"]
-    late = rollout_health.late_pings(tables.migration_stable, landings.where("source = 'migration_stable'"))
-    late.write.mode("overwrite").parquet(path)
-    return rollout_health.late_ping_impact(tables, spark.read.parquet(path), DEFAULT_SPEC.first_day, yesterday)
+    pings = date_window(tables.migration_stable, DEFAULT_SPEC.first_day, yesterday)
+    late_changes.touched_pings(pings, late_migration_pings(spark, source_dir, tables)).write.mode("overwrite").parquet(path)
+    return late_changes.late_ping_impact(tables, pings, spark.read.parquet(path), DEFAULT_SPEC.first_day, yesterday)
 
 
 def deduplicate_pings(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
