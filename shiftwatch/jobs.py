@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from shiftwatch import serving
 from shiftwatch.functions import DateLike, as_date, relative_dates
-from shiftwatch.plans import analyses, approx, clean_history, late_changes, rollout_health
+from shiftwatch.plans import adoption, analyses, approx, clean_history, late_changes, rollout_health
 from shiftwatch.plans.registry import REPORTS, new_app_pings
-from shiftwatch.serving import late_pings
+from shiftwatch.serving import client_histories, late_pings
 from shiftwatch.session import ensure_utc, tables_root
 from shiftwatch.sources import PingTables, current_pings, date_window, load_tables, resolve_as_of, scan_pings, union_pings
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
@@ -200,8 +200,7 @@ def component_report_view(
     tables, today = open_tables(spark, source_dir, as_of)
     where = root or tables_root(spark, "component_report_view", source_dir)
     serving.materialize(tables, where, today, only=report)
-    for each in DEFAULT_SPEC.components:
-        serving.serving_view(spark, where, report, today, component=each)
+    serving.component_views(spark, where, report, today)
     return spark.table(f"{report}_{component}")
 
 
@@ -335,6 +334,32 @@ def migration_progress_by_day(
     return analyses.migration_progress_by_day(new_app, old_app, DEFAULT_SPEC.segment, start, today)
 
 
+def time_to_full_migration(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """How long old-app clients take until everything has migrated, counting those still waiting."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    start = DEFAULT_SPEC.first_day
+    return adoption.time_to_full_migration(migration_pings(tables, today, start), current_old_app(tables, today, start), start, today)
+
+
+def rolling_active_clients(
+    spark: SparkSession, source_dir: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Distinct clients of each app within the last day, 7 days and 28 days, for every date of the rollout.
+
+    Each client's last weeks are stored as of yesterday, so a daily run reads two days of pings:
+    yesterday's from the stable tier and today's from the live one.
+    """
+    tables, today = open_tables(spark, source_dir, as_of)
+    where = root or tables_root(spark, "rolling_active_clients", source_dir)
+
+    def pings(start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
+        return current_new_app(tables, today, start, end), current_old_app(tables, today, start, end)
+
+    histories, closed = client_histories.update(spark, where, pings, DEFAULT_SPEC.first_day, relative_dates(today)["yesterday"])
+    now = adoption.add_days(histories, adoption.client_histories(*pings(today, today), today), 1)
+    return closed.unionByName(adoption.active_clients(now, today, 1))
+
+
 def clients_on_both_apps(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Per hour: clients on the new app, on the old-app segment, and on both."""
     tables, today = open_tables(spark, source_dir, as_of)

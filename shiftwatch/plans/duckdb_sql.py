@@ -4,7 +4,7 @@ The statements run over views named after the six ping tables and are written th
 direct way: per-client window functions, `count(DISTINCT ...)` and full outer joins,
 none of the shuffle-avoiding rewrites of the Spark plans. The tests compare every
 Spark query with its statement here. The run date is derived the same way the jobs
-derive it by default: the newest live migration ping, less one hour.
+derive it by default: the newest live migration ping, less a quarter of an hour.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def _day(col: str = "submission_timestamp") -> str:
     return f"CAST({_utc(col)} AS DATE)"
 
 
-_PARAMS = f"params AS (SELECT CAST({_utc('max(submission_timestamp)')} - INTERVAL 1 HOUR AS DATE) AS as_of FROM migration_live)"
+_PARAMS = f"params AS (SELECT CAST({_utc('max(submission_timestamp)')} - INTERVAL 15 MINUTE AS DATE) AS as_of FROM migration_live)"
 
 
 def _current(name: str, live: str, stable: str) -> str:
@@ -370,6 +370,56 @@ MIGRATION_PROGRESS_BY_DAY = _with(
      WHERE old_daily.date = days.date AND first_new.first_date <= days.date) AS old_app_clients_already_migrated
 FROM days"""
 
+_FIRST_DAY = f"DATE '{_SPEC.first_day}'"
+
+TIME_TO_FULL_MIGRATION = _with(
+    _PARAMS,
+    _MIG,
+    _CORE,
+    _long(),
+    f"""entries AS (
+  SELECT client_id, min(CAST(ts AS DATE)) AS entry FROM core
+  WHERE client_id IS NOT NULL AND date >= {_FIRST_DAY} AND normalized_app_name = '{_SPEC.segment.app_name}'
+    AND normalized_os = '{_SPEC.segment.os}' AND metadata.uri.app_update_channel = '{_SPEC.segment.channel}' GROUP BY 1
+), sent AS (
+  SELECT DISTINCT client_info.client_id AS client_id, date FROM mig WHERE client_info.client_id IS NOT NULL AND date >= {_FIRST_DAY}
+), results AS (
+  SELECT sent.client_id, sent.date, migration_type, arg_max(any_failures, (long.ts, any_failures)) AS failed
+  FROM sent JOIN long ON long.client_id = sent.client_id AND CAST(long.ts AS DATE) BETWEEN {_FIRST_DAY} AND sent.date AND any_failures IS NOT NULL
+  GROUP BY ALL
+), done AS (
+  SELECT client_id, min(date) AS done FROM sent
+  WHERE NOT EXISTS (SELECT 1 FROM results r WHERE r.client_id = sent.client_id AND r.date = sent.date AND r.failed) GROUP BY 1
+), clients AS (
+  SELECT date_diff('day', entry, coalesce(done, as_of)) AS day, done IS NOT NULL AS migrated
+  FROM entries LEFT JOIN done USING (client_id), params WHERE done IS NULL OR done >= entry
+), numbers AS (
+  SELECT unnest(range(date_diff('day', {_FIRST_DAY}, as_of) + 1)) AS n FROM params
+), days AS (
+  SELECT n, (SELECT count(*) FROM clients WHERE day >= n) AS at_risk, (SELECT count(*) FROM clients WHERE day = n AND migrated) AS migrated,
+    (SELECT count(*) FROM clients WHERE day = n AND NOT migrated) AS censored FROM numbers
+)""",
+) + """SELECT CAST(n AS INTEGER) AS day_number, at_risk, migrated, censored,
+  (SELECT product(CASE WHEN d.at_risk = 0 THEN 1 ELSE 1 - d.migrated / d.at_risk END) FROM days d WHERE d.n <= days.n) AS waiting_share
+FROM days"""
+
+ROLLING_ACTIVE_CLIENTS = _with(
+    _PARAMS,
+    _MIG,
+    _BASE,
+    _CORE,
+    _SIDES,
+    f"""active AS (
+  SELECT DISTINCT 'new' AS app, client_id, CAST(ts AS DATE) AS day FROM new_side WHERE client_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'old', client_id, CAST(ts AS DATE) FROM old_side WHERE client_id IS NOT NULL
+), days AS (
+  SELECT app, CAST(d AS DATE) AS date FROM (SELECT unnest(['new', 'old']) AS app),
+    (SELECT unnest(generate_series({_FIRST_DAY}, (SELECT as_of FROM params), INTERVAL 1 DAY)) AS d)
+)""",
+) + f"""SELECT days.app, days.date, count(DISTINCT client_id) FILTER (WHERE day = days.date) AS clients_1d,
+  count(DISTINCT client_id) FILTER (WHERE day > days.date - 7) AS clients_7d, count(DISTINCT client_id) AS clients_28d
+FROM days LEFT JOIN active ON active.app = days.app AND day BETWEEN greatest({_FIRST_DAY}, days.date - 27) AND days.date GROUP BY ALL"""
+
 STUCK_CLIENTS = _with(_PARAMS, _MIG, _long()) + """SELECT client_id, migration_type, failed_pings, first_failure, last_failure FROM (
   SELECT client_id, migration_type,
     (count(*) FILTER (WHERE any_failures)) AS failed_pings, (count(*) FILTER (WHERE NOT any_failures)) AS passed_pings,

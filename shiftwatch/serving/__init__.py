@@ -376,6 +376,16 @@ def _slice(report: str, component: str | None) -> str:
     return f"SELECT * FROM {report}" + ("" if component is None else f" WHERE migration_type = '{component}'")
 
 
+def component_views(spark: SparkSession, root: str, report: str, as_of: DateLike, spec: RolloutSpec = DEFAULT_SPEC) -> list[tuple[str, str | None]]:
+    """Store a report's view and, on top of it, those of all its components; returns (view, component) of each dashboard output."""
+    serving_view(spark, root, report, as_of, spec=spec)
+    if not _report(report).per_component:
+        return [(report, None)]
+    for component in spec.components:
+        _store_view(spark, f"{report}_{component}", _slice(report, component), {})
+    return [(f"{report}_{component}", component) for component in spec.components]
+
+
 def publish_views(spark: SparkSession, root: str, as_of: DateLike, spec: RolloutSpec = DEFAULT_SPEC, parallelism: int = 4) -> DataFrame:
     """Store every dashboard output as a view: one per report, or one per component where a report has them.
 
@@ -385,11 +395,7 @@ def publish_views(spark: SparkSession, root: str, as_of: DateLike, spec: Rollout
     reader.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
 
     def publish(report: str) -> list[tuple]:
-        serving_view(spark, root, report, as_of, spec=spec)
-        components = spec.components if _report(report).per_component else [None]
-        for component in filter(None, components):
-            _store_view(spark, f"{report}_{component}", _slice(report, component), {})
-        names = [(report if c is None else f"{report}_{c}", c) for c in components]
+        names = component_views(spark, root, report, as_of, spec)
         read = [reader.table(name).agg(F.count(F.lit(1)), F.min("date"), F.max("date")) for name, _ in names]
         seen = reduce(DataFrame.unionAll, [df.select(F.lit(c).cast("string"), "*") for df, (_, c) in zip(read, names)])
         return [(report, *row) for row in seen.collect()]
