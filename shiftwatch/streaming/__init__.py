@@ -1,6 +1,6 @@
 """Keeping today's live tables current as pings stream in.
 
-Three patterns, all restartable from their checkpoint with no row counted twice:
+Four patterns, all restartable from their checkpoint with no row counted twice:
 
 - `stream_live_refresh`: for reports that need a per-client step (Spark cannot run a
   two-level aggregation or a distinct count on a stream), each micro-batch's raw
@@ -21,13 +21,16 @@ Three patterns, all restartable from their checkpoint with no row counted twice:
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Iterable
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shiftwatch.functions import DateLike, as_date, reason_catalog, time_bucket, utc_date
+from shiftwatch.functions import DateLike, as_date, outcome_label, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import decode_reasons, histogram, metric_present, segment_filter, unpivot_components
 from shiftwatch.serving import refresh_live, write_live
 from shiftwatch.sources import PingTables, date_window, union_pings
@@ -224,3 +227,83 @@ def stream_hourly_active_clients(
         write_live(out, root, "hourly_active_clients", today)
 
     return _start(stream, handle, checkpoint, trigger, "append")
+
+
+CHANGES = "minute_us bigint, failed int, clients bigint"
+
+
+def outcome_changes(pings: DataFrame, as_of: DateLike, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
+    """A stream of changes to the number of clients by first minute (in microseconds) and failed components.
+
+    A client whose first minute or failures change is taken away where it counted before and added
+    where it counts now. Repeated and late pings need no special care, since only the earliest time and
+    the set of failed components are kept. Pings of a client that meet in one batch are combined
+    before they are sent to its state. Pings without a client id count as those of one client.
+    """
+    today = as_date(as_of)
+    start = int(dt.datetime.combine(today, dt.time(), dt.timezone.utc).timestamp() * 1_000_000)
+    failed = [F.when(F.col("metrics.boolean").getField(spec.flag_field(c)), 1 << i).otherwise(0) for i, c in enumerate(spec.components)]
+    rows = _today(pings, today).select(
+        F.coalesce(F.concat(F.lit("="), F.col("client_info.client_id")), F.lit("none")).alias("client"),
+        F.unix_micros(time_bucket("submission_timestamp", "minute")).alias("minute_us"),
+        sum(failed[1:], failed[0]).cast("bigint").alias("failures"),
+    )
+
+    def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.groupby(["client", "failures"], as_index=False)["minute_us"].min()[["client", "minute_us", "failures"]]
+
+    def update(client: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        minute, failures = state.get if state.exists else (0, 0)
+        known = minute >= start  # else there is no state, or one of an earlier day
+        before = (minute, failures.bit_count())
+        if not known:
+            minute, failures = 1 << 62, 0
+        for frame in frames:
+            minute = min(minute, int(frame["minute_us"].min()))
+            for found in frame["failures"].unique():
+                failures |= int(found)
+        state.update((minute, failures))
+        after = (minute, failures.bit_count())
+        if not known or before != after:
+            yield pd.DataFrame([(*after, 1), *([(*before, -1)] if known else [])], columns=["minute_us", "failed", "clients"])
+
+    combined = rows.mapInPandas(combine, "client string, minute_us bigint, failures bigint").groupBy("client")
+    return combined.applyInPandasWithState(update, CHANGES, "minute_us bigint, failures bigint", "update", GroupStateTimeout.NoTimeout)
+
+
+def stream_client_outcomes(
+    stream: DataFrame,
+    root: str,
+    counts: str,
+    checkpoint: str,
+    as_of: DateLike,
+    spec: RolloutSpec = DEFAULT_SPEC,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep `<root>/client_outcomes_live` current at the cost of each batch's own pings.
+
+    Clients by first minute and failed components are kept below `counts`, in two folders that
+    batches write in turn. A replayed batch starts from the other one again, so nothing is added twice.
+    """
+    today = as_date(as_of)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, counts.rstrip("/")
+        if batch_id:
+            batch = batch.unionByName(spark.read.schema(CHANGES).parquet(f"{path}/{(batch_id - 1) % 2}"))
+        totals = batch.groupBy("minute_us", "failed").agg(F.sum("clients").alias("clients")).where("clients != 0")
+        totals.write.mode("overwrite").parquet(f"{path}/{batch_id % 2}")
+        minute = F.timestamp_micros("minute_us")
+        rows = spark.read.schema(CHANGES).parquet(f"{path}/{batch_id % 2}").where(utc_date(minute) == F.lit(today))
+        outcome = outcome_label(F.col("failed"), len(spec.components))
+        report = rows.groupBy(minute.alias("minute")).agg(
+            F.sum("clients").alias("attempts"),
+            *[
+                F.sum(F.when(outcome == label, F.col("clients")).otherwise(0)).alias(name)
+                for label, name in (("success", "successes"), ("partial", "partial_successes"), ("failure", "failures"))
+            ],
+        )
+        write_live(report.select(utc_date("minute").alias("date"), "*"), root, "client_outcomes", today)
+
+    return _start(outcome_changes(stream, today, spec), handle, checkpoint, trigger, "update")

@@ -135,3 +135,23 @@ def test_a_stream_resumed_the_next_day_serves_that_day_alone(spark, scratch, sou
     live = rows(serving.read_table(spark, f"{work}/tables", "failure_reasons", serving.LIVE))
     assert {r[0] for r in live} == {today}
     same_rows(rows(spark.table("streamed_reasons").where(F.col("date") == F.lit(today))), live)
+
+
+def test_outcomes_kept_as_state_equal_the_live_report(spark, scratch, source):
+    tables, today = jobs.open_tables(spark, source)
+    work = os.path.join(scratch, "stream", uuid.uuid4().hex)
+    writers = [feed_writer(spark, source, "migration_live", f"{work}/feed")]
+    run_with_restart(
+        lambda: streaming.stream_client_outcomes(
+            streaming.read_stream(spark, f"{work}/feed/*", "migration", max_files=1),
+            f"{work}/tables",
+            f"{work}/counts",
+            f"{work}/checkpoint",
+            today,
+            trigger={"availableNow": True},
+        ),
+        writers,
+    )
+    streamed = rows(serving.read_table(spark, f"{work}/tables", "client_outcomes", serving.LIVE))
+    same_rows(streamed, rows(REPORTS["client_outcomes"].build(tables, today, today, today, serving.LIVE)))
+    assert len(streamed) > 10
