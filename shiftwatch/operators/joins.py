@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import code_to_string
+from shiftwatch.operators.projection import replace_reason
 
 
 def decode_reasons(
@@ -21,11 +22,10 @@ def decode_reasons(
     Runs after aggregation, on counts rather than pings. Spark knows the literal
     catalog's size and chooses the join by it.
     """
-    joined = counts.join(catalog, counts[column] == catalog["code"], "left")
-    decoded = F.coalesce(catalog[label], code_to_string(counts[column]))
-    return joined.select(
-        *[decoded.alias(label) if c == column else counts[c] for c in counts.columns]
-    )
+    names = catalog.select(F.col("code").alias("_code"), F.col(label).alias("_name"))
+    joined = counts.join(names, F.col(column) == F.col("_code"), "left")
+    decoded = replace_reason(joined, column, F.coalesce("_name", code_to_string(F.col(column))))
+    return decoded.drop("_code", "_name").withColumnRenamed(column, label)
 
 
 def align_series(a: DataFrame, b: DataFrame, on: Iterable[str], fill: int = 0) -> DataFrame:

@@ -4,9 +4,11 @@ A plain `row_number()` over `PARTITION BY client` sends all of a client's rows t
 task. One stuck client sends about a tenth of all migration pings, so that task would
 hold a tenth of the data. Here the rows are numbered in two levels instead:
 
-1. within (client, component, hour), with an ordinary window: bounded per task;
-2. the sizes of those hour buckets are summed per (client, component) in time order,
-   over a table with one row per bucket, which gives each bucket's starting offset.
+1. within (client, component, minute), with an ordinary window, so that a burst of
+   retries inside an hour is spread over its minutes;
+2. the sizes of those minutes are summed per (client, component) in time order, over a
+   table with one small row per minute with attempts, which gives each minute's starting
+   offset.
 
 The row's number is its bucket's offset plus its position inside the bucket. Ties on
 (timestamp, version) get consecutive numbers in an arbitrary order, as with a single
@@ -27,7 +29,7 @@ def attempt_numbers(
     rows: DataFrame,
     group_keys: Iterable[str] = ("client_id", "migration_type"),
     order_cols: Iterable[str] = ("submission_timestamp", "migration_version"),
-    bucket_unit: str = "hour",
+    bucket_unit: str = "minute",
     name: str = "attempt_number",
 ) -> DataFrame:
     """Add a 1-based attempt number per group, ordered by `order_cols`.

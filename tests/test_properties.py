@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import data_dir, same_rows
 from shiftwatch import jobs
+from shiftwatch.operators import attempt_numbers, decode_reasons
 from shiftwatch.plans.registry import REPORTS
 
 
@@ -88,3 +90,20 @@ def test_input_order_and_partitioning_do_not_matter(opened, name):
         ]
     )
     same_rows(rows(build(opened, name, tables=shuffled)), rows(build(opened, name)))
+
+
+def test_a_burst_within_an_hour_is_numbered_as_by_one_window(spark):
+    start = dt.datetime(2026, 2, 3, 7)
+    rows = [(client, "history", start + dt.timedelta(seconds=7 * i % 3_600, microseconds=i), "1") for i in range(2_000) for client in ("hot", None)]
+    attempts = spark.createDataFrame(rows, "client_id string, migration_type string, submission_timestamp timestamp, migration_version string")
+    plain = F.row_number().over(Window.partitionBy("client_id", "migration_type").orderBy("submission_timestamp", "migration_version"))
+    numbered = attempt_numbers(attempts).withColumn("plain", plain)
+    assert numbered.where("attempt_number != plain").count() == 0 and numbered.count() == len(rows)
+
+
+def test_decoding_keeps_the_place_of_the_column(spark):
+    counts = spark.createDataFrame([(1, 2, 5), (1, None, 6), (1, 99, 7)], "a int, code long, n long")
+    catalog = spark.createDataFrame([(2, "disk full")], "code long, reason string")
+    decoded = decode_reasons(counts, catalog, "code", "reason")
+    assert decoded.columns == ["a", "reason", "n"]
+    assert {tuple(r) for r in decoded.collect()} == {(1, "disk full", 5), (1, None, 6), (1, "99", 7)}
