@@ -462,6 +462,12 @@ def failure_reason_surges(spark: SparkSession, source_dir: str, as_of: DateLike
     return rollout_health.failure_reason_surges(migration_pings(tables, today, DEFAULT_SPEC.first_day))
 
 
+def first_bad_build(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per component, the app build from which first attempts fail more often than before, and whether that calls for an alarm."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return rollout_health.first_bad_build(migration_pings(tables, today, DEFAULT_SPEC.first_day))
+
+
 def failing_component_pairs(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """For each pair of components: clients that failed both, and how far that exceeds chance."""
     tables, today = open_tables(spark, source_dir, as_of)

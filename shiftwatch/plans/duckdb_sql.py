@@ -370,6 +370,7 @@ MIGRATION_PROGRESS_BY_DAY = _with(
      WHERE old_daily.date = days.date AND first_new.first_date <= days.date) AS old_app_clients_already_migrated
 FROM days"""
 
+_COMPONENT_LIST = "SELECT unnest([" + ", ".join(f"'{c}'" for c in _C) + "]) AS migration_type"
 _FIRST_DAY = f"DATE '{_SPEC.first_day}'"
 
 TIME_TO_FULL_MIGRATION = _with(
@@ -420,6 +421,36 @@ ROLLING_ACTIVE_CLIENTS = _with(
   count(DISTINCT client_id) FILTER (WHERE day > days.date - 7) AS clients_7d, count(DISTINCT client_id) AS clients_28d
 FROM days LEFT JOIN active ON active.app = days.app AND day BETWEEN greatest({_FIRST_DAY}, days.date - 27) AND days.date GROUP BY ALL"""
 
+FIRST_BAD_BUILD = _with(
+    _PARAMS,
+    _MIG,
+    "flags AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS migration_type, client_info.client_id AS client_id, client_info.app_build AS app_build, ts, "
+        f"metrics.boolean.{_SPEC.flag_field(c)} AS failed FROM mig WHERE date >= {_FIRST_DAY}"
+        for c in _C
+    )
+    + ")",
+    """firsts AS (
+  SELECT * FROM flags WHERE client_id IS NOT NULL AND app_build IS NOT NULL AND failed IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY migration_type, client_id ORDER BY ts, length(app_build), app_build, failed DESC) = 1
+), splits AS (
+  SELECT b.migration_type, b.app_build, count(*) AS n, count(*) FILTER (WHERE failed) AS bad,
+    count(*) FILTER (WHERE (length(f.app_build), f.app_build) < (length(b.app_build), b.app_build)) AS clients_before,
+    count(*) FILTER (WHERE failed AND (length(f.app_build), f.app_build) < (length(b.app_build), b.app_build)) AS failed_before
+  FROM (SELECT DISTINCT migration_type, app_build FROM firsts) b JOIN firsts f USING (migration_type) GROUP BY ALL
+), scored AS (
+  SELECT *, n - clients_before AS clients_after, bad - failed_before AS failed_after,
+    ((bad - failed_before) / (n - clients_before) - failed_before / clients_before)
+      / sqrt(bad / n * (1 - bad / n) * (1 / clients_before + 1 / (n - clients_before))) AS z
+  FROM splits WHERE clients_before > 0 AND bad > 0 AND bad < n
+), best AS (
+  SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY migration_type ORDER BY z DESC, length(app_build), app_build) = 1
+)""",
+) + f"""SELECT migration_type, app_build, clients_before, failed_before, clients_after, failed_after, z,
+  coalesce(z > 0 AND (SELECT count(*) FROM scored) * exp(-z * z / 2) / 2 <= 0.01, false) AS alarm
+FROM ({_COMPONENT_LIST}) LEFT JOIN best USING (migration_type)"""
+
 STUCK_CLIENTS = _with(_PARAMS, _MIG, _long()) + """SELECT client_id, migration_type, failed_pings, first_failure, last_failure FROM (
   SELECT client_id, migration_type,
     (count(*) FILTER (WHERE any_failures)) AS failed_pings, (count(*) FILTER (WHERE NOT any_failures)) AS passed_pings,
@@ -427,8 +458,6 @@ STUCK_CLIENTS = _with(_PARAMS, _MIG, _long()) + """SELECT client_id, migration_t
   FROM long WHERE client_id IS NOT NULL GROUP BY ALL
 ) WHERE failed_pings >= 3 AND passed_pings = 0"""
 
-_COMPONENT_LIST = "SELECT unnest([" + ", ".join(f"'{c}'" for c in _C) + "]) AS migration_type"
-
 RECOVERED_CLIENTS = _with(
     _PARAMS,
     _MIG,

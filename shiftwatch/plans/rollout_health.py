@@ -113,6 +113,46 @@ def failing_component_pairs(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC)
     return found.select("*", lift.alias("lift"))
 
 
+def first_bad_build(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, false_alarms: float = 0.01) -> DataFrame:
+    """Per component, the build from which clients' first attempts fail most clearly more often than before.
+
+    Each build but the lowest splits the clients into those on lower builds and the others, whose failed
+    shares are compared by a z statistic; the split with the highest one is returned. `alarm` holds
+    the chance of any false alarm, over all splits of all components, at `false_alarms` or less. Builds are
+    ordered by length, then bytes. Pings are combined to one row a client before builds are compared.
+    """
+    rows = unpivot_components(pings, ["any_failures"], keep=("client_id", "app_build", "submission_timestamp"), spec=spec)
+    rows = rows.where("client_id IS NOT NULL AND app_build IS NOT NULL AND any_failures IS NOT NULL")
+    size = F.length("app_build").alias("size")
+    first = rows.groupBy("client_id", "migration_type").agg(
+        F.min(F.struct("submission_timestamp", size, "app_build", (~F.col("any_failures")).alias("passed"))).alias("first")
+    )
+    builds = first.groupBy("migration_type", "first.size", "first.app_build").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("first.passed")).alias("bad"))
+    component = Window.partitionBy("migration_type")
+    lower = component.orderBy("size", "app_build").rowsBetween(Window.unboundedPreceding, -1)
+    splits = builds.select(
+        "migration_type",
+        "size",
+        "app_build",
+        F.sum("n").over(lower).alias("clients_before"),
+        F.sum("bad").over(lower).alias("failed_before"),
+        F.sum("n").over(component).alias("n"),
+        F.sum("bad").over(component).alias("bad"),
+    ).where("clients_before IS NOT NULL AND bad > 0 AND bad < n")
+    splits = splits.withColumn("clients_after", F.expr("n - clients_before")).withColumn("failed_after", F.expr("bad - failed_before"))
+    z = F.expr("(failed_after / clients_after - failed_before / clients_before) / sqrt(bad / n * (1 - bad / n) * (1 / clients_before + 1 / clients_after))")
+    splits = splits.withColumn("z", z)
+    best = component.orderBy(F.desc("z"), "size", "app_build")
+    found = splits.select("*", F.count(F.lit(1)).over(component).alias("splits"), F.row_number().over(best).alias("place")).where("place = 1")
+    # One row a component from here on.
+    tried = F.sum("splits").over(Window.partitionBy(F.lit(0)))
+    alarm = (F.col("z") > 0) & (tried * F.exp(-F.col("z") * F.col("z") / 2) / 2 <= false_alarms)
+    columns = ["app_build", "clients_before", "failed_before", "clients_after", "failed_after", "z"]
+    every = pings.sparkSession.createDataFrame([(c,) for c in spec.components], "migration_type string")
+    found = every.join(found.select("migration_type", *columns, alarm.alias("alarm")), "migration_type", "left")
+    return found.select("migration_type", *columns, F.coalesce("alarm", F.lit(False)).alias("alarm"))
+
+
 def late_ping_lag(sources: dict[str, DataFrame], landings: DataFrame) -> DataFrame:
     """Per ping table and day: how long pings took to land, and how many missed the day's closing.
 

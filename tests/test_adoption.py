@@ -1,4 +1,4 @@
-"""Time to full migration on a hand-worked table, and rolling counts of clients day by day. Pings are made up for the tests."""
+"""Time to full migration on a hand-worked table, rolling counts of clients day by day, and a bad build. Pings are made up for the tests."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import uuid
 
 import pytest
 
-from shiftwatch.plans import adoption
+from shiftwatch.plans import adoption, rollout_health
 from shiftwatch.serving import client_histories
 from shiftwatch.sources.schemas import core_schema, migration_schema
 from shiftwatch.spec import DEFAULT_SPEC
@@ -66,3 +66,17 @@ def test_rolling_counts_need_only_new_days(spark, scratch):
     expected = {("new", d): tuple(len({c for c, e in seen if d - span < e <= d}) for span in (1, 7, 28)) for d in range(days)}
     assert found == expected | {("old", d): (0, 0, 0) for d in range(days)}
     assert asked[-2:] == [(FIRST + dt.timedelta(days=d),) * 2 for d in (days - 2, days - 1)]
+
+
+def test_a_planted_bad_build_raises_the_only_alarm(spark):
+    pings = []
+    for i in range(240):
+        build = ("98", "99", "100", "101")[i % 4]
+        ping = migration(f"c{i}", at(i % 9), history=len(build) == 3 and i % 3 > 0, logins=i // 4 % 5 == 0)
+        again = migration(f"c{i}", at(20), history=True)  # not a first attempt
+        pings += [ping | {"client_info": {"client_id": f"c{i}", "app_build": build}}, again | {"client_info": {"client_id": f"c{i}", "app_build": "98"}}]
+    found = {r["migration_type"]: r for r in rollout_health.first_bad_build(spark.createDataFrame(pings, migration_schema())).collect()}
+    assert len(found) == len(DEFAULT_SPEC.components)
+    assert [c for c, r in found.items() if r["alarm"]] == ["history"]
+    assert tuple(found["history"])[1:6] == ("100", 120, 0, 120, 80)
+    assert found["logins"]["z"] is not None and tuple(found["gecko"])[1:] == (None,) * 6 + (False,)

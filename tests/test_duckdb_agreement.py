@@ -59,6 +59,7 @@ CASES = {
     "failing_component_pairs": (jobs.failing_component_pairs, q.FAILING_COMPONENT_PAIRS),
     "late_ping_lag": (jobs.late_ping_lag, q.LATE_PING_LAG),
     "time_to_full_migration": (jobs.time_to_full_migration, q.TIME_TO_FULL_MIGRATION),
+    "first_bad_build": (jobs.first_bad_build, q.FIRST_BAD_BUILD),
     "rolling_active_clients": (jobs.rolling_active_clients, q.ROLLING_ACTIVE_CLIENTS),
     "deduplicate_pings": (jobs.deduplicate_pings, q.DEDUPLICATE_PINGS),
 }
