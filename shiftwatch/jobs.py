@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch import serving
 from shiftwatch.functions import DateLike, as_date, relative_dates
-from shiftwatch.plans import adoption, analyses, approx, clean_history, late_changes, rollout_health
+from shiftwatch.plans import adoption, analyses, approx, clean_history, failure_causes, late_changes, rollout_health
 from shiftwatch.plans.registry import REPORTS, new_app_pings
 from shiftwatch.serving import client_histories, late_pings
 from shiftwatch.session import ensure_utc, tables_root
@@ -474,6 +474,32 @@ def failing_component_pairs(spark: SparkSession, source_dir: str, as_of: DateLik
     return rollout_health.failing_component_pairs(migration_pings(tables, today, DEFAULT_SPEC.first_day))
 
 
+def outcomes_by_last_old_app(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Migration outcomes by the app, system and update channel that clients used last before they migrated."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    start = DEFAULT_SPEC.first_day
+    return failure_causes.outcomes_by_last_old_app(migration_pings(tables, today, start), current_old_app(tables, today, start))
+
+
+def returns_to_old_app(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per component, whether clients for whom it failed go back to the old app more often than others."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    start = DEFAULT_SPEC.first_day
+    return failure_causes.returns_to_old_app(migration_pings(tables, today, start), current_old_app(tables, today, start), today)
+
+
+def slower_component_versions(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Per component version, how often its migrations take longer than those of the other versions."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return failure_causes.slower_component_versions(migration_pings(tables, today, DEFAULT_SPEC.first_day))
+
+
+def failure_reason_sets(spark: SparkSession, source_dir: str, as_of: DateLike | None = None) -> DataFrame:
+    """Sets of failure reasons, across components, that occur together in one migration attempt."""
+    tables, today = open_tables(spark, source_dir, as_of)
+    return failure_causes.failure_reason_sets(migration_pings(tables, today, DEFAULT_SPEC.first_day))
+
+
 def late_ping_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per ping table and day: how long pings took to land and how many missed the daily append.
 

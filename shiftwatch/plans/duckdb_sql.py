@@ -637,6 +637,71 @@ SELECT a, b, count(fa), count(*) FILTER (fa), count(*) FILTER (fb), count(*) FIL
   count(*) FILTER (fa AND fb) * count(fa) / nullif(count(*) FILTER (fa) * count(*) FILTER (fb), 0)
 FROM pairs LEFT JOIN joined USING (a, b) GROUP BY 1, 2"""
 
+_OLD_APP = "normalized_app_name, normalized_os, metadata.uri.app_update_channel"
+OUTCOMES_BY_LAST_OLD_APP = f"""{_PINGS},
+clients AS (
+  SELECT client_info.client_id AS client, min(ts) AS start, {' + '.join(f'CAST({_any_failed(c)} AS INT)' for c in _C)} AS failed
+  FROM m WHERE {_ROLLOUT} AND client_info.client_id IS NOT NULL GROUP BY 1
+),
+old AS (SELECT client_id AS client, ts, ({', '.join(f"coalesce('a' || {f}, 'b')" for f in _OLD_APP.split(', '))}) AS place, {_OLD_APP} FROM c WHERE {_ROLLOUT}),
+origins AS (
+  SELECT clients.*, epoch_us(start) - epoch_us(ts) AS gap, normalized_app_name AS app, normalized_os AS os, app_update_channel AS channel,
+    row_number() OVER (PARTITION BY clients.client ORDER BY ts DESC, place) AS n
+  FROM clients LEFT JOIN old ON old.client = clients.client AND ts <= start
+),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY gap IS NULL, app, os, channel ORDER BY gap) AS part FROM origins WHERE n = 1)
+SELECT gap IS NOT NULL, app, os, channel, count(*), count(*) FILTER (failed = 0), count(*) FILTER (failed BETWEEN 1 AND {len(_C) - 1}),
+  count(*) FILTER (failed = {len(_C)}), min(gap) FILTER (part >= 0.5)
+FROM ranked GROUP BY ALL"""
+
+RETURNS_TO_OLD_APP = f"""{_PINGS},
+firsts AS (SELECT client, min(date) AS start FROM mig GROUP BY 1),
+old AS (
+  SELECT DISTINCT client_id AS client, date FROM c WHERE normalized_app_name = '{_SPEC.segment.app_name}'
+    AND normalized_os = '{_SPEC.segment.os}' AND metadata.uri.app_update_channel = '{_SPEC.segment.channel}'
+),
+flags AS ({' UNION ALL '.join(f"SELECT client, start, '{c}' AS kind, bool_or(metrics.boolean.{_SPEC.flag_field(c)}) AS failed FROM mig JOIN firsts USING (client) WHERE date = start GROUP BY 1, 2" for c in _C)}),
+watched AS (
+  SELECT kind, failed, EXISTS (SELECT 1 FROM old WHERE old.client = flags.client AND old.date BETWEEN start + 1 AND start + 7) AS back
+  FROM flags, params WHERE start <= as_of - 7
+),
+counts AS (
+  SELECT kind, count(*) FILTER (failed) AS f, count(*) FILTER (failed AND back) AS fb, count(*) FILTER (NOT failed) AS p, count(*) FILTER (NOT failed AND back) AS pb
+  FROM (SELECT unnest({list(_C)}) AS kind) LEFT JOIN watched USING (kind) GROUP BY 1
+)
+SELECT kind, f, fb, p, pb, fb / nullif(f, 0) / nullif(pb / nullif(p, 0), 0) FROM counts"""
+
+SLOWER_COMPONENT_VERSIONS = _with(
+    _PARAMS,
+    _MIG,
+    _long(),
+    f"""durations AS (SELECT migration_type AS kind, migration_version AS version, duration, count(*) AS n FROM long WHERE {_ROLLOUT} AND duration IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT a.kind, a.version, sum(a.n * b.n * CASE WHEN a.duration > b.duration THEN 2 WHEN a.duration = b.duration THEN 1 ELSE 0 END) / sum(a.n * b.n) / 2 AS share
+  FROM durations a JOIN durations b ON a.kind = b.kind AND a.version IS DISTINCT FROM b.version GROUP BY 1, 2
+),
+ranked AS (SELECT migration_type AS kind, migration_version AS version, duration, cume_dist() OVER (PARTITION BY migration_type, migration_version ORDER BY duration) AS part FROM long WHERE {_ROLLOUT} AND duration IS NOT NULL),
+versions AS (SELECT kind, version, count(*) AS pings, min(duration) FILTER (part >= 0.5) AS median FROM ranked GROUP BY 1, 2)""",
+) + """SELECT v.kind, v.version, pings, CAST(sum(pings) OVER (PARTITION BY v.kind) - pings AS BIGINT), median, share
+FROM versions v LEFT JOIN pairs p ON p.kind = v.kind AND p.version IS NOT DISTINCT FROM v.version"""
+
+FAILURE_REASON_SETS = f"""{_PINGS},
+coded AS (SELECT DISTINCT client, [{', '.join(f"metrics.counter.{_SPEC.failure_field(c)}" for c in _C)}] AS codes FROM mig),
+named AS (
+  SELECT client, list_filter(list_transform(codes, lambda code, i: {list(_C)}[i] || ':' ||
+    CASE WHEN code BETWEEN 1 AND {len(_SPEC.failure_reasons)} THEN {list(_SPEC.failure_reasons)}[code] ELSE CAST(code AS VARCHAR) END), lambda x: x IS NOT NULL) AS items FROM coded
+),
+subsets AS (
+  SELECT DISTINCT client, list_sort(list_filter(items, lambda x, i: (mask >> (i - 1)) & 1 = 1)) AS items
+  FROM (SELECT client, items, unnest(range(1, 1 << len(items))) AS mask FROM named WHERE len(items) > 0)
+),
+counts AS (SELECT items, count(*) AS clients, (SELECT count(DISTINCT client) FROM subsets) AS n FROM subsets GROUP BY 1),
+frequent AS (SELECT * FROM counts WHERE clients * 100 >= n),
+chances AS (
+  SELECT f.items, product(s.clients / s.n) AS chance FROM (SELECT items, unnest(items) AS item FROM frequent) f JOIN frequent s ON s.items = [f.item] GROUP BY 1
+)
+SELECT array_to_string(items, ' + '), len(items), clients, clients / n, clients / n / chance FROM frequent JOIN chances USING (items) WHERE len(items) > 1"""
+
 _LOGGED = ("migration_live", "baseline_live", "core_live", "migration_stable")
 LATE_PING_LAG = f"""WITH pings AS (
   {' UNION ALL '.join(f"SELECT '{t}' AS source, document_id, min({_utc()}) AS submitted FROM {t} GROUP BY 2" for t in _LOGGED)}

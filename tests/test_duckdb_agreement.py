@@ -60,6 +60,10 @@ CASES = {
     "late_ping_lag": (jobs.late_ping_lag, q.LATE_PING_LAG),
     "time_to_full_migration": (jobs.time_to_full_migration, q.TIME_TO_FULL_MIGRATION),
     "first_bad_build": (jobs.first_bad_build, q.FIRST_BAD_BUILD),
+    "outcomes_by_last_old_app": (jobs.outcomes_by_last_old_app, q.OUTCOMES_BY_LAST_OLD_APP),
+    "returns_to_old_app": (jobs.returns_to_old_app, q.RETURNS_TO_OLD_APP),
+    "slower_component_versions": (jobs.slower_component_versions, q.SLOWER_COMPONENT_VERSIONS),
+    "failure_reason_sets": (jobs.failure_reason_sets, q.FAILURE_REASON_SETS),
     "rolling_active_clients": (jobs.rolling_active_clients, q.ROLLING_ACTIVE_CLIENTS),
     "deduplicate_pings": (jobs.deduplicate_pings, q.DEDUPLICATE_PINGS),
 }
