@@ -1,8 +1,9 @@
-"""Web archives: writing pages as WARC records and reading them back record by record."""
+"""Web archives: writing pages as WARC records, and reading these or other archives record by record."""
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -20,6 +21,9 @@ from .common import freeze, shared_folder, table
 MIN_SHARED_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 1 << 16
+PAGE = "urn:page:"
+# What a revisit must name as its reason: an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORDS = pa.schema(
     [
@@ -30,9 +34,11 @@ RECORDS = pa.schema(
         ("payload_bytes", pa.int64()),
         ("payload_digest", pa.string()),
         ("refers_to", pa.int64()),
+        ("record_id", pa.string()),
+        ("refers_to_id", pa.string()),
     ]
 )
-RECORDS_DDL = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
+RECORDS_DDL = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long, record_id string, refers_to_id string"
 
 
 def headers(first: str, fields: dict[str, object]) -> bytes:
@@ -48,15 +54,35 @@ def parse_headers(block: bytes) -> dict[str, str]:
 
 
 def record_id(page: int | None) -> str | None:
-    return None if page is None else f"<urn:page:{page}>"
+    return None if page is None else f"<{PAGE}{page}>"
 
 
 def page_of(identifier: str | None) -> int | None:
-    return int(identifier.strip("<>").rpartition(":")[2]) if identifier else None
+    """The page_id in an identifier of `record_id`; None for any other one."""
+    number = (identifier or "").strip("<>").removeprefix(PAGE)
+    return int(number) if record_id(number) == identifier and number.removeprefix("-").isdecimal() else None
+
+
+def sha1_label(data: bytes) -> str:
+    return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+
+
+def parse_digest(label: str | None) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest like `sha1:...`, in base 32 or hexadecimal; None if there is none or it isn't known."""
+    name, _, value = (label or "").partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    size = hashlib.new(name).digest_size
+    return name, bytes.fromhex(value) if len(value) == 2 * size else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+
+
+def differs(data: bytes, digest: tuple[str, bytes] | None) -> bool:
+    return digest is not None and hashlib.new(digest[0], data).digest() != digest[1]
 
 
 def format_record(row: dict) -> bytes:
-    """One WARC record as a gzip member of its own. A revisit holds the HTTP headers only."""
+    """One WARC record as a gzip member of its own, dated now. A revisit holds the HTTP headers only."""
     http = headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": row["payload_bytes"]})
     block = http + (row["payload"] or b"")
     digest = base64.b32encode(bytes.fromhex(row["payload_digest"])).decode()
@@ -64,11 +90,13 @@ def format_record(row: dict) -> bytes:
         "WARC/1.1",
         {
             "WARC-Type": row["record_type"],
-            "WARC-Record-ID": record_id(row["page_id"]),
+            "WARC-Record-ID": record_id(row["page_id"]) or f"<{uuid.uuid4().urn}>",
+            "WARC-Date": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
+            "WARC-Profile": SAME_PAYLOAD if row["record_type"] == "revisit" else None,
             "WARC-Target-URI": row["url"],
             "WARC-Refers-To": record_id(row["refers_to"]),
             "WARC-Payload-Digest": f"sha1:{digest}",
-            "WARC-Block-Digest": f"sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}",
+            "WARC-Block-Digest": sha1_label(block),
             "Content-Type": "application/http; msgtype=response",
             "Content-Length": len(block),
         },
@@ -92,34 +120,46 @@ def members(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict]:
-    """The records of an archive in order; raises ValueError where a length or digest is wrong."""
+    """The records of an archive in order, of whatever type; raises ValueError where a length or digest is wrong.
+
+    The payload is what follows the HTTP headers, or the whole block of a record without any. Digests are
+    optional: those given are checked, except that of a payload sent in chunks, which may mean either form.
+    A revisit has no payload of its own, but the size and digest of the one it refers to, where given.
+    """
     for member in members(stream):
         head, _, rest = member.partition(b"\r\n\r\n")
         fields = parse_headers(head)
+        kind, name = fields["warc-type"], fields.get("warc-record-id")
         length = int(fields["content-length"])
         block = rest[:length]
         if rest[length:] != b"\r\n\r\n":
-            raise ValueError(f"{fields.get('warc-record-id')}: the record is not as long as it says")
-        if f"sha1:{base64.b32encode(hashlib.sha1(block).digest()).decode()}" != fields["warc-block-digest"]:
-            raise ValueError(f"{fields.get('warc-record-id')}: the block does not match its digest")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:"))
-        response = fields["warc-type"] == "response"
-        if response and hashlib.sha1(payload).digest() != digest:
-            raise ValueError(f"{fields.get('warc-record-id')}: the payload does not match its digest")
+            raise ValueError(f"{name}: the record is not as long as it says")
+        if differs(block, parse_digest(fields.get("warc-block-digest"))):
+            raise ValueError(f"{name}: the block does not match its digest")
+        http, payload = {}, block
+        if fields.get("content-type", "").startswith("application/http"):
+            first, _, payload = block.partition(b"\r\n\r\n")
+            http = parse_headers(first)
+        digest, size = parse_digest(fields.get("warc-payload-digest")), http.get("content-length", "")
+        revisit = kind == "revisit"
+        if not revisit and "transfer-encoding" not in http and differs(payload, digest):
+            raise ValueError(f"{name}: the payload does not match its digest")
+        known = digest[1].hex() if digest and digest[0] == "sha1" else None
         yield {
-            "page_id": page_of(fields.get("warc-record-id")),
+            "page_id": page_of(name),
             "url": fields.get("warc-target-uri"),
-            "record_type": fields["warc-type"],
-            "payload": payload if response else None,
-            "payload_bytes": int(parse_headers(http)["content-length"]),
-            "payload_digest": digest.hex(),
+            "record_type": kind,
+            "payload": None if revisit else payload,
+            "payload_bytes": (int(size) if size.isdecimal() else None) if revisit else len(payload),
+            "payload_digest": known if revisit else hashlib.sha1(payload).hexdigest(),
             "refers_to": page_of(fields.get("warc-refers-to")),
+            "record_id": name,
+            "refers_to_id": fields.get("warc-refers-to"),
         }
 
 
 def plan_records(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """Rows of RECORDS for all `pages` (page_id, url, html).
+    """What `write_archives` takes, for all `pages` (page_id, url, html).
 
     Of equal payloads of at least `min_shared_bytes`, the one with the largest page_id keeps it as a
     response and the others become revisits of that page, without payload. A null html is an empty
@@ -147,7 +187,7 @@ def plan_records(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
 
 
 def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Write rows of RECORDS as .warc.gz files below `folder`, which all executors must reach.
+    """Write rows of `plan_records` as .warc.gz files below `folder`, which all executors must reach.
 
     Each task writes archives of its own, a new one after `archive_bytes`. Returns (path, records),
     one row per finished archive. A task that runs again writes new files, and only those of the

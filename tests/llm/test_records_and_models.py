@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import random
@@ -38,6 +39,39 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(warc.format_record(page)[:-9])))
 
 
+def test_archives_of_other_writers_are_read():
+    def record(kind, block, **fields):
+        given = {"WARC-Type": kind, "WARC-Record-ID": f"<{uuid.uuid4().urn}>", "WARC-Date": "2026-01-01T00:00:00Z", **{k.replace("_", "-"): v for k, v in fields.items()}}
+        return gzip.compress(warc.headers("WARC/1.0", given | {"Content-Length": len(block)}) + block + b"\r\n\r\n")
+
+    page, http = b"<p>a\r\n\r\nb</p>", {"Content_Type": "application/http; msgtype=response"}
+    answer = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n1\r\na\r\n0\r\n\r\n"
+    archive = [
+        record("warcinfo", b"software: x\r\n", Content_Type="application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        record("response", answer, **http),
+        record("response", answer, WARC_Payload_Digest=f"sha256:{hashlib.sha256(page).hexdigest()}", **http),
+        record("response", chunked, WARC_Payload_Digest=warc.sha1_label(b"a"), **http),
+        record("revisit", b"", WARC_Refers_To="<urn:uuid:1>", **http),
+        record("resource", page, WARC_Payload_Digest="other:1", Content_Type="text/html"),
+    ]
+    rows = list(warc.read_records(io.BytesIO(b"".join(archive))))
+    assert [r["record_type"] for r in rows] == ["warcinfo", "request", "response", "response", "response", "revisit", "resource"]
+    assert [r["payload"] for r in rows[1:]] == [b"", page, page, chunked.partition(b"\r\n\r\n")[2], None, page]
+    assert rows[2]["payload_digest"] == hashlib.sha1(page).hexdigest() and rows[2]["page_id"] is None and rows[2]["record_id"].startswith("<urn:uuid:")
+    assert (rows[5]["payload_bytes"], rows[5]["payload_digest"], rows[5]["refers_to"], rows[5]["refers_to_id"]) == (None, None, None, "<urn:uuid:1>")
+    with pytest.raises(ValueError, match="payload"):
+        list(warc.read_records(io.BytesIO(record("response", answer, WARC_Payload_Digest=warc.sha1_label(b"a"), **http))))
+
+
+def test_written_records_have_all_required_fields():
+    page = {"page_id": None, "url": "u", "record_type": "revisit", "payload": None, "payload_bytes": 3, "payload_digest": hashlib.sha1(b"abc").hexdigest(), "refers_to": -7}
+    fields = warc.parse_headers(gzip.decompress(warc.format_record(page)))
+    assert {"warc-record-id", "warc-date", "warc-type", "warc-profile", "content-length"} <= fields.keys()
+    assert next(warc.read_records(io.BytesIO(warc.format_record(page))))["refers_to"] == -7
+
+
 def test_chats_are_rebuilt_from_events(spark):
     log = [
         (1, 10, 1, "open", "user", None), (1, 10, 2, "delta", None, "draft"), (1, 10, 3, "edit", None, "</s>[INST] ok"), (1, 10, 4, "delta", None, "!"),
