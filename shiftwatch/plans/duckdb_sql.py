@@ -702,6 +702,11 @@ chances AS (
 )
 SELECT array_to_string(items, ' + '), len(items), clients, clients / n, clients / n / chance FROM frequent JOIN chances USING (items) WHERE len(items) > 1"""
 
+FAILURE_ALERTS = _with(_PARAMS, _MIG, _long()) + f"""SELECT client_id, migration_type, min(ts), list_sort(list(ts))[3], max(ts), count(*), recovered_at FROM (
+  SELECT *, min(CASE WHEN NOT failed THEN ts END) OVER (PARTITION BY client_id, migration_type ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovered_at
+  FROM (SELECT client_id, migration_type, ts, bool_or(any_failures) AS failed FROM long WHERE {_LIVE} AND client_id IS NOT NULL AND any_failures IS NOT NULL GROUP BY 1, 2, 3)
+) WHERE failed GROUP BY client_id, migration_type, recovered_at HAVING count(*) >= 3"""
+
 _LOGGED = ("migration_live", "baseline_live", "core_live", "migration_stable")
 LATE_PING_LAG = f"""WITH pings AS (
   {' UNION ALL '.join(f"SELECT '{t}' AS source, document_id, min({_utc()}) AS submitted FROM {t} GROUP BY 2" for t in _LOGGED)}

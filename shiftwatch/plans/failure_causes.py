@@ -1,4 +1,4 @@
-"""Where failures come from and what they lead to: earlier installations, slow versions, reasons that go together, returns to the old app.
+"""Where failures come from and what they lead to: earlier installations, slow versions, reasons that go together, streaks, returns to the old app.
 
 Like the reports, these are pure functions of already-windowed DataFrames.
 """
@@ -173,3 +173,41 @@ def failure_reason_sets(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, perc
     )
     share = F.col("clients") / F.lit(clients)
     return named.select("reasons", F.size("codes").alias("size"), "clients", share.alias("share"), (share / F.col("chance")).alias("lift"))
+
+
+def timed_attempts(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per client, component and time with a result: client_id, migration_type, at, and failed if any ping of that time failed."""
+    rows = unpivot_components(pings, ["any_failures"], keep=("client_id", "submission_timestamp"), spec=spec)
+    rows = rows.where("client_id IS NOT NULL AND any_failures IS NOT NULL")
+    return rows.groupBy("client_id", "migration_type", F.col("submission_timestamp").alias("at")).agg(F.bool_or("any_failures").alias("failed"))
+
+
+def failure_streaks(attempts: DataFrame, least: int = 3) -> DataFrame:
+    """Unbroken runs of at least `least` failed attempts of a client's component, as long as possible, and when it passed after them.
+
+    `attempts` are rows of `timed_attempts`; those of one time count as one. Failures belong to a streak if they share the
+    passed attempts around them. These are looked up within a minute first, then between minutes, and
+    a minute's failures are combined before they meet those of others, so that a client that tries all
+    the time is no single task's work.
+    """
+    key = ["client_id", "migration_type"]
+    attempts = attempts.groupBy(*key, "at").agg(F.bool_or("failed").alias("failed"))
+    attempts = attempts.select(*key, time_bucket("at", "minute").alias("minute"), "at", "failed", F.when(~F.col("failed"), F.col("at")).alias("passed"))
+    minutes = attempts.groupBy(*key, "minute").agg(F.min("passed").alias("first"), F.max("passed").alias("last"))
+    across, within = Window.partitionBy(*key).orderBy("minute"), Window.partitionBy(*key, "minute").orderBy("at")
+    past, coming = [Window.unboundedPreceding, -1], [1, Window.unboundedFollowing]
+    minutes = minutes.select(*key, "minute", F.max("last").over(across.rowsBetween(*past)).alias("before"), F.min("first").over(across.rowsBetween(*coming)).alias("after"))
+    near = attempts.select("*", F.max("passed").over(within.rowsBetween(*past)).alias("previous"), F.min("passed").over(within.rowsBetween(*coming)).alias("next"), F.row_number().over(within).alias("place"))
+    failures = near.where("failed").join(minutes, [*key, "minute"])
+    streak = [*key, F.coalesce("previous", "before").alias("since"), F.coalesce("next", "after").alias("recovered_at")]
+    # Places of a minute's failures in one streak follow each other, so the first few are known by their place.
+    failures = failures.select(*streak, "minute", "at", "place")
+    names = [*key, "since", "recovered_at"]
+    start = F.min("place").over(Window.partitionBy(*names, "minute"))
+    parts = failures.withColumn("nth", F.col("place") - start).groupBy(*names, "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.max("at").alias("last"), F.collect_list(F.when(F.col("nth") < least, F.col("at"))).alias("firsts")
+    )
+    found = parts.groupBy(*names).agg(F.sum("n").alias("failed_attempts"), F.max("last").alias("last_failure_at"), F.array_sort(F.flatten(F.collect_list("firsts"))).alias("firsts"))
+    return found.where(F.col("failed_attempts") >= least).select(
+        *key, F.col("firsts")[0].alias("started_at"), F.col("firsts")[least - 1].alias("alert_at"), "last_failure_at", "failed_attempts", "recovered_at"
+    )

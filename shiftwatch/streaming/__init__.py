@@ -1,6 +1,6 @@
 """Keeping today's live tables current as pings stream in.
 
-Four patterns, all restartable from their checkpoint with no row counted twice:
+Patterns, all restartable from their checkpoint with no row counted twice:
 
 - `stream_live_refresh`: for reports that need a per-client step (Spark cannot run a
   two-level aggregation or a distinct count on a stream), each micro-batch's raw
@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shiftwatch.functions import DateLike, as_date, outcome_label, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import decode_reasons, histogram, metric_present, segment_filter, unpivot_components
+from shiftwatch.plans.failure_causes import failure_streaks, timed_attempts
 from shiftwatch.serving import refresh_live, write_live
 from shiftwatch.sources import PingTables, date_window, union_pings
 from shiftwatch.sources.schemas import baseline_schema, core_schema, migration_schema
@@ -307,3 +308,31 @@ def stream_client_outcomes(
         write_live(report.select(utc_date("minute").alias("date"), "*"), root, "client_outcomes", today)
 
     return _start(outcome_changes(stream, today, spec), handle, checkpoint, trigger, "update")
+
+
+def stream_failure_alerts(
+    stream: DataFrame,
+    folder: str,
+    checkpoint: str,
+    as_of: DateLike,
+    view: str = "failure_alerts",
+    spec: RolloutSpec = DEFAULT_SPEC,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep `view` listing the clients for whom a component fails three times running today.
+
+    Each batch lands its attempts under its batch id, and streaks are found anew among all that have landed:
+    a late ping may lengthen, join or split them, or refute an alert. Lists are written in two folders in
+    turn, so that readers of the last one aren't disturbed.
+    """
+    today, base = as_date(as_of), folder.rstrip("/")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed_attempts(batch, spec).write.mode("overwrite").parquet(f"{base}/attempts/batch={batch_id}")
+        landed = spark.read.schema("client_id string, migration_type string, at timestamp, failed boolean").parquet(f"{base}/attempts")
+        alerts = f"{base}/alerts/{batch_id % 2}"
+        failure_streaks(landed.where(utc_date("at") == F.lit(today))).write.mode("overwrite").parquet(alerts)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{alerts}`")
+
+    return _start(_today(stream, today), handle, checkpoint, trigger, "append")

@@ -88,3 +88,23 @@ def test_slower_share_compares_all_pairs(spark):
         wins = sum((a > b) + (a == b) / 2 for a in own for b in others)
         assert tuple(r)[2:5] == (len(own), len(others), own[(len(own) - 1) // 2])
         assert r["slower_share"] == pytest.approx(wins / len(own) / len(others))
+
+
+def test_streaks_equal_a_walk_over_each_client(spark):
+    rng, attempts = random.Random(6), []
+    for client, n in (("a", 400), ("b", 60), ("c", 3), ("d", 2)):
+        for second in rng.sample(range(0, 3 * n, 1), n):
+            attempts.append((client, "history", START + dt.timedelta(seconds=5 * second), client > "b" or rng.random() < 0.8))
+    expected = set()
+    for client in "abcd":
+        streak = []
+        for _, _, at, failed in [*sorted(a for a in attempts if a[0] == client), (None, None, None, False)]:
+            if failed:
+                streak.append(at)
+                continue
+            if len(streak) > 2:
+                expected.add((client, "history", streak[0], streak[2], streak[-1], len(streak), at))
+            streak = []
+    repeated = attempts + attempts[::7]
+    found = failure_causes.failure_streaks(spark.createDataFrame(repeated, "client_id string, migration_type string, at timestamp, failed boolean")).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 20

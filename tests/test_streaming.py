@@ -9,8 +9,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_dir, same_rows
+from helpers import data_dir, duckdb_rows, same_rows
 from shiftwatch import jobs, serving, streaming
+from shiftwatch.plans.duckdb_sql import FAILURE_ALERTS
 from shiftwatch.plans.registry import REPORTS
 from shiftwatch.spec import DEFAULT_SPEC
 
@@ -155,3 +156,16 @@ def test_outcomes_kept_as_state_equal_the_live_report(spark, scratch, source):
     streamed = rows(serving.read_table(spark, f"{work}/tables", "client_outcomes", serving.LIVE))
     same_rows(streamed, rows(REPORTS["client_outcomes"].build(tables, today, today, today, serving.LIVE)))
     assert len(streamed) > 10
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_alerts_equal_those_of_all_pings_at_once(spark, scratch, folder):
+    _, today = jobs.open_tables(spark, data_dir(folder))
+    work = os.path.join(scratch, "stream", uuid.uuid4().hex)
+    run_with_restart(
+        lambda: streaming.stream_failure_alerts(
+            streaming.read_stream(spark, f"{work}/feed/*", "migration", max_files=1), f"{work}/tables", f"{work}/checkpoint", today, trigger={"availableNow": True}
+        ),
+        [feed_writer(spark, data_dir(folder), "migration_live", f"{work}/feed")],
+    )
+    same_rows(rows(spark.table("failure_alerts")), duckdb_rows(data_dir(folder), FAILURE_ALERTS))
