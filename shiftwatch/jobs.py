@@ -26,7 +26,7 @@ from shiftwatch import serving
 from shiftwatch.functions import DateLike, as_date, relative_dates
 from shiftwatch.plans import adoption, analyses, approx, clean_history, failure_causes, late_changes, rollout_health
 from shiftwatch.plans.registry import REPORTS, new_app_pings
-from shiftwatch.serving import client_histories, late_pings
+from shiftwatch.serving import client_histories, erasure, late_pings
 from shiftwatch.session import ensure_utc, tables_root
 from shiftwatch.sources import PingTables, current_pings, date_window, load_tables, resolve_as_of, scan_pings, union_pings
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
@@ -273,6 +273,23 @@ def apply_late_pings(spark: SparkSession, source_dir: str, as_of: DateLike | Non
     return late_pings.apply_late_pings(tables, late_migration_pings(spark, source_dir, tables), where, today)
 
 
+def erase_clients(
+    spark: SparkSession, source_dir: str, requests: DataFrame, target: str, as_of: DateLike | None = None, root: str | None = None
+) -> DataFrame:
+    """Carry out deletion requests (client_id): write all tables to `target` without these clients, then correct the reports.
+
+    Closed days that lost a ping are restated and the live tables refreshed from the new tables. The old
+    ones are left for the caller to delete. One row per table and date: rows_before and rows_erased.
+    """
+    _, today = open_tables(spark, source_dir, as_of)
+    where = root or tables_root(spark, "erase_clients", source_dir)
+    summary = erasure.write_without_clients(spark, source_dir, requests, target)
+    lost = summary.where((F.col("rows_erased") > 0) & (F.col("table_name") != erasure.LANDINGS) & (F.col("date") < today))
+    restate_stable_days(spark, target, today, where, [r["date"] for r in lost.select("date").distinct().collect()])
+    refresh_live_reports(spark, target, today, where)
+    return summary
+
+
 # --- Analyses over everything up to as_of -------------------------------------------------
 
 
