@@ -8,42 +8,82 @@ So an n-gram travels once per block however many documents have it, and answers
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .common import WORD, table
+from .common import table
 
 BACKOFF = 0.4
 # Bytes of text that are scored together.
 BLOCK_BYTES = 16 << 20
 # Stand for the n-gram without words, which occurs once per word, and for the start of a text.
 ANY, START = np.uint64(0), np.uint64(1)
+# Bytes of a word that are hashed for all words at once; longer ones are hashed one by one.
+SHORT = 64
+
+
+def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for each pair of 64-bit values; their order counts."""
+    both = (first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return both ^ both >> np.uint64(32)
+
+
+def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, one after another, and how many words each text has."""
+    texts = [text or b"" for text in texts]
+    # Spaces keep words of neighbouring texts apart, and let eight bytes be read from any place in a word.
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, "uint8")
+    edges = np.flatnonzero(np.diff((data == 0x20) | (data - np.uint8(9) < 5))) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    hashes = lengths.astype("uint64")
+    left = np.flatnonzero(lengths <= SHORT)
+    for done in range(0, SHORT, 8):
+        left = left[lengths[left] > done]
+        unused = 8 * np.maximum(done + 8 - lengths[left], 0).astype("uint64")
+        hashes[left] = mixed(hashes[left], eights[starts[left] + done] << unused)
+    for i in np.flatnonzero(lengths > SHORT):
+        hashes[i] = xxh64_intdigest(joined[starts[i] : starts[i] + lengths[i]])
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
+def ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of some whole texts (each word, each word with the one before, the start
+    of each text with words), which text each word is in, and how many words each text has."""
+    word, sizes = word_hashes(texts.cast(pa.large_binary()).to_pylist())
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.diff(text, prepend=-1) > 0
+    pair = mixed(np.where(first, START, np.roll(word, 1)), word)
+    return np.concatenate([word, pair, np.full(first.sum(), START)]), text, sizes
+
+
+def counted(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some whole texts as ascending hashes, and how often each occurs."""
+    found, text, _ = ngrams(texts)
+    keys, times = np.unique(found, return_counts=True, sorted=True)
+    return np.concatenate([[ANY], keys]), np.concatenate([[len(text)], times])
 
 
 class Block:
-    """The n-grams of some whole texts: `keys` (ascending hashes), `times`, and where each word's own are."""
+    """The n-grams of some whole texts: `keys`, as `counted` gives them, and where each word's own are."""
 
     def __init__(self, texts: pa.ChunkedArray) -> None:
-        known: dict[str, int] = {}
-        found = []
-        for text in texts:
-            words = WORD.findall(text.as_py() or "")
-            known.update((w, xxh64_intdigest(w)) for w in set(words).difference(known))
-            found.append(np.fromiter(map(known.__getitem__, words), "uint64", len(words)))
-        self.sizes = np.array([len(words) for words in found], dtype="int64")
-        self.text = np.repeat(np.arange(len(found)), self.sizes)
-        word = np.concatenate([np.empty(0, dtype="uint64"), *found])
-        first = np.diff(self.text, prepend=-1) > 0
-        before = np.where(first, START, np.roll(word, 1))
-        pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
-        pair ^= pair >> np.uint64(32)
-        starts = np.full(first.sum(), START)
-        keys, places, times = np.unique(np.concatenate([word, pair, starts]), return_inverse=True, return_counts=True)
-        self.keys, self.times = np.concatenate([[ANY], keys]), np.concatenate([[len(word)], times])
-        self.word, self.pair = places[: len(word)] + 1, places[len(word) : 2 * len(word)] + 1
-        self.first = first
+        found, self.text, self.sizes = ngrams(texts)
+        words = len(self.text)
+        # Only the distinct ones are sorted, which takes half as long as `np.unique` with places.
+        places, keys = pd.factorize(found)
+        order = np.argsort(keys)
+        rank = np.empty(len(order), dtype="int64")
+        rank[order] = np.arange(len(order))
+        places = rank[places]
+        self.keys = np.concatenate([[ANY], keys[order]])
+        self.word, self.pair = places[:words] + 1, places[words : 2 * words] + 1
+        self.first = first = np.diff(self.text, prepend=-1) > 0
         self.before = np.where(first, places[-1] + 1 if len(places) else 0, np.roll(self.word, 1))
 
     def own(self, places: np.ndarray) -> np.ndarray:
@@ -90,10 +130,10 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF, block_bytes: int
     width = (1 << 64) // blocks + 1
 
     def ask(texts: pa.Table) -> pa.Table:
-        block = Block(texts["text"])
-        ranges, sizes = np.unique(block.keys // np.uint64(width) if blocks > 1 else np.zeros(len(block.keys), "int64"), return_counts=True)
+        keys, times = counted(texts["text"])
+        ranges, sizes = np.unique(keys // np.uint64(width) if blocks > 1 else np.zeros(len(keys), "int64"), return_counts=True)
         number = pa.array(np.full(len(ranges), texts["block"][0].as_py()))
-        return pa.table({"block": number, "range": ranges.astype("int64"), "keys": lists(block.keys, sizes), "times": lists(block.times, sizes)})
+        return pa.table({"block": number, "range": ranges.astype("int64"), "keys": lists(keys, sizes), "times": lists(times, sizes)})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(texts["text"])

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftwatch.llm import bpe, decontamination, line_dedup, ngram_scores, quality_rules, sharding, simhash
+from shiftwatch.llm.common import WORD
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, key string"
 
@@ -267,3 +268,14 @@ def test_wording_scores_equal_a_direct_count(spark, odd_texts):
         assert row["n_words"] == len(own)
         assert row["log_score"] == (pytest.approx(logs / len(own)) if own else None)
     assert ngram_scores.score_documents(documents(spark, texts).limit(0)).count() == 0
+
+
+
+def test_words_of_many_texts_are_hashed_together():
+    # Made up for the test: words of all lengths around eight bytes, a very long one, and odd characters.
+    texts = ["", None, "a\x00 a", " ab\tba\n\nab ", "é\x0bé\u00a0é", "x" * 70 + " " + "x" * 71, " ".join("abcdefghij"[:n] for n in range(11)), "  "]
+    hashes, sizes = ngram_scores.word_hashes([None if t is None else t.encode() for t in texts])
+    words = [WORD.findall(t or "") for t in texts]
+    assert sizes.tolist() == [len(found) for found in words]
+    pairs = set(zip((w for found in words for w in found), hashes.tolist()))
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
