@@ -6,8 +6,10 @@ Like the reports, these are pure functions of already-windowed DataFrames.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import reason_catalog, time_bucket, utc_date
@@ -17,6 +19,7 @@ from shiftwatch.operators import (
     attempt_numbers,
     client_duration_sums,
     client_status,
+    component_fields,
     conditional_counts,
     decode_reasons,
     distinct_clients,
@@ -296,53 +299,41 @@ def recovered_clients(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> Dat
     )
 
 
+def _bits(conditions: Iterable[Column]) -> Column:
+    """One bit for each of the conditions, the first the lowest; NULL counts as false."""
+    return reduce(add, [F.when(condition, 1 << i).otherwise(0) for i, condition in enumerate(conditions)])
+
+
 def attempts_until_success(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
     """Per component: how many attempts clients needed up to their first attempt that did not fail.
 
-    Every shuffle of attempt rows is keyed by (client, component, hour), never by client
-    alone, so a client retrying all day spreads over many tasks:
+    A ping is shuffled once, with two bits for each component, by (client, hour) and never by client alone, so
+    a client retrying all day spreads over many tasks:
 
-    1. per hour: attempts and the first good time in that hour (partial aggregates);
-    2. per client: the first good time t, from one row per hour;
-    3. attempts needed = attempts in hours before t's hour (from the hourly rows) plus
-       attempts in t's hour up to t (rows of that one hour, joined on the hour key).
+    1. per hour: the first good time of each component, and its attempts up to then, or all if none was good;
+    2. per client, from one row per hour: the sum of these up to the hour of its first good time.
     """
-    rows = component_attempts_rows(pings, spec, keep=("client_id", "submission_timestamp")).where(
-        F.col("client_id").isNotNull()
-    ).select(
-        "client_id",
-        "migration_type",
-        "submission_timestamp",
-        time_bucket("submission_timestamp", "hour").alias("hour"),
-        (~F.coalesce(F.col("any_failures"), F.lit(False))).alias("good"),
-    )
-    key = ["client_id", "migration_type"]
-    hourly = rows.groupBy(*key, "hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(F.col("good"), F.col("submission_timestamp"))).alias("first_good"),
-    )
-    first = (
-        hourly.where(F.col("first_good").isNotNull())
-        .groupBy(*key)
-        .agg(F.min("first_good").alias("t"))
-        .select(*key, "t", time_bucket("t", "hour").alias("t_hour"))
-    )
-    earlier = (
-        hourly.join(first, key)
-        .where(F.col("hour") < F.col("t_hour"))
-        .groupBy(*key)
-        .agg(F.sum("n").alias("earlier"))
-    )
-    same_hour = (
-        rows.join(first.withColumnRenamed("t_hour", "hour"), [*key, "hour"])
-        .where(F.col("submission_timestamp") <= F.col("t"))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("within"))
-    )
-    needed = same_hour.join(earlier, key, "left").select(
-        "migration_type",
-        (F.col("within") + F.coalesce(F.col("earlier"), F.lit(0))).cast("bigint").alias("attempts_needed"),
-    )
+    fields = [component_fields(c, spec) for c in spec.components]
+    numbers = range(len(fields))
+    rows = flatten_pings(
+        pings,
+        ["client_id", "submission_timestamp", "hour"],
+        {
+            "tried": _bits(f["attempted"] for f in fields),
+            "good": _bits(f["attempted"] & ~F.coalesce(f["any_failures"], F.lit(False)) for f in fields),
+        },
+    ).where("client_id IS NOT NULL AND tried != 0")
+    time, hour, client = F.col("submission_timestamp"), Window.partitionBy("client_id", "hour"), Window.partitionBy("client_id")
+    rows = rows.select("*", *[F.min(F.when(F.col("good").bitwiseAND(1 << i) != 0, time)).over(hour).alias(f"good_{i}") for i in numbers])
+    hourly = rows.groupBy("client_id", "hour").agg(
+        *[F.min(f"good_{i}").alias(f"good_{i}") for i in numbers],
+        *[F.count_if((F.col("tried").bitwiseAND(1 << i) != 0) & (time <= F.coalesce(f"good_{i}", time))).alias(f"n_{i}") for i in numbers],
+    )
+    hourly = hourly.select("*", *[F.min(f"good_{i}").over(client).alias(f"first_{i}") for i in numbers])
+    needed = hourly.groupBy("client_id").agg(
+        *[F.sum(F.when(F.col("hour") <= F.col(f"first_{i}"), F.col(f"n_{i}"))).alias(c) for i, c in enumerate(spec.components)]
+    )
+    needed = needed.unpivot(["client_id"], list(spec.components), "migration_type", "attempts_needed").where("attempts_needed IS NOT NULL")
     return grouped_counts(needed, ["migration_type", "attempts_needed"], "clients")
 
 
