@@ -505,54 +505,31 @@ def recovery_latency(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> Data
     """Per component, how many whole hours passed between a client's first failed ping and
     its first passing ping after it; one row per (component, hours) with its clients.
 
-    As in `attempts_until_success`, rows are shuffled by (client, component, hour): the
-    first pass after the first failure is either in a later hour (from one row per
-    hour) or in the failure's own hour (from that hour's rows alone).
+    As in `attempts_until_success`, a ping is shuffled once, by (client, hour): the first pass after
+    the first failure is either in a later hour or in the failure's own hour, whose first pass after
+    its first failure is found there.
     """
-    flag = F.col("any_failures")
-    rows = _flag_rows(pings, spec).select(
-        "client_id",
-        "migration_type",
-        "submission_timestamp",
-        time_bucket("submission_timestamp", "hour").alias("hour"),
-        flag.alias("failed"),
-    ).where(F.col("failed").isNotNull())
-    key = ["client_id", "migration_type"]
-    hourly = rows.groupBy(*key, "hour").agg(
-        F.min(F.when(F.col("failed"), F.col("submission_timestamp"))).alias("first_fail"),
-        F.min(F.when(~F.col("failed"), F.col("submission_timestamp"))).alias("first_pass"),
-    )
-    first = (
-        hourly.where(F.col("first_fail").isNotNull())
-        .groupBy(*key)
-        .agg(F.min("first_fail").alias("first_failure"))
-        .select(*key, "first_failure", time_bucket("first_failure", "hour").alias("f_hour"))
-    )
-    later = (
-        hourly.join(first, key)
-        .where(F.col("hour") > F.col("f_hour"))
-        .groupBy(*key)
-        .agg(F.min("first_pass").alias("later_pass"))
-    )
-    same_hour = (
-        rows.where(~F.col("failed"))
-        .join(first.withColumnRenamed("f_hour", "hour"), [*key, "hour"])
-        .where(F.col("submission_timestamp") > F.col("first_failure"))
-        .groupBy(*key)
-        .agg(F.min("submission_timestamp").alias("same_pass"))
-    )
-    recovered = (
-        first.join(same_hour, key, "left")
-        .join(later, key, "left")
-        .select(
-            "migration_type",
-            "first_failure",
-            F.coalesce(F.col("same_pass"), F.col("later_pass")).alias("first_pass"),
-        )
-        .where(F.col("first_pass").isNotNull())
-    )
-    seconds = F.unix_micros("first_pass") - F.unix_micros("first_failure")
-    hours = F.floor(seconds / F.lit(3_600_000_000)).cast("bigint")
-    return grouped_counts(
-        recovered.select("migration_type", hours.alias("latency_hours")), ["migration_type", "latency_hours"], "clients"
+    flags = [component_fields(c, spec)["any_failures"] for c in spec.components]
+    numbers = range(len(flags))
+    rows = flatten_pings(
+        pings, ["client_id", "submission_timestamp", "hour"], {"failed": _bits(flags), "passed": _bits(~flag for flag in flags)}
+    ).where("client_id IS NOT NULL AND (failed != 0 OR passed != 0)")
+    time, hour, client = F.col("submission_timestamp"), Window.partitionBy("client_id", "hour"), Window.partitionBy("client_id")
+    rows = rows.select("*", *[F.min(F.when(F.col("failed").bitwiseAND(1 << i) != 0, time)).over(hour).alias(f"fail_{i}") for i in numbers])
+    passed = [F.when(F.col("passed").bitwiseAND(1 << i) != 0, time) for i in numbers]
+    hourly = rows.groupBy("client_id", "hour").agg(
+        *[F.min(f"fail_{i}").alias(f"fail_{i}") for i in numbers],
+        *[F.min(passed[i]).alias(f"pass_{i}") for i in numbers],
+        *[F.min(F.when(time > F.col(f"fail_{i}"), passed[i])).alias(f"after_{i}") for i in numbers],
     )
+    hourly = hourly.select("*", *[F.min(f"fail_{i}").over(client).alias(f"first_{i}") for i in numbers])
+
+    def latency(i: int) -> Column:
+        first = F.col(f"first_{i}")
+        after = F.when(F.col("hour") > first, F.col(f"pass_{i}")).when(F.col(f"fail_{i}") == first, F.col(f"after_{i}"))
+        seconds = F.unix_micros(F.min(after)) - F.unix_micros(F.min(first))
+        return F.floor(seconds / F.lit(3_600_000_000)).cast("bigint")
+
+    recovered = hourly.groupBy("client_id").agg(*[latency(i).alias(c) for i, c in enumerate(spec.components)])
+    recovered = recovered.unpivot(["client_id"], list(spec.components), "migration_type", "latency_hours").where("latency_hours IS NOT NULL")
+    return grouped_counts(recovered, ["migration_type", "latency_hours"], "clients")

@@ -83,7 +83,7 @@ def test_top_k_keeps_only_the_top_rows_before_the_shuffle(spark, job):
     assert "WindowGroupLimit" in plan(df)
 
 
-@pytest.mark.parametrize("job", [jobs.attempts_until_success])
+@pytest.mark.parametrize("job", [jobs.attempts_until_success, jobs.recovery_latency])
 def test_pings_are_read_and_shuffled_once(spark, job):
     # One scan for each tier.
     assert len(scans(job(spark, data_dir("sf0.001")))) == 2
