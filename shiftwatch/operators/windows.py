@@ -34,41 +34,19 @@ def attempt_numbers(
 ) -> DataFrame:
     """Add a 1-based attempt number per group, ordered by `order_cols`.
 
-    Group keys may be NULL (all NULL client ids are one pseudo-client). They are
-    encoded as a non-NULL value plus a NULL marker, so the joins stay plain equi-joins
-    that reuse the window's partitioning.
+    Group keys may be NULL (all NULL client ids are one pseudo-client). The first one is the client.
     """
-    keys = list(group_keys)
-    order = list(order_cols)
-    original = rows.columns
-    encoded = rows
-    internal_keys = []
-    for k in keys:
-        encoded = encoded.withColumn(f"_k_{k}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
-            f"_n_{k}", F.col(k).isNull()
-        )
-        internal_keys += [f"_k_{k}", f"_n_{k}"]
-    encoded = encoded.withColumn("_bucket", time_bucket(order[0], bucket_unit))
-    bucket_keys = internal_keys + ["_bucket"]
-
-    local = encoded.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*bucket_keys).orderBy(*order)),
-    )
-    sizes = encoded.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy(*internal_keys)
-                .orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_size")
-    numbered = local.join(offsets, bucket_keys, "inner")
-    return numbered.select(
-        *[F.col(c) for c in original],
-        (F.col("_offset") + F.col("_local")).cast("bigint").alias(name),
-    )
+    keys, order = list(group_keys), list(order_cols)
+    # Rows of one client and bucket stay together whatever their other keys are: neighbours that repeat the
+    # client's id compress well in a shuffle.
+    place = [keys[0], "_bucket"]
+    buckets = rows.withColumn("_bucket", time_bucket(order[0], bucket_unit))
+    sizes = buckets.select(*keys, "_bucket").repartition(*place).groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.repartition(keys[0]).select(*keys, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    # A bucket's offset comes first in it, so the rows after it need no join to find it.
+    both = buckets.unionByName(offsets, allowMissingColumns=True).repartition(*place)
+    bucket = Window.partitionBy(*keys, "_bucket")
+    in_order = bucket.orderBy(F.col("_offset").isNull(), *order)
+    numbered = both.withColumn("_local", F.row_number().over(in_order) - 1).withColumn("_start", F.first("_offset").over(in_order))
+    return numbered.where("_offset IS NULL").select(*rows.columns, (F.col("_start") + F.col("_local")).cast("bigint").alias(name))

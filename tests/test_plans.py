@@ -87,3 +87,7 @@ def test_top_k_keeps_only_the_top_rows_before_the_shuffle(spark, job):
 def test_pings_are_read_and_shuffled_once(spark, job):
     # One scan for each tier.
     assert len(scans(job(spark, data_dir("sf0.001")))) == 2
+
+
+def test_attempts_are_numbered_without_a_join(spark):
+    assert "Join" not in plan(jobs.component_attempt_numbers(spark, data_dir("sf0.001")))
