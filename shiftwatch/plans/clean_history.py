@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def ping_versions(stable: DataFrame, live: DataFrame) -> DataFrame:
@@ -34,12 +35,16 @@ def write_clean_history(stable: DataFrame, live: DataFrame, path: str) -> DataFr
     copy goes to quarantine, with the column `tier`, and none to the clean table. A null id counts as an id.
     """
     spark = stable.sparkSession
-    versions = ping_versions(stable, live)
+    versions = ping_versions(stable, live).persist(StorageLevel.DISK_ONLY)
     ping_copies(versions).write.mode("overwrite").parquet(f"{path}_copies")
     copies = spark.read.parquet(f"{path}_copies")
-    contradictory = copies.where("quarantined").select(F.col("document_id").alias("contradictory"))
+    # Held, so that Spark knows how few there are and sends them to the pings instead of shuffling all pings.
+    contradictory = copies.where("quarantined").select(F.col("document_id").alias("contradictory")).persist()
+    contradictory.count()
     same = F.col("document_id").eqNullSafe(F.col("contradictory"))
     versions.select(*stable.columns).join(contradictory, same, "left_anti").write.mode("overwrite").parquet(f"{path}_clean")
     rows = stable.withColumn("tier", F.lit("stable")).unionByName(live.withColumn("tier", F.lit("live")))
     rows.join(contradictory, same, "left_semi").write.mode("overwrite").parquet(f"{path}_quarantine")
+    contradictory.unpersist()
+    versions.unpersist()
     return copies

@@ -61,6 +61,21 @@ def test_contradictory_copies_are_set_apart(spark, clean):
     same_rows(kept, [("other", "a", "stable"), ("other", "b", "live")])
 
 
+def test_pings_are_compared_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(document):
+        seen.add(1)
+        return document
+
+    at = dt.datetime(2026, 2, 3, 12)
+    stable = spark.createDataFrame([("a", at, ("a",)), ("b", at, ("b",))], PING)
+    stable = stable.withColumn("document_id", noted.asNondeterministic()("document_id"))
+    clean_history.write_clean_history(stable, stable.limit(0), os.path.join(scratch, uuid.uuid4().hex))
+    assert seen.value == 2
+
+
 def test_a_clean_table_stays_as_it_is(spark, clean):
     path, _ = clean
     first = spark.read.parquet(f"{path}_clean")
