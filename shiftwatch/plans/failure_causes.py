@@ -178,7 +178,8 @@ def failure_reason_sets(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, perc
 def timed_attempts(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per client, component and time with a result: client_id, migration_type, at, and failed if any ping of that time failed."""
     rows = unpivot_components(pings, ["any_failures"], keep=("client_id", "submission_timestamp"), spec=spec)
-    rows = rows.where("client_id IS NOT NULL AND any_failures IS NOT NULL")
+    # A ping's attempts stay together, so that a shuffle can compress what they share.
+    rows = rows.where("client_id IS NOT NULL AND any_failures IS NOT NULL").repartition("client_id", "submission_timestamp")
     return rows.groupBy("client_id", "migration_type", F.col("submission_timestamp").alias("at")).agg(F.bool_or("any_failures").alias("failed"))
 
 
@@ -191,9 +192,11 @@ def failure_streaks(attempts: DataFrame, least: int = 3) -> DataFrame:
     the time is no single task's work.
     """
     key = ["client_id", "migration_type"]
-    attempts = attempts.groupBy(*key, "at").agg(F.bool_or("failed").alias("failed"))
-    attempts = attempts.select(*key, time_bucket("at", "minute").alias("minute"), "at", "failed", F.when(~F.col("failed"), F.col("at")).alias("passed"))
-    minutes = attempts.groupBy(*key, "minute").agg(F.min("passed").alias("first"), F.max("passed").alias("last"))
+    # All components of a client's minute go to one task, so that a shuffle can compress what they share.
+    attempts = attempts.withColumn("minute", time_bucket("at", "minute")).repartition("client_id", "minute")
+    attempts = attempts.groupBy(*key, "minute", "at").agg(F.bool_or("failed").alias("failed"))
+    attempts = attempts.select(*key, "minute", "at", "failed", F.when(~F.col("failed"), F.col("at")).alias("passed"))
+    minutes = attempts.groupBy(*key, "minute").agg(F.min("passed").alias("first"), F.max("passed").alias("last")).repartition("client_id")
     across, within = Window.partitionBy(*key).orderBy("minute"), Window.partitionBy(*key, "minute").orderBy("at")
     past, coming = [Window.unboundedPreceding, -1], [1, Window.unboundedFollowing]
     minutes = minutes.select(*key, "minute", F.max("last").over(across.rowsBetween(*past)).alias("before"), F.min("first").over(across.rowsBetween(*coming)).alias("after"))

@@ -9,6 +9,7 @@ import pytest
 
 from helpers import data_dir
 from shiftwatch import jobs, serving
+from shiftwatch.plans import failure_causes
 from shiftwatch.plans.registry import REPORTS
 
 
@@ -91,3 +92,9 @@ def test_pings_are_read_and_shuffled_once(spark, job):
 
 def test_attempts_are_numbered_without_a_join(spark):
     assert "Join" not in plan(jobs.component_attempt_numbers(spark, data_dir("sf0.001")))
+
+
+def test_attempts_of_one_ping_are_shuffled_together(opened):
+    tables, _ = opened
+    exchanges = [line for line in plan(failure_causes.timed_attempts(tables.migration_live)).splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("migration_type" in line for line in exchanges)
