@@ -112,7 +112,8 @@ def encode(text: Column | str, vocabulary: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         return encode_all(texts, codec(vocabulary))[0]
 
-    return ids(text)
+    # Else Spark encodes a text again for each function in Python that takes its ids.
+    return ids.asNondeterministic()(text)
 
 
 def encode_and_check(text: Column | str, vocabulary: str) -> Column:

@@ -279,3 +279,8 @@ def test_words_of_many_texts_are_hashed_together():
     assert sizes.tolist() == [len(found) for found in words]
     pairs = set(zip((w for found in words for w in found), hashes.tolist()))
     assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
+def test_texts_are_encoded_once_for_their_ids_and_their_decoded_text(spark):
+    plan = bpe.token_digests(documents(spark, ["a b"]), bpe.read_vocabulary())._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[ids\(", plan)) == 1 and "text(ids(" not in plan
