@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -121,23 +122,40 @@ def encode_and_check(text: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
     def checked(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(encode_all(texts, codec(vocabulary), check=True), ["ids", "exact"])
+        ids, exact = encode_all(texts, codec(vocabulary), lambda decoded, text: decoded.encode() == text)
+        return pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     return checked(text)
 
 
-def encode_all(texts: pa.Array, own: Codec, check: bool = False) -> list[pa.Array]:
-    """Token ids of `texts` and, to `check` them, whether they decode to the same text. Nulls count as empty."""
-    lengths, values, exact = [0], [], []
+def encode_and_decode(text: Column | str, vocabulary: str) -> Column:
+    """A struct of the token ids of a text column (`ids`) and the text decoded from them (`text`).
+
+    One worker does both. With `encode` and `decode` each core has two, each with a vocabulary and texts in memory.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def ids(texts: pa.Array) -> pa.Array:
+        found, decoded = encode_all(texts, codec(vocabulary), lambda decoded, text: decoded)
+        return pa.StructArray.from_arrays([found, pa.array(decoded, pa.string())], ["ids", "text"])
+
+    # Else Spark encodes a text again for each use of the struct.
+    return ids.asNondeterministic()(text)
+
+
+def encode_all(texts: pa.Array, own: Codec, read_back: Callable[[str, bytes], object] | None = None) -> tuple[pa.Array, list]:
+    """Token ids of `texts` and, if asked for, what `read_back` makes of each decoded text and its original. Nulls count as empty."""
+    lengths, values, results = [0], [], []
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     for start, end in chunks(np.diff(np.frombuffer(texts.buffers()[1], "int64")[texts.offset : texts.offset + len(texts) + 1]), CHUNK_BYTES) if len(texts) else []:
         part = texts[start:end].to_pylist()
         found = own.encode(part)
         lengths += map(len, found)
         values.append(np.fromiter(chain.from_iterable(found), "int32"))
-        exact += [own.decode(ids).encode() == text for ids, text in zip(found, part)] if check else [None] * len(part)
+        if read_back:
+            results += [read_back(own.decode(ids), text) for ids, text in zip(found, part)]
     ids = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate([*values, np.empty(0, "int32")])))
-    return [ids, pa.array(exact, pa.bool_())]
+    return ids, results
 
 
 def decode(ids: Column | str, vocabulary: str) -> Column:
@@ -159,11 +177,11 @@ def read_vocabulary(path: str | None = None) -> str:
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document, number and digest of its token ids, and digest of the text decoded from them."""
-    return docs.select("doc_id", encode("text", vocabulary).alias("ids")).select(
+    return docs.select("doc_id", encode_and_decode("text", vocabulary).alias("t")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("t.text", 256).alias("decoded_sha256"),
     )
 
 

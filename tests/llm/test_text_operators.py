@@ -284,3 +284,12 @@ def test_words_of_many_texts_are_hashed_together():
 def test_texts_are_encoded_once_for_their_ids_and_their_decoded_text(spark):
     plan = bpe.token_digests(documents(spark, ["a b"]), bpe.read_vocabulary())._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"ArrowEvalPython \[ids\(", plan)) == 1 and "text(ids(" not in plan
+
+
+def test_one_worker_encodes_and_decodes(spark):
+    vocabulary, docs = bpe.read_vocabulary(), documents(spark, ["a b", None, "", "é'\U0001f642  x"])
+    plan = bpe.token_digests(docs, vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    both = docs.select("doc_id", bpe.encode_and_decode("text", vocabulary).alias("t")).select("doc_id", "t.*")
+    apart = docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select("doc_id", "ids", bpe.decode("ids", vocabulary).alias("text"))
+    assert sorted(both.collect()) == sorted(apart.collect())
