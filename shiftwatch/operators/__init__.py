@@ -10,7 +10,7 @@ from shiftwatch.operators.aggregates import (
     grouped_counts,
     histogram,
 )
-from shiftwatch.operators.joins import align_series, decode_reasons
+from shiftwatch.operators.joins import align_series, decode_reasons, mark_possible
 from shiftwatch.operators.projection import (
     attempt_filter,
     component_fields,
@@ -38,6 +38,7 @@ __all__ = [
     "flatten_pings",
     "grouped_counts",
     "histogram",
+    "mark_possible",
     "metric_present",
     "positive_totals",
     "replace_reason",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import as_date, utc_date
+from shiftwatch.operators import mark_possible
 from shiftwatch.plans.registry import REPORTS
 from shiftwatch.sources import PingTables
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
@@ -43,8 +44,10 @@ def touched_pings(pings: DataFrame, late: DataFrame) -> DataFrame:
     """
     dated = pings.withColumn("date", utc_date("submission_timestamp"))
     senders = dated.join(late, ["document_id", "date"]).select(F.col("client_info.client_id").alias("sender"), F.col("date").alias("day")).distinct()
-    same = dated["client_info.client_id"].eqNullSafe(senders["sender"]) & (dated["date"] == senders["day"])
-    marked = dated.join(senders, same, "left_semi").join(late.withColumn("is_late", F.lit(True)), ["document_id", "date"], "left")
+    # Few clients have late pings, so most pings need not be shuffled to find theirs.
+    near = mark_possible(dated, ["client_info.client_id", "date"], senders).where("_possible").drop("_possible")
+    same = near["client_info.client_id"].eqNullSafe(senders["sender"]) & (near["date"] == senders["day"])
+    marked = near.join(senders, same, "left_semi").join(late.withColumn("is_late", F.lit(True)), ["document_id", "date"], "left")
     return marked.select(*pings.columns, F.coalesce("is_late", F.lit(False)).alias("is_late"))
 
 

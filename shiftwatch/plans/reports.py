@@ -101,12 +101,14 @@ def component_attempts(
     numbering each client's attempts with a window (one task per client, and one client
     sends a tenth of all pings), this counts first attempts: retries = attempts - first
     attempts. A client's first attempt is the minimum of (timestamp, version), found
-    from its first attempt of each version, which is combined on the map side. Ties on
-    both fall in the same output row, so which of them is "first" does not matter.
+    from its first attempt of each version and day. Ties on both fall in the same output
+    row, so which of them is "first" does not matter.
 
     The plan reads the attempt rows twice, once per branch, and both branches end in
-    one aggregation per output row: two small shuffles and no shuffle keyed by client
-    alone carries more than one row per client and task.
+    one aggregation per output row. First attempts are looked for where all attempts of
+    a client's day are, so the attempts of one ping stay neighbours in the shuffle and
+    compress well. No shuffle keyed by client alone carries more than one row per
+    client, component and day.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}, not {scope!r}")
@@ -132,13 +134,14 @@ def component_attempts(
         F.count_if(F.col("any_failures")).alias("fails"),
         F.lit(0).cast("bigint").alias("firsts"),
     )
-    client_key = ["client_id", "migration_type"] + ([utc_date("submission_timestamp").alias("day")] if scope == "day" else [])
+    daily = rows.withColumn("day", utc_date("submission_timestamp")).repartition("client_id", "day")
     # A plain minimum per version can be combined in a hash table; a minimum of structs sorts its input,
-    # which by then is one row per client, component and version.
-    per_version = rows.groupBy(*client_key, "migration_version").agg(F.min("submission_timestamp").alias("submission_timestamp"))
-    first = per_version.groupBy("client_id", "migration_type", *(["day"] if scope == "day" else [])).agg(
-        F.min(F.struct("submission_timestamp", "migration_version")).alias("f")
-    )
+    # which by then is one row per client, component, day and version.
+    client_key = ["client_id", "migration_type"]
+    per_version = daily.groupBy(*client_key, "day", "migration_version").agg(F.min("submission_timestamp").alias("submission_timestamp"))
+    first = per_version.groupBy(*client_key, "day").agg(F.min(F.struct("submission_timestamp", "migration_version")).alias("f"))
+    if scope == "window":
+        first = first.repartition("client_id").groupBy(*client_key).agg(F.min("f").alias("f"))
     first_rows = first.select(
         time_bucket("f.submission_timestamp", "minute").alias("minute"),
         "migration_type",

@@ -9,6 +9,7 @@ import pytest
 
 from helpers import data_dir
 from shiftwatch import jobs, serving
+from shiftwatch.operators import mark_possible
 from shiftwatch.plans import failure_causes
 from shiftwatch.plans.registry import REPORTS
 
@@ -98,3 +99,20 @@ def test_attempts_of_one_ping_are_shuffled_together(opened):
     tables, _ = opened
     exchanges = [line for line in plan(failure_causes.timed_attempts(tables.migration_live)).splitlines() if "hashpartitioning" in line]
     assert exchanges and not any("migration_type" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("scope", ["day", "window"])
+def test_first_attempts_of_one_ping_are_shuffled_together(opened, scope):
+    tables, today = opened
+    df = REPORTS["component_attempts"].build(tables, today, None, today - dt.timedelta(days=2), "stable", scope=scope)
+    exchanges = [line for line in plan(df).splitlines() if "hashpartitioning(client_id" in line]
+    assert exchanges and not any("migration_type" in line.split("hashpartitioning")[1].split(")")[0] for line in exchanges)
+
+
+def test_rows_that_may_match_are_found_without_shuffling_the_others(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id % 100 = 0, null, string(id)) AS client")
+    keys = rows.where("id < 20").select("client")
+    marked = mark_possible(rows, ["client"], keys)
+    possible = {r["id"] for r in marked.where("_possible").collect()}
+    assert {*range(20), *range(0, 1000, 100)} <= possible and len(possible) < 40
+    assert marked.count() == 1000 and "SortMergeJoin" not in plan(marked)
