@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import utc_date
+from shiftwatch.operators import mark_possible
 from shiftwatch.sources import TABLE_NAMES
 
 LANDINGS = "ping_landings"
@@ -22,22 +23,28 @@ def write_without_clients(spark: SparkSession, source_dir: str, requests: DataFr
     """
     asked = requests.select(F.col("client_id").alias("_client")).where("_client IS NOT NULL").distinct()
 
-    def split(rows: DataFrame, gone: DataFrame, same, name: str, time: str) -> DataFrame:
-        """Write what stays; count all rows and those that go by date."""
-        rows.join(gone, same, "left_anti").write.parquet(f"{target.rstrip('/')}/{name}.parquet")
-        marked = rows.join(gone.withColumn("_gone", F.lit(True)), same, "left").groupBy(utc_date(time).alias("date"))
-        return marked.agg(F.count(F.lit(1)).alias("rows_before"), F.count("_gone").alias("rows_erased")).select(F.lit(name).alias("table_name"), "*")
+    def split(rows: DataFrame, columns: list[str], gone: DataFrame, name: str, time: str) -> DataFrame:
+        """Write what stays; count all rows and those that go by date. `gone` has the values of `columns` that go, each once."""
+        # Most rows can't go, and are written where they were read.
+        marked = mark_possible(rows, columns, gone)
+        near = marked.where("_possible").drop("_possible")
+        same = [near[own] == gone[other] for own, other in zip(columns, gone.columns)]
+        stays = marked.where("NOT _possible").drop("_possible").unionByName(near.join(gone, same, "left_anti"))
+        stays.write.parquet(f"{target.rstrip('/')}/{name}.parquet")
+        dates = rows.select(utc_date(time).alias("date"), F.lit(False).alias("erased"))
+        dates = dates.unionByName(near.join(gone, same, "left_semi").select(utc_date(time).alias("date"), F.lit(True).alias("erased")))
+        found = dates.groupBy("date").agg(F.count_if(~F.col("erased")).alias("rows_before"), F.count_if("erased").alias("rows_erased"))
+        return found.select(F.lit(name).alias("table_name"), "*")
 
     counts, erased = [], []
     for name in TABLE_NAMES:
         pings = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-        same = pings["client_id" if name.startswith("core") else "client_info.client_id"] == asked["_client"]
-        counts.append(split(pings, asked, same, name, "submission_timestamp"))
-        erased.append(pings.join(asked, same, "left_semi").select(F.lit(name).alias("_source"), F.col("document_id").alias("_document")))
+        client = "client_id" if name.startswith("core") else "client_info.client_id"
+        counts.append(split(pings, [client], asked, name, "submission_timestamp"))
+        erased.append(pings.join(asked, pings[client] == asked["_client"], "left_semi").select(F.lit(name).alias("_source"), F.col("document_id").alias("_document")))
     landings = spark.read.parquet(f"{source_dir.rstrip('/')}/{LANDINGS}.parquet")
     gone = reduce(DataFrame.unionByName, erased).distinct()
-    same = (landings["source"] == gone["_source"]) & (landings["document_id"] == gone["_document"])
-    counts.append(split(landings, gone, same, LANDINGS, "landed_at"))
+    counts.append(split(landings, ["source", "document_id"], gone, LANDINGS, "landed_at"))
     # One row per table and date; kept here, since the old tables are to be deleted.
     summary = reduce(DataFrame.unionByName, counts)
     return spark.createDataFrame(summary.collect(), summary.schema)
