@@ -88,6 +88,41 @@ def count_true(cols: list[Column]) -> Column:
     return row_sum([F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in cols], null_as_zero=False)
 
 
+_UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+_NO_UUID = "=" * 17
+
+
+def pack_id(value: Column | str) -> Column:
+    """An id as bytes, for keys of large shuffles: 16 for a UUID, which has 36 characters as text.
+
+    Different ids stay different. Any other text gets an ending that makes it longer than a packed UUID.
+    """
+    text = F.col(value) if isinstance(value, str) else value
+    return F.when(text.rlike(_UUID), F.unhex(F.replace(text, F.lit("-"), F.lit("")))).otherwise(F.concat(text, F.lit(_NO_UUID)).cast("binary"))
+
+
+def unpack_id(packed: Column | str) -> Column:
+    """The id that `pack_id` made these bytes from."""
+    value = F.col(packed) if isinstance(packed, str) else packed
+    uuid = F.regexp_replace(F.lower(F.hex(value)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    text = value.cast("string")
+    return F.when(F.octet_length(value) == 16, uuid).otherwise(text.substr(F.lit(1), F.length(text) - len(_NO_UUID)))
+
+
+def join_texts(texts: list[Column]) -> Column:
+    """Several texts, some of them NULL, as one, which shuffles in far fewer bytes than an array. Any character may occur."""
+    # NUL separates the texts, so it is written in another way inside them.
+    escaped = [F.replace(F.replace(t, F.lit("\1"), F.lit("\1\2")), F.lit("\0"), F.lit("\1\1")) for t in texts]
+    return F.concat_ws("\0", *[F.coalesce(F.concat(F.lit("="), t), F.lit("")) for t in escaped])
+
+
+def joined_text(parts: Column, i: int) -> Column:
+    """The text at place `i`, from 0, of a `join_texts` value that was split at NUL."""
+    text = F.get(parts, F.lit(i))
+    plain = F.replace(F.replace(text, F.lit("\1\1"), F.lit("\0")), F.lit("\1\2"), F.lit("\1"))
+    return F.when(text != "", plain.substr(F.lit(2), F.length(plain)))
+
+
 def code_to_string(code: Column) -> Column:
     """Decimal text of an integer code."""
     return code.cast("string")

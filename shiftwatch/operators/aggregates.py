@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftwatch.functions import count_true, outcome_label, row_sum, time_bucket, value_bucket
+from shiftwatch.functions import count_true, outcome_label, pack_id, row_sum, time_bucket, value_bucket
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 
 
@@ -35,23 +35,21 @@ def client_flags(
     """Per client key: first-seen time bucket and, per component, whether any ping failed it.
 
     NULL flags and NULL structs count as "not failed". Repeated pings change nothing,
-    because min and OR are idempotent.
+    because min and OR are idempotent. The flags travel as the bits of one number.
     """
     key_list = list(keys)
-    flags = {c: F.col("metrics.boolean").getField(spec.flag_field(c)) for c in spec.components}
+    flags = [F.col("metrics.boolean").getField(spec.flag_field(c)) for c in spec.components]
+    bits = [F.when(flag, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, flag in enumerate(flags)]
     flat = pings.select(
         *[_key_column(k, pings) for k in key_list],
         F.col("submission_timestamp"),
-        *[flag.alias(c) for c, flag in flags.items()],
-    )
-    rolled = flat.groupBy(*key_list).agg(
-        F.min("submission_timestamp").alias("first_ts"),
-        *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in spec.components],
+        row_sum(bits, null_as_zero=False).alias("_failed"),
     )
+    rolled = flat.groupBy(*key_list).agg(F.min("submission_timestamp").alias("first_ts"), F.bit_or("_failed").alias("_failed"))
     return rolled.select(
         *key_list,
         time_bucket("first_ts", first_unit).alias(f"first_{first_unit}"),
-        *spec.components,
+        *[(F.col("_failed").bitwiseAND(F.lit(1 << i)) != 0).alias(c) for i, c in enumerate(spec.components)],
     )
 
 
@@ -128,7 +126,12 @@ def histogram(df: DataFrame, value: str, width: int, keys: Iterable[str], bucket
 
 
 def _key_column(name: str, df: DataFrame) -> Column:
-    """Client keys are nested ping fields on raw pings and flat columns elsewhere."""
+    """Client keys are nested ping fields on raw pings and flat columns elsewhere.
+
+    `packed_client` stands for the client id where it only tells clients apart.
+    """
+    if name == "packed_client":
+        return pack_id("client_info.client_id").alias(name)
     nested = {"client_id": "client_info.client_id", "app_build": "client_info.app_build"}
     if name in nested and name not in df.columns and "client_info" in df.columns:
         return F.col(nested[name]).alias(name)

@@ -16,11 +16,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwatch.functions import null_default, reason_catalog, time_bucket, utc_date
+from shiftwatch.functions import join_texts, joined_text, null_default, pack_id, reason_catalog, time_bucket, utc_date
 from shiftwatch.operators import (
     attempt_filter,
     client_duration_sums,
     client_status,
+    component_fields,
     conditional_counts,
     decode_reasons,
     grouped_counts,
@@ -64,14 +65,14 @@ def client_outcomes(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, scope: s
     Each client counts once, at its earliest minute, with its flags OR-ed over all its
     pings, so a later success never clears an earlier failure.
     """
-    status = client_status(pings, _client_keys(["client_id"], scope), spec)
+    status = client_status(pings, _client_keys(["packed_client"], scope), spec)
     counts = _outcome_counts(status.withColumnRenamed("first_minute", "minute"), ["minute"])
     return counts.select(utc_date("minute").alias("date"), "minute", *OUTCOME_COLUMNS)
 
 
 def client_outcomes_by_build(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, scope: str = "window") -> DataFrame:
     """Client outcomes per app build; a client on two builds counts once for each."""
-    status = client_status(pings, _client_keys(["client_id", "app_build"], scope), spec)
+    status = client_status(pings, _client_keys(["packed_client", "app_build"], scope), spec)
     counts = _outcome_counts(status.withColumnRenamed("first_minute", "minute"), ["minute", "app_build"])
     return counts.select(utc_date("minute").alias("date"), "minute", "app_build", *OUTCOME_COLUMNS)
 
@@ -81,7 +82,7 @@ def component_error_counts(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, s
 
     Minutes in which clients were first seen but none failed still appear, with zeros.
     """
-    status = client_status(pings, _client_keys(["client_id"], scope), spec)
+    status = client_status(pings, _client_keys(["packed_client"], scope), spec)
     names = [spec.error_count_column(c) for c in spec.components]
     counts = status.groupBy(F.col("first_minute").alias("minute")).agg(
         *[F.count_if(F.col(c)).alias(n) for c, n in zip(spec.components, names)]
@@ -89,6 +90,24 @@ def component_error_counts(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, s
     return counts.select(utc_date("minute").alias("date"), "minute", *names)
 
 
+def _first_attempts(pings: DataFrame, spec: RolloutSpec, components: Iterable[str] | None) -> DataFrame:
+    """Per client, component and day with an attempt: `f`, the (submission_timestamp, migration_version) of the first one."""
+    chosen = spec.check_components(None if components is None else tuple(components))
+    fields = [component_fields(c, spec) for c in chosen]
+    versions = [F.when(f["attempted"], null_default(f["migration_version"], spec.default_version)) for f in fields]
+    sent = pings.select(
+        pack_id("client_info.client_id").alias("client"),
+        utc_date("submission_timestamp").alias("day"),
+        "submission_timestamp",
+        join_texts(versions).alias("versions"),
+    ).repartition("client", "day")
+    parts = sent.withColumn("versions", F.split("versions", "\0"))
+    attempts = parts.select("client", "day", "submission_timestamp", *[joined_text(F.col("versions"), i).alias(c) for i, c in enumerate(chosen)])
+    firsts = [F.min(F.when(F.col(c).isNotNull(), F.struct("submission_timestamp", F.col(c).alias("migration_version")))).alias(c) for c in chosen]
+    daily = attempts.groupBy("client", "day").agg(*firsts)
+    return daily.unpivot(["client"], list(chosen), "migration_type", "f").where("f IS NOT NULL")
+
+
 def component_attempts(
     pings: DataFrame,
     spec: RolloutSpec = DEFAULT_SPEC,
@@ -104,25 +123,16 @@ def component_attempts(
     from its first attempt of each version and day. Ties on both fall in the same output
     row, so which of them is "first" does not matter.
 
-    The plan reads the attempt rows twice, once per branch, and both branches end in
-    one aggregation per output row. First attempts are looked for where all attempts of
-    a client's day are, so the attempts of one ping stay neighbours in the shuffle and
-    compress well. No shuffle keyed by client alone carries more than one row per
-    client, component and day.
+    The plan reads the pings twice, once per branch, and both branches end in one
+    aggregation per output row. To find first attempts, each ping is shuffled as one row
+    with its client, time and the versions it attempted. No shuffle keyed by client alone
+    carries more than one row per client, component and day.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}, not {scope!r}")
     rows = attempt_filter(
-        unpivot_components(
-            pings,
-            ["attempted", "any_failures", "migration_version"],
-            components,
-            keep=("client_id", "submission_timestamp"),
-            spec=spec,
-        )
+        unpivot_components(pings, ["attempted", "any_failures", "migration_version"], components, spec=spec)
     ).select(
-        "client_id",
-        "submission_timestamp",
         time_bucket("submission_timestamp", "minute").alias("minute"),
         "migration_type",
         null_default(F.col("migration_version"), spec.default_version).alias("migration_version"),
@@ -134,14 +144,9 @@ def component_attempts(
         F.count_if(F.col("any_failures")).alias("fails"),
         F.lit(0).cast("bigint").alias("firsts"),
     )
-    daily = rows.withColumn("day", utc_date("submission_timestamp")).repartition("client_id", "day")
-    # A plain minimum per version can be combined in a hash table; a minimum of structs sorts its input,
-    # which by then is one row per client, component, day and version.
-    client_key = ["client_id", "migration_type"]
-    per_version = daily.groupBy(*client_key, "day", "migration_version").agg(F.min("submission_timestamp").alias("submission_timestamp"))
-    first = per_version.groupBy(*client_key, "day").agg(F.min(F.struct("submission_timestamp", "migration_version")).alias("f"))
+    first = _first_attempts(pings, spec, components)
     if scope == "window":
-        first = first.repartition("client_id").groupBy(*client_key).agg(F.min("f").alias("f"))
+        first = first.repartition("client").groupBy("client", "migration_type").agg(F.min("f").alias("f"))
     first_rows = first.select(
         time_bucket("f.submission_timestamp", "minute").alias("minute"),
         "migration_type",
@@ -238,7 +243,7 @@ def total_durations(pings: DataFrame, spec: RolloutSpec = DEFAULT_SPEC, width: i
     A client's total adds all component durations over all its pings (NULL as 0);
     clients with a total of zero or less are left out.
     """
-    sums = client_duration_sums(pings, _client_keys(["client_id"], scope), spec)
+    sums = client_duration_sums(pings, _client_keys(["packed_client"], scope), spec)
     kept = positive_totals(sums, "total_duration").select(
         utc_date("first_ts").alias("date"), "total_duration"
     )

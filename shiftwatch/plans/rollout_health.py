@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwatch.functions import count_true, outcome_label, reason_catalog, utc_date
+from shiftwatch.functions import count_true, outcome_label, pack_id, reason_catalog, unpack_id, utc_date
 from shiftwatch.operators import decode_reasons, distinct_clients, metric_present, segment_filter, unpivot_components
 from shiftwatch.spec import DEFAULT_SPEC, RolloutSpec
 
@@ -194,7 +194,7 @@ def late_pings(pings: DataFrame, landings: DataFrame) -> DataFrame:
 
     Pings without a logged landing count as in time.
     """
-    landed = landings.groupBy("document_id").agg(F.min("landed_at").alias("landed"))
-    dated = pings.select("document_id", utc_date("submission_timestamp").alias("date"))
+    landed = landings.groupBy(pack_id("document_id").alias("id")).agg(F.min("landed_at").alias("landed"))
+    dated = pings.select(pack_id("document_id").alias("id"), utc_date("submission_timestamp").alias("date"))
     closed = F.date_add("date", 1).cast("timestamp") + F.lit(CLOSING_TIME)
-    return dated.join(landed, "document_id").where(F.col("landed") >= closed).select("document_id", "date").distinct()
+    return dated.join(landed, "id").where(F.col("landed") >= closed).select(unpack_id("id").alias("document_id"), "date").distinct()
