@@ -7,11 +7,11 @@ Patterns, all restartable from their checkpoint with no row counted twice:
   rows are landed under the batch id, then today's report is recomputed from all
   landed rows and replaces the live table. A replayed batch overwrites its own
   landing folder, so replays are idempotent.
-- `stream_tumbling_counts`: the per-minute count reports (failure reasons, success
-  reasons, duration histograms) are plain streaming aggregations. No watermark is
-  set because every late row must count; the state is bounded by one day's keys,
-  since only rows stamped today are kept and the stream is restarted each day.
-  Each trigger emits the full day's counts and overwrites the live table.
+- `stream_tumbling_counts`: for the per-minute count reports (failure reasons, success
+  reasons, duration histograms), each micro-batch's counts are added to the day's
+  counts so far and the live table is overwritten. Every row counts however late it
+  comes, so a day's counts stay open until its end. They grow with the day's pings and
+  lie in files, since a streaming aggregation would hold them all in executor memory.
 - `stream_hourly_active_clients`: the three live tiers are read as streams, reduced
   to distinct (hour, side, client) triples with streaming deduplication, and the newly
   seen triples landed per batch; today's hourly counts are recomputed from the landed
@@ -86,15 +86,16 @@ def _today(stream: DataFrame, as_of) -> DataFrame:
     return date_window(stream, as_of, as_of)
 
 
-def reason_code_counts(pings: DataFrame, code_field: str, spec: RolloutSpec, components: Iterable[str] | None = None) -> DataFrame:
+def _metric_rows(pings: DataFrame, field: str, spec: RolloutSpec, components: Iterable[str] | None) -> DataFrame:
+    """One row per ping and component that reports `field`, with its minute and version."""
+    rows = metric_present(unpivot_components(pings, [field, "migration_version"], components, spec=spec), field)
+    return rows.select(time_bucket("submission_timestamp", "minute").alias("minute"), "migration_type", "migration_version", field)
+
+
+def reason_code_counts(rows: DataFrame, code_field: str) -> DataFrame:
     """Per (minute, component, version, raw code): pings sending that code."""
-    rows = metric_present(unpivot_components(pings, [code_field, "migration_version"], components, spec=spec), code_field)
-    return rows.groupBy(
-        time_bucket("submission_timestamp", "minute").alias("minute"),
-        "migration_type",
-        "migration_version",
-        F.col(code_field).alias("code"),
-    ).agg(F.count(F.lit(1)).alias("count"))
+    keys = ["minute", "migration_type", "migration_version", F.col(code_field).alias("code")]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
 def finish_reason_counts(counts: DataFrame, label: str, labels: tuple[str, ...]) -> DataFrame:
@@ -104,11 +105,7 @@ def finish_reason_counts(counts: DataFrame, label: str, labels: tuple[str, ...])
     return decoded.select(utc_date("minute").alias("date"), "minute", "migration_type", "migration_version", label, "count")
 
 
-def _duration_counts(pings: DataFrame, spec: RolloutSpec, components, width: int = 5) -> DataFrame:
-    rows = metric_present(unpivot_components(pings, ["duration", "migration_version"], components, spec=spec), "duration")
-    rows = rows.select(
-        time_bucket("submission_timestamp", "minute").alias("minute"), "migration_type", "migration_version", "duration"
-    )
+def _duration_counts(rows: DataFrame, width: int = 5) -> DataFrame:
     return histogram(rows, "duration", width, ["minute", "migration_type", "migration_version"])
 
 
@@ -116,19 +113,22 @@ def _finish_durations(counts: DataFrame) -> DataFrame:
     return counts.select(utc_date("minute").alias("date"), "minute", "migration_type", "migration_version", "bucket", "count")
 
 
-def _tumbling_parts(report: str, spec: RolloutSpec, components) -> tuple[Callable, Callable]:
+def _tumbling_parts(report: str, spec: RolloutSpec) -> tuple[str, Callable, Callable]:
+    """The metric a report counts, how its rows are counted, and how counts become the report."""
     if report == "failure_reasons":
         return (
-            lambda p: reason_code_counts(p, "failure_reason", spec, components),
+            "failure_reason",
+            lambda rows: reason_code_counts(rows, "failure_reason"),
             lambda c: finish_reason_counts(c, "failure_reason", spec.failure_reasons),
         )
     if report == "success_reasons":
         return (
-            lambda p: reason_code_counts(p, "success_reason", spec, components),
+            "success_reason",
+            lambda rows: reason_code_counts(rows, "success_reason"),
             lambda c: finish_reason_counts(c, "success_reason", spec.success_reasons),
         )
     if report == "component_durations":
-        return (lambda p: _duration_counts(p, spec, components), _finish_durations)
+        return "duration", _duration_counts, _finish_durations
     raise ValueError(f"{report} is not a per-minute count report")
 
 
@@ -144,18 +144,25 @@ def stream_tumbling_counts(
 ) -> StreamingQuery:
     """Incremental per-minute counts of today's pings for one per-component count report.
 
-    The streaming aggregation keeps raw-code counts in its state; decoding and column
-    order are applied to each emitted result, so the live table equals the batch report.
+    The day's raw-code counts are kept in two folders below the checkpoint, which batches write in
+    turn. A replayed batch starts from the other one again, so nothing is counted twice. Decoding and
+    column order are applied to the counts after each batch, so the live table equals the batch report.
     """
     today = as_date(as_of)
-    aggregate, finish = _tumbling_parts(report, spec, components)
-    counts = aggregate(_today(stream, today))
+    field, count, finish = _tumbling_parts(report, spec)
+    totals = f"{checkpoint.rstrip('/')}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stream resumed from yesterday's checkpoint still holds yesterday's counts.
-        write_live(finish(batch).where(F.col("date") == F.lit(today)), root, report, today)
+        spark, counts = batch.sparkSession, count(batch)
+        schema, keys = counts.schema, [c for c in counts.columns if c != "count"]
+        if batch_id:
+            # A stream resumed from yesterday's checkpoint still holds yesterday's counts.
+            before = spark.read.schema(schema).parquet(f"{totals}/{(batch_id - 1) % 2}").where(utc_date("minute") == F.lit(today))
+            counts = counts.unionByName(before).groupBy(*keys).agg(F.sum("count").alias("count"))
+        counts.write.mode("overwrite").parquet(f"{totals}/{batch_id % 2}")
+        write_live(finish(spark.read.schema(schema).parquet(f"{totals}/{batch_id % 2}")), root, report, today)
 
-    return _start(counts, handle, checkpoint, trigger, "complete")
+    return _start(_metric_rows(_today(stream, today), field, spec, components), handle, checkpoint, trigger, "append")
 
 
 def stream_hourly_active_clients(

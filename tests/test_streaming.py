@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import data_dir, duckdb_rows, same_rows
@@ -68,6 +69,40 @@ def test_tumbling_counts_equal_the_live_report(spark, scratch, source, report):
     same_rows(rows(serving.read_table(spark, f"{work}/tables", report, serving.LIVE)), rows(batch))
 
 
+def test_a_days_counts_are_kept_in_files_and_a_broken_off_batch_counts_once(spark, scratch, source, monkeypatch):
+    tables, today = jobs.open_tables(spark, source)
+    work = os.path.join(scratch, "stream", uuid.uuid4().hex)
+    write = feed_writer(spark, source, "migration_live", f"{work}/feed")
+
+    def run():
+        query = streaming.stream_tumbling_counts(
+            streaming.read_stream(spark, f"{work}/feed/*", "migration"),
+            "component_durations",
+            f"{work}/tables",
+            f"{work}/checkpoint",
+            today,
+            trigger={"availableNow": True},
+        )
+        query.awaitTermination()
+        return query
+
+    def fail(*_):
+        raise OSError("made up for the test: the live table can't be written")
+
+    write[0]()
+    # State operators hold their rows in executor memory, which a day's counts outgrow.
+    assert [p["stateOperators"] for p in run().recentProgress if p["numInputRows"]] == [[]]
+    for part in write[1:]:
+        part()
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming, "write_live", fail)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    batch = REPORTS["component_durations"].build(tables, today, today, today, "live")
+    same_rows(rows(serving.read_table(spark, f"{work}/tables", "component_durations", serving.LIVE)), rows(batch))
+
+
 def test_live_refresh_recomputes_the_day(spark, scratch, source):
     tables, today = jobs.open_tables(spark, source)
     work = os.path.join(scratch, "stream", uuid.uuid4().hex)
